@@ -1,0 +1,56 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(root, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return round(v, 6) + 0.0
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, repr(x)) for x in row)
+
+
+def normalised(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def assert_matches_sql(df, root: str, sql: str, ordered: bool = False) -> None:
+    got = [tuple(r) for r in df.collect()]
+    cols, want = duckdb_rows(root, sql)
+    assert list(df.columns) == cols, (df.columns, cols)
+    assert len(got) == len(want), (len(got), len(want))
+    if ordered:
+        assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in want]
+    else:
+        g, w = normalised(got), normalised(want)
+        for a, b in zip(g, w):
+            assert a == b, (a, b)
