@@ -87,8 +87,8 @@ def branch_name(name: Column | str) -> Column:
 
 def epoch_to_timestamp(seconds: Column | str) -> Column:
     """Epoch seconds as a zone-less UTC timestamp, independent of the session zone."""
-    return F.timestampadd("SECOND", col_of(seconds),
-                          F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", col_of(seconds),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def usable_rating(rating: Column | str) -> Column:

@@ -16,6 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchpulse.sources.csv_io import read_csv, write_csv
+
 _COMMITS = "_commits"
 
 
@@ -56,16 +58,22 @@ class TableStore:
     def folders(self, name: str) -> list[str]:
         return list(self.snapshot()[1].get(name, []))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, csv_schema=None) -> DataFrame:
+        """Current version of a table; pass ``csv_schema`` for tables kept as CSV."""
         folders = self.folders(name)
         if not folders:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        if csv_schema is not None:
+            return read_csv(self.spark, folders, csv_schema)
         return self.spark.read.parquet(*folders)
 
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` to a new folder that no snapshot lists yet."""
+    def stage(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
+        """Write ``df`` to a new folder that no snapshot lists yet (Parquet or headed CSV)."""
         folder = f"{self.root}/{name}/part-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(folder)
+        if fmt == "csv":
+            write_csv(df, folder)
+        else:
+            df.write.mode("errorifexists").parquet(folder)
         return folder
 
     def commit(self, replace: dict[str, str] | None = None, append: dict[str, str] | None = None) -> int:
@@ -84,9 +92,9 @@ class TableStore:
             out.close()
         return number + 1
 
-    def write(self, name: str, df: DataFrame) -> str:
+    def write(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
         """Replace one table; returns its new folder."""
-        folder = self.stage(name, df)
+        folder = self.stage(name, df, fmt)
         self.commit(replace={name: folder})
         return folder
 
