@@ -224,3 +224,13 @@ def place_rank_change(df: DataFrame, min_rated: int = 3) -> DataFrame:
     return out.select("place_id", "month", "rated", "mean_rating", F.col("rank").cast("int"),
                       F.col("prev_rank").cast("int"),
                       (F.col("prev_rank") - F.col("rank")).cast("int").alias("rank_change"))
+
+
+def approx_rating_quantiles(df: DataFrame, group: str = "bank_name", accuracy: int = 10_000) -> DataFrame:
+    """Per group: exact count of usable ratings and approximate median and 90th
+    percentile (values taken from the data, rank error at most n/accuracy). Each
+    group keeps a fixed-size summary, whatever its row count."""
+    r = usable_rating("rating")
+    q = F.percentile_approx(r, [0.5, 0.9], accuracy)
+    stats = df.filter(r.isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("rated"), q.alias("_q"))
+    return stats.select(group, "rated", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

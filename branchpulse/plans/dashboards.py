@@ -216,3 +216,7 @@ r AS (SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY mean_rating DESC)
 SELECT a.place_id, a.month, a.rated, a.mean_rating, a.rank, b.rank AS prev_rank,
        CAST(b.rank - a.rank AS INTEGER) AS rank_change
 FROM r a LEFT JOIN r b ON a.place_id = b.place_id AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
+
+
+def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_rating_quantiles(dashboard_reviews(spark, root))

@@ -36,3 +36,20 @@ def test_branch_ranking_is_in_rank_order(spark, sf001):
     assert ranks == list(range(1, len(ranks) + 1))
     top = [r["rank"] for r in d.top_branches(spark, sf001).collect()]
     assert top == list(range(1, min(10, len(ranks)) + 1))
+
+
+def test_rating_quantiles_within_rank_bounds(spark, odd):
+    import math
+    from tests.oracle import duckdb_rows
+    _, rows = duckdb_rows(odd, f"""WITH {d._EXPORT_VIEW}
+        SELECT bank_name, list(rating ORDER BY rating) FROM reviews WHERE NOT isnan(rating) GROUP BY 1""")
+    want = {r[0]: r[1] for r in rows}
+    got = {r["bank_name"]: r for r in d.approx_rating_quantiles(spark, odd).collect()}
+    assert set(got) == set(want)
+    for bank, values in want.items():
+        n = len(values)
+        assert got[bank]["rated"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(q * n)
+            lo, hi = max(1, math.floor(target - 0.01 * n)), min(n, math.ceil(target + 0.01 * n))
+            assert got[bank][col] in values[lo - 1:hi], (bank, col)
