@@ -40,9 +40,17 @@ class TableStore:
 
     def snapshot(self) -> tuple[int, dict[str, list[str]]]:
         """(number, {table: folders}) of the latest commit; (0, {}) when empty."""
+        number, state = self._state()
+        return number, state["tables"]
+
+    def meta(self) -> dict:
+        """Small values committed with the latest snapshot (progress markers)."""
+        return self._state()[1]["meta"]
+
+    def _state(self) -> tuple[int, dict]:
         markers = self._markers()
         if not markers:
-            return 0, {}
+            return 0, {"tables": {}, "meta": {}}
         latest = markers[-1]
         stream = self._fs.open(latest)
         try:
@@ -76,18 +84,22 @@ class TableStore:
             df.write.mode("errorifexists").parquet(folder)
         return folder
 
-    def commit(self, replace: dict[str, str] | None = None, append: dict[str, str] | None = None) -> int:
+    def commit(self, replace: dict[str, str] | None = None, append: dict[str, str] | None = None,
+               meta: dict | None = None) -> int:
         """Publish staged folders in one new snapshot: ``replace`` swaps a table's
-        folders, ``append`` adds a folder to it. Returns the snapshot number."""
-        number, tables = self.snapshot()
+        folders, ``append`` adds a folder to it, ``meta`` updates the progress
+        values. Returns the snapshot number."""
+        number, state = self._state()
+        tables = state["tables"]
         for name, folder in (replace or {}).items():
             tables[name] = [folder]
         for name, folder in (append or {}).items():
             tables[name] = tables.get(name, []) + [folder]
+        merged_meta = {**state["meta"], **(meta or {})}
         marker = self._Path(f"{self.root}/{_COMMITS}/{number + 1:012d}")
         out = self._fs.create(marker, False)
         try:
-            out.write(bytearray(json.dumps(tables).encode("utf-8")))
+            out.write(bytearray(json.dumps({"tables": tables, "meta": merged_meta}).encode("utf-8")))
         finally:
             out.close()
         return number + 1
@@ -98,8 +110,9 @@ class TableStore:
         self.commit(replace={name: folder})
         return folder
 
-    def write_all(self, replace: dict[str, DataFrame], append: dict[str, DataFrame] | None = None) -> int:
+    def write_all(self, replace: dict[str, DataFrame], append: dict[str, DataFrame] | None = None,
+                  meta: dict | None = None) -> int:
         """Stage every table first (in the given order), then publish them together."""
         staged_replace = {name: self.stage(name, df) for name, df in replace.items()}
         staged_append = {name: self.stage(name, df) for name, df in (append or {}).items()}
-        return self.commit(staged_replace, staged_append)
+        return self.commit(staged_replace, staged_append, meta)
