@@ -34,15 +34,11 @@ def normalised(text: Column) -> Column:
 def grams(padded: Column) -> Column:
     """All character 1-, 2- and 3-grams of a padded string, over the whole text.
 
-    The string is split into characters once; bigrams and trigrams pair each
-    character with the next ones through ``zip_with`` over shifted slices, so the
-    work is linear in the text length (no lambda re-evaluates the whole array).
+    A zero-width lookahead captures every overlapping n-gram in one regular
+    expression pass per n, so the work is linear in the text length.
     """
-    chars = F.filter(F.split(padded, ""), lambda c: c != "")
-    rest = F.size(chars)
-    bigrams = F.zip_with(chars, F.slice(chars, 2, rest), lambda a, b: F.concat(a, b))
-    trigrams = F.zip_with(bigrams, F.slice(chars, 3, rest), lambda a, b: F.concat(a, b))
-    return F.filter(F.concat(chars, bigrams, trigrams), lambda g: g.isNotNull() & (F.trim(g) != ""))
+    parts = [F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in (1, 2, 3)]
+    return F.filter(F.concat(*parts), lambda g: F.trim(g) != "")
 
 
 @dataclass
@@ -90,32 +86,44 @@ def fit_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "te
     return LanguageModel(profiles, languages, max_grams)
 
 
+def gram_weights(model: LanguageModel) -> DataFrame:
+    """One row per gram with its weight delta for every language (0 where the
+    language's profile lacks the gram), columns ``d0..d{n-1}`` in language order."""
+    langs = [lang for lang, _, _ in model.languages]
+    return model.profiles.groupBy("gram").agg(*[
+        F.coalesce(F.max(F.when(F.col("lang") == lang, F.col("delta"))), F.lit(0)).alias(f"d{i}")
+        for i, lang in enumerate(langs)])
+
+
 def detect(df: DataFrame, model: LanguageModel, text_col: str, key: str = "id",
            out_col: str = "detected", only: Column | None = None) -> DataFrame:
     """Add ``out_col``: the most likely language of ``text_col``, 'unknown' when the
     text has no letter (or no language is known). With ``only``, grams are
-    exploded and a label computed just for the rows it selects (others get NULL)."""
+    exploded and a label computed just for the rows it selects (others get NULL).
+
+    Each gram occurrence meets one profile row carrying all languages' weights, and
+    the per-language sums are one partial aggregate by ``key``.
+    """
     if not model.languages:
         return df.withColumn(out_col, F.lit(UNKNOWN))
+    n_langs = len(model.languages)
     padded = normalised(F.col(text_col))
     todo = df if only is None else df.filter(only)
     docs = todo.select(key, F.explode(grams(padded)).alias("gram"))
-    profile = model.profiles.select("gram", "lang", "delta")
+    weights = gram_weights(model)
     # Profile size is bounded by languages x max_grams; broadcast only within the bound.
-    if len(model.languages) * model.max_grams <= MAX_BROADCAST_PROFILE_ROWS:
-        profile = F.broadcast(profile)
-    matched = (docs.join(profile, "gram")
-               .groupBy(key, "lang").agg(F.sum("delta").alias("_s"))
-               .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("lang", "_s"))).alias("_matched")))
-    joined = df.join(matched, key, "left")
+    if n_langs * model.max_grams <= MAX_BROADCAST_PROFILE_ROWS:
+        weights = F.broadcast(weights)
+    sums = (docs.join(weights, "gram")
+            .groupBy(key).agg(*[F.sum(f"d{i}").alias(f"_s{i}") for i in range(n_langs)]))
+    joined = df.join(sums, key, "left")
     n_grams = F.size(grams(padded))
     candidates = F.array(*[
-        F.struct((-(F.lit(prior) + n_grams * F.lit(unseen)
-                    + F.coalesce(F.try_element_at(F.col("_matched"), F.lit(lang)), F.lit(0)))).alias("neg"),
+        F.struct((-(F.lit(prior) + n_grams * F.lit(unseen) + F.coalesce(F.col(f"_s{i}"), F.lit(0)))).alias("neg"),
                  F.lit(lang).alias("lang"))
-        for lang, prior, unseen in model.languages])
+        for i, (lang, prior, unseen) in enumerate(model.languages)])
     best = F.array_min(candidates)["lang"]
     label = F.when(F.col(text_col).isNull() | ~F.col(text_col).rlike(LETTER), F.lit(UNKNOWN)).otherwise(best)
     if only is not None:
         label = F.when(only, label)
-    return joined.withColumn(out_col, label).drop("_matched")
+    return joined.withColumn(out_col, label).drop(*[f"_s{i}" for i in range(n_langs)])

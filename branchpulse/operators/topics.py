@@ -45,8 +45,10 @@ def fit_topic_model(tokenized: DataFrame, vocabulary: DataFrame, k: int = TOPICS
     if not terms:
         return TopicModel(None, None, kept, k)
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
+    # Every pass re-reads the corpus: checkpoint it once so the passes do not
+    # recompute the plan that produced the tokens.
     corpus = (vectorizer.transform(tokenized.select("id", "tokens"))
-              .repartition(partitions, "id").sortWithinPartitions("id"))
+              .repartition(partitions, "id").sortWithinPartitions("id").checkpoint(eager=True))
     lda = LDA(k=k, maxIter=passes, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
               learningDecay=0.5, optimizeDocConcentration=False, seed=seed, featuresCol="features")
     return TopicModel(lda.fit(corpus), vectorizer, kept, k)

@@ -62,7 +62,8 @@ def run_daily(spark: SparkSession, store_root: str, landing: DataFrame, history:
     loaded = store.meta().get("loaded_days", [])
     if key not in loaded:
         batch = landing if day is None else landing.filter(F.to_date("landed_at") == F.lit(day))
-        load_batch(spark, store, batch.select(*REVIEW_KEY, "landed_at"), meta={"loaded_days": loaded + [key]})
+        load_batch(spark, store, batch.select(*REVIEW_KEY, "landed_at"), meta={"loaded_days": loaded + [key]},
+                   csv_snapshot=False)
     model = lang.fit_profiles(samples)
     enriched_rows = enrich(store.read("raw_reviews"), stop_words, lexicon, model)
     store.write("enriched", enriched_rows)

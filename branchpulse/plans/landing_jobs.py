@@ -44,18 +44,21 @@ def latest_landing_day(landing: DataFrame) -> dt.date | None:
     return landing.agg(F.max(F.to_date("landed_at"))).first()[0]
 
 
-def load_batch(spark: SparkSession, store: TableStore, landed: DataFrame, meta: dict | None = None) -> DataFrame:
-    """Append landed rows to the store's review table with new serial ids and
-    publish a headed CSV snapshot of the whole table in the same commit (with
-    ``meta`` progress values, if any)."""
+def load_batch(spark: SparkSession, store: TableStore, landed: DataFrame, meta: dict | None = None,
+               csv_snapshot: bool = True) -> DataFrame:
+    """Append landed rows to the store's review table with new serial ids and, by
+    default, publish a headed CSV snapshot of the whole table in the same commit
+    (with ``meta`` progress values, if any)."""
     existing = store.read("raw_reviews") if store.exists("raw_reviews") else None
     last_id = max_value(existing, "id") if existing is not None else 0
     appended = ld.batch_to_reviews(landed, last_id)
     segment = store.stage("raw_reviews", appended)
     new_rows = spark.read.parquet(segment)
-    whole = new_rows if existing is None else existing.unionByName(new_rows)
-    snapshot = store.stage("raw_reviews_csv", whole.select(*RAW_REVIEW_COLUMNS), fmt="csv")
-    store.commit(replace={"raw_reviews_csv": snapshot}, append={"raw_reviews": segment}, meta=meta)
+    replace = {}
+    if csv_snapshot:
+        whole = new_rows if existing is None else existing.unionByName(new_rows)
+        replace["raw_reviews_csv"] = store.stage("raw_reviews_csv", whole.select(*RAW_REVIEW_COLUMNS), fmt="csv")
+    store.commit(replace=replace, append={"raw_reviews": segment}, meta=meta)
     return new_rows
 
 
