@@ -48,6 +48,9 @@ def enrich(reviews: DataFrame, stop_words: DataFrame, lexicon: DataFrame, model:
                  .withColumn("language", F.coalesce("language", "detected")).drop("detected"))
     scored = (score_sentiment(with_lang, lexicon, text_col="review_text")
               .withColumn("sentiment", F.coalesce("sentiment", "label")).select(*RAW_REVIEW_COLUMNS))
+    # Labelled rows feed both the topic model's passes and the final table:
+    # materialise them once so detection and scoring run a single time.
+    scored = scored.checkpoint(eager=True)
     tokenized = scored.select("id", tokens("review_text").alias("tokens"))
     return relabel_topics(scored, tokenized)
 
