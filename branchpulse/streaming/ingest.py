@@ -23,16 +23,35 @@ from branchpulse.sources.store import TableStore
 from branchpulse.streaming.runner import already_done
 
 
-def new_reviews(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of the batch that repeat neither the stored table nor an earlier row
-    of the batch; one row per review with its earliest landing time."""
-    landed = normalise_landed(batch.select(*REVIEW_KEY, "landed_at"))
-    firsts = landed.groupBy(*REVIEW_KEY).agg(F.min("landed_at").alias("landed_at"))
-    known = normalise_landed(stored.select(*REVIEW_KEY)).distinct()
+MAX_BROADCAST_BATCH_KEYS = 2_000_000
+
+
+def _same_review(left: DataFrame, right: DataFrame):
     cond = F.lit(True)
     for c in REVIEW_KEY:
-        cond = cond & firsts[c].eqNullSafe(known[c])
-    return firsts.join(known, cond, "left_anti")
+        cond = cond & left[c].eqNullSafe(right[c])
+    return cond
+
+
+def new_reviews(batch: DataFrame, stored: DataFrame,
+                max_broadcast_keys: int = MAX_BROADCAST_BATCH_KEYS) -> DataFrame:
+    """Rows of the batch that repeat neither the stored table nor an earlier row
+    of the batch; one row per review with its earliest landing time.
+
+    A batch is one landing period, far smaller than the history. When its
+    distinct reviews number at most ``max_broadcast_keys`` they are broadcast and
+    the history is probed map-side (scanned, not shuffled); only the few matches
+    come back for the final anti-join. Larger batches use a shuffled anti-join.
+    """
+    landed = normalise_landed(batch.select(*REVIEW_KEY, "landed_at"))
+    firsts = landed.groupBy(*REVIEW_KEY).agg(F.min("landed_at").alias("landed_at")).checkpoint(eager=True)
+    known = normalise_landed(stored.select(*REVIEW_KEY))
+    if firsts.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+        keys = F.broadcast(firsts.select(*REVIEW_KEY))
+        seen = known.join(keys, _same_review(known, keys), "left_semi").distinct()
+        return firsts.join(seen, _same_review(firsts, seen), "left_anti")
+    known = known.distinct()
+    return firsts.join(known, _same_review(firsts, known), "left_anti")
 
 
 class IngestHandler:
