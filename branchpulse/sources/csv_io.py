@@ -1,9 +1,9 @@
-"""Headed CSV files for landing batches, table snapshots and the dashboard export.
+r"""Headed CSV files for landing batches, table snapshots and the dashboard export.
 
 Review text holds commas, quotes, newlines and edge spaces. Writing doubles the
 quotes and keeps edge spaces; reading uses multi-line records, so every text
-survives a round trip. NULL is written as an empty field and '' as a quoted
-empty string, so the two stay apart.
+survives a round trip. NULL is written as ``\N`` and '' as a quoted empty
+string, so the two stay apart.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Field text that stands for NULL.
+NULL_MARKER = "\\N"
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -19,6 +22,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
+    "nullValue": NULL_MARKER,
+    "emptyValue": '""',
 }
 
 READ_OPTIONS = {
@@ -32,6 +37,8 @@ READ_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "enforceSchema": "false",
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
 }
 
 
