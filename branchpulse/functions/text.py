@@ -6,6 +6,8 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,6 +93,13 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal; independent of the session and process time zones."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def usable_rating(rating: Column | str) -> Column:
     """The rating when it is neither NULL nor NaN, else NULL (0 is a rating)."""
     r = col_of(rating)

@@ -83,6 +83,9 @@ def fit_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "te
                                          (F.element_at(total_by_lang, F.col("lang")) + F.lit(vocab + 1))))
     profiles = kept.select("lang", "gram", "gram_count",
                            (logp.cast("long") - F.element_at(unseen_by_lang, F.col("lang"))).alias("delta"))
+    # The profiles are bounded (languages x max_grams): keep them and free the counts.
+    profiles = profiles.checkpoint(eager=True)
+    counts.unpersist()
     return LanguageModel(profiles, languages, max_grams)
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchpulse.functions.text import month_start, usable_rating
+from branchpulse.functions.text import month_start, ntz_literal, usable_rating
 from branchpulse.operators.keys import number_in_order
 
 
@@ -35,9 +35,9 @@ def filter_reviews(df: DataFrame, date_from: dt.date | None = None, date_to: dt.
     the half-open range [date_from, date_to); a set filter drops NULLs."""
     cond = F.lit(True)
     if date_from is not None:
-        cond = cond & (F.col("review_date") >= F.lit(dt.datetime.combine(date_from, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (F.col("review_date") >= ntz_literal(date_from))
     if date_to is not None:
-        cond = cond & (F.col("review_date") < F.lit(dt.datetime.combine(date_to, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (F.col("review_date") < ntz_literal(date_to))
     for column, values in (("bank_name", banks), ("sentiment", sentiments),
                            ("language", languages), ("location", locations)):
         if values is not None:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchpulse.functions.text import empty_to_null
+from branchpulse.functions.text import empty_to_null, ntz_literal
 from branchpulse.operators import quality, star
 from branchpulse.operators.keys import assign_serial_ids as number_rows
 from branchpulse.operators.keys import max_value
@@ -251,7 +251,7 @@ def incremental_dimensions(spark: SparkSession, root: str, store: str | None = N
     a store; returns the final (dimension, label, key_id, added_in_load)."""
     reviews = stored_reviews(spark, root)
     inc = IncrementalStar(TableStore(spark, store or scratch_path(spark, "incremental-star")))
-    inc.load(reviews.filter(F.col("review_date") < F.lit(INCREMENTAL_CUTOFF).cast("timestamp_ntz")), 1)
+    inc.load(reviews.filter(F.col("review_date") < ntz_literal(INCREMENTAL_CUTOFF)), 1)
     inc.load(reviews, 2)
     return inc.dimensions()
 

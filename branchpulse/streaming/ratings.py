@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchpulse.functions.text import week_start
+from branchpulse.functions.text import ntz_literal, week_start
 from branchpulse.sources.store import TableStore
 from branchpulse.streaming.runner import already_done
 
@@ -49,7 +49,7 @@ def _mark_column(marks: dict):
     out = F.lit(None).cast("timestamp_ntz")
     for d, w in marks.items():
         if w is not None:
-            out = F.when(day == F.lit(d), F.lit(w).cast("timestamp_ntz")).otherwise(out)
+            out = F.when(day == F.lit(d), ntz_literal(w)).otherwise(out)
     return out
 
 

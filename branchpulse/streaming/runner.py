@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from branchpulse.schemas import LANDING_BATCH_SCHEMA
 from branchpulse.sources.store import TableStore
@@ -36,8 +35,3 @@ def run_stream(spark: SparkSession, source: str, checkpoint: str, handler: Handl
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-
-def landing_days(batch: DataFrame) -> list:
-    """Distinct landing dates of a micro-batch, ascending (one row per day)."""
-    return [r[0] for r in batch.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]

@@ -137,3 +137,17 @@ def test_landing_folder_errors_and_empty_files(spark, tmp_path):
     with pytest.raises(Exception):
         read_landing_folder(spark, str(wrong)).collect()
     assert os.path.isdir(str(wrong))
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd):
+    from branchpulse.plans import collection, dashboards, landing_jobs
+    from tests.oracle import normalised
+    jobs = [dashboards.filter_reviews, dashboards.rating_trend, landing_jobs.landing_lag_report,
+            collection.flatten_place_reviews, dashboards.rolling_branch_rating]
+    base = [normalised(j(spark, odd).collect()) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [normalised(j(spark, odd).collect()) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert base == other
