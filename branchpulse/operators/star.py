@@ -29,8 +29,13 @@ def dimension_labels(reviews: DataFrame, names: list[str] = DIMENSION_NAMES) ->
 
 
 def rank_dimensions(reviews: DataFrame, names: list[str] = DIMENSION_NAMES) -> DataFrame:
-    """Long form of the rebuilt dimensions: (dimension, label, key_id)."""
-    return dense_keys(dimension_labels(reviews, names), "label", "key_id", group_col="dimension")
+    """Long form of the rebuilt dimensions: (dimension, label, key_id).
+
+    The result (one row per label) is checkpointed: the fact, the checks and the
+    export all read it, and it must not be recomputed for each of them.
+    """
+    keyed = dense_keys(dimension_labels(reviews, names), "label", "key_id", group_col="dimension")
+    return keyed.select("dimension", "label", "key_id").checkpoint(eager=True)
 
 
 def dimension_table(long_dims: DataFrame, name: str, key_first: bool = False) -> DataFrame:
