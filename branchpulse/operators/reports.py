@@ -234,3 +234,27 @@ def approx_rating_quantiles(df: DataFrame, group: str = "bank_name", accuracy: i
     q = F.percentile_approx(r, [0.5, 0.9], accuracy)
     stats = df.filter(r.isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("rated"), q.alias("_q"))
     return stats.select(group, "rated", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def place_language_mix(df: DataFrame) -> DataFrame:
+    """Per place: reviews in each stored language (NULL is a value) and their share
+    of the place's reviews, to staff replies in the right languages."""
+    counts = df.groupBy("place_id", "language").agg(F.count(F.lit(1)).alias("reviews"))
+    return counts.withColumn("share", _share("reviews", "place_id"))
+
+
+def sentiment_momentum(df: DataFrame) -> DataFrame:
+    """Per place and month: labelled reviews, share of Positive among them, the
+    share of the previous calendar month (NULL when that month has no labelled
+    review) and the change between the two."""
+    monthly = (df.filter(F.col("review_date").isNotNull() & F.col("sentiment").isNotNull())
+               .groupBy("place_id", month_start("review_date").alias("month"))
+               .agg(F.count(F.lit(1)).alias("labelled"),
+                    F.count_if(F.col("sentiment") == "Positive").alias("_pos"))
+               .withColumn("positive_share", (F.col("_pos") / F.col("labelled")).cast("double"))
+               .drop("_pos"))
+    prev = monthly.select("place_id", F.add_months("month", 1).alias("month"),
+                          F.col("positive_share").alias("prev_positive_share"))
+    out = monthly.join(prev, ["place_id", "month"], "left")
+    return out.select("place_id", "month", "labelled", "positive_share", "prev_positive_share",
+                      (F.col("positive_share") - F.col("prev_positive_share")).alias("change"))

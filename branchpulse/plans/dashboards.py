@@ -220,3 +220,25 @@ FROM r a LEFT JOIN r b ON a.place_id = b.place_id AND b.month = CAST(a.month - I
 
 def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_rating_quantiles(dashboard_reviews(spark, root))
+
+
+def place_language_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.place_language_mix(dashboard_reviews(spark, root))
+
+
+PLACE_LANGUAGE_MIX_SQL = f"""WITH {_EXPORT_VIEW}
+SELECT place_id, language, count(*) AS reviews, count(*) / sum(count(*)) OVER (PARTITION BY place_id) AS share
+FROM reviews GROUP BY 1, 2"""
+
+
+def sentiment_momentum(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sentiment_momentum(dashboard_reviews(spark, root))
+
+
+SENTIMENT_MOMENTUM_SQL = f"""WITH {_EXPORT_VIEW},
+m AS (SELECT place_id, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS labelled,
+             count(*) FILTER (WHERE sentiment = 'Positive') / count(*) AS positive_share
+      FROM reviews WHERE review_date IS NOT NULL AND sentiment IS NOT NULL GROUP BY 1, 2)
+SELECT a.place_id, a.month, a.labelled, a.positive_share, b.positive_share AS prev_positive_share,
+       a.positive_share - b.positive_share AS change
+FROM m a LEFT JOIN m b ON a.place_id = b.place_id AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""

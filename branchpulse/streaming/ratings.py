@@ -70,7 +70,8 @@ class DailyRatingHandler:
         prior_max = dt.datetime.fromisoformat(prior) if prior else None
         marks, running = _day_watermarks(batch, prior_max, self.delay)
         tagged = batch.withColumn("watermark", _mark_column(marks))
-        late_cond = F.col("review_date").isNull() | (F.col("review_date") < F.col("watermark"))
+        # No watermark (first landing day): only a missing review_date is late.
+        late_cond = F.col("review_date").isNull() | F.coalesce(F.col("review_date") < F.col("watermark"), F.lit(False))
         late = tagged.filter(late_cond).select("place_id", "review_date", "landed_at", "rating", "watermark")
         r = F.col("rating")
         rated = r.isNotNull() & ~F.isnan(r) & (r != 0)

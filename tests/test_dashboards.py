@@ -21,6 +21,8 @@ CASES = [
     (d.rating_sentiment_disagreement, d.RATING_SENTIMENT_DISAGREEMENT_SQL),
     (d.rolling_branch_rating, d.ROLLING_BRANCH_RATING_SQL),
     (d.branch_rank_change, d.BRANCH_RANK_CHANGE_SQL),
+    (d.place_language_mix, d.PLACE_LANGUAGE_MIX_SQL),
+    (d.sentiment_momentum, d.SENTIMENT_MOMENTUM_SQL),
 ]
 
 
