@@ -25,7 +25,7 @@ PASSES = 10
 LABEL_TERMS = 3
 SEED = 20250421
 CORPUS_PARTITIONS = 8
-MAX_VOCAB = 1 << 18
+MAX_VOCAB = 1 << 20
 
 
 @dataclass
