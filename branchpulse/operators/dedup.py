@@ -1,8 +1,9 @@
 """Removing repeated reviews.
 
 A group of copies can be huge (one review re-landed thousands of times), so the
-copies are collapsed with a hash aggregate that combines map-side before the
-shuffle instead of a window that would pull a whole group into one task.
+copies are collapsed with an aggregate that combines map-side before the shuffle
+(sort-based, as the kept row travels as a struct) instead of a window that would
+pull a whole group into one task.
 """
 
 from __future__ import annotations
