@@ -96,6 +96,7 @@ def extend_dimensions(existing: DataFrame | None, reviews: DataFrame,
     labels = dimension_labels(reviews, names)
     if existing is None:
         return dense_keys(labels, "label", "key_id", group_col="dimension")
+    existing = existing.select("dimension", "label", "key_id")
     fresh = labels.join(existing.select("dimension", "label"),
                         (labels["dimension"] == existing["dimension"])
                         & labels["label"].eqNullSafe(existing["label"]), "left_anti")

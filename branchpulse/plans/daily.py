@@ -56,8 +56,13 @@ def enrich(reviews: DataFrame, stop_words: DataFrame, lexicon: DataFrame, model:
 
 
 def run_daily(spark: SparkSession, store_root: str, landing: DataFrame, history: str, stop_words: DataFrame,
-              lexicon: DataFrame, samples: DataFrame, day: dt.date | None = None) -> DailyResult:
-    """Run the chain for one landing day (all landed rows when ``day`` is None)."""
+              lexicon: DataFrame, samples: DataFrame, day: dt.date | None = None,
+              strict: bool = False) -> DailyResult:
+    """Run the chain for one landing day (all landed rows when ``day`` is None).
+
+    A failed check always withholds the export; with ``strict`` it also raises
+    ``QualityGateError`` after the report is written.
+    """
     store = TableStore(spark, store_root)
     if not store.exists("raw_reviews"):
         store.commit(replace={"raw_reviews": history})
@@ -83,6 +88,8 @@ def run_daily(spark: SparkSession, store_root: str, landing: DataFrame, history:
     if published:
         store.write("export", export, fmt="csv")
     store.commit(meta={"export_published": published, "last_run": key})
+    if strict:
+        quality.enforce(rows)
     return DailyResult(export, rows, published, store)
 
 

@@ -226,6 +226,20 @@ class IncrementalStar:
     def __init__(self, store: TableStore):
         self.store = store
 
+    def ensure_tables(self) -> None:
+        """Create the empty dimension and fact tables when absent; existing tables stay."""
+        spark = self.store.spark
+        missing = {}
+        if not self.store.exists("dimensions"):
+            missing["dimensions"] = spark.createDataFrame(
+                [], "dimension string, label string, key_id bigint, added_in_load int")
+        if not self.store.exists("fact_reviews"):
+            missing["fact_reviews"] = spark.createDataFrame(
+                [], "review_id bigint, place_id string, bank_id bigint, branch_id bigint, location_id bigint, "
+                    "sentiment_id bigint, review_text string, rating double, review_date timestamp_ntz")
+        if missing:
+            self.store.write_all(missing)
+
     def dimensions(self) -> DataFrame | None:
         return self.store.read("dimensions") if self.store.exists("dimensions") else None
 
@@ -233,6 +247,7 @@ class IncrementalStar:
         return self.store.read("fact_reviews") if self.store.exists("fact_reviews") else None
 
     def load(self, reviews: DataFrame, load_number: int) -> None:
+        self.ensure_tables()
         existing = self.dimensions()
         added = star.extend_dimensions(existing, reviews).withColumn("added_in_load", F.lit(load_number))
         dims = added if existing is None else existing.unionByName(added)
