@@ -55,13 +55,19 @@ def collect_place_reviews(spark: SparkSession, root: str, landing: str | None =
 
     The rows are written as a headed CSV landing folder (a new version replacing
     the previous one) under ``landing``, or a fresh scratch folder. Review
-    elements without a time are set aside with their place_id beside it.
+    elements without a time are set aside with their place_id beside it, and the
+    run's counts (places found, reviews collected and set aside) are committed
+    with the folder.
     """
-    _, flat = _collected(spark, root)
+    found, flat = _collected(spark, root)
+    flat = flat.checkpoint(eager=True)
     rows = pl.landing_rows(flat)
     store = TableStore(spark, landing or scratch_path(spark, "landing"))
-    store.commit(replace={"landing": store.stage("landing", rows, fmt="csv"),
-                          "set_aside": store.stage("set_aside", pl.set_aside_rows(flat))})
+    landed = store.stage("landing", rows, fmt="csv")
+    aside = store.stage("set_aside", pl.set_aside_rows(flat))
+    report = {"places_found": found.count(), "reviews_collected": rows.count(),
+              "reviews_set_aside": spark.read.parquet(aside).count()}
+    store.commit(replace={"landing": landed, "set_aside": aside}, meta=report)
     return rows
 
 

@@ -11,6 +11,7 @@ from branchpulse.operators.sentiment import score_sentiment
 from branchpulse.plans.inputs import stop_words, unique_reviews
 from branchpulse.plans.text_prep import _CLEANED_VIEW
 from branchpulse.schemas import RAW_REVIEW_COLUMNS
+from branchpulse.session import scratch_path
 from branchpulse.sources.store import TableStore
 from branchpulse.sources.tables import read_table
 
@@ -43,12 +44,12 @@ def label_languages(df: DataFrame, model: lang.LanguageModel) -> DataFrame:
 
 
 def detect_review_language(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """(id, language) for every deduplicated review; stored labels kept."""
+    """(id, language) for every deduplicated review; stored labels kept. The new
+    labels are written back to the review table (a new version in ``store``)."""
     reviews = with_cleaned(unique_reviews(spark, root).select("id", "review_text", "language"),
                            stop_words(spark, root))
-    labelled = label_languages(reviews, language_model(spark, root)).select("id", "language")
-    if store:
-        write_labels(spark, root, store, labelled, None)
+    labelled = label_languages(reviews, language_model(spark, root)).select("id", "language").checkpoint(eager=True)
+    write_labels(spark, root, store or scratch_path(spark, "languages"), labelled, None)
     return labelled
 
 
@@ -69,13 +70,14 @@ def language_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def score_review_sentiment(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """(id, polarity, label, sentiment): lexicon polarity of the cleaned text; the
-    stored sentiment wins when present."""
+    stored sentiment wins when present. Sentiment is written back to the review
+    table's pending rows (a new version in ``store``)."""
     reviews = with_cleaned(unique_reviews(spark, root).select("id", "review_text", "sentiment"),
                            stop_words(spark, root))
     scored = score_sentiment(reviews, read_table(spark, root, "lexicon"))
-    out = scored.select("id", "polarity", "label", F.coalesce("sentiment", "label").alias("sentiment"))
-    if store:
-        write_labels(spark, root, store, None, out.select("id", "sentiment"))
+    out = (scored.select("id", "polarity", "label", F.coalesce("sentiment", "label").alias("sentiment"))
+           .checkpoint(eager=True))
+    write_labels(spark, root, store or scratch_path(spark, "sentiments"), None, out.select("id", "sentiment"))
     return out
 
 
@@ -107,14 +109,13 @@ def label_reviews(reviews: DataFrame, stop: DataFrame, lexicon: DataFrame, model
 
 
 def update_review_labels(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The deduplicated review table with new language and sentiment labels; when
-    ``store`` is given it is written as a new version, switched to only when
-    complete."""
+    """The deduplicated review table with new language and sentiment labels,
+    written as a new version (switched to only when complete) and read back."""
     labelled = label_reviews(unique_reviews(spark, root), stop_words(spark, root),
                              read_table(spark, root, "lexicon"), language_model(spark, root))
-    if store:
-        TableStore(spark, store).write("raw_reviews", labelled)
-    return labelled
+    target = TableStore(spark, store or scratch_path(spark, "labels"))
+    target.write("raw_reviews", labelled)
+    return target.read("raw_reviews")
 
 
 def write_labels(spark: SparkSession, root: str, store: str, languages: DataFrame | None,

@@ -26,9 +26,9 @@ def validate_landing_batch(spark: SparkSession, root: str, quarantine: str | Non
     quarantine table (a fresh scratch store when none is given); accepted rows
     are what the loader receives."""
     _, rejected = ld.split_batch(_landing(spark, root))
-    if quarantine is not None:
-        TableStore(spark, quarantine).write("quarantine", rejected)
-    return rejected
+    target = TableStore(spark, quarantine or scratch_path(spark, "quarantine"))
+    target.write("quarantine", rejected)
+    return target.read("quarantine")
 
 
 VALIDATE_LANDING_BATCH_SQL = """SELECT *, CASE

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from branchpulse.operators import cleaning, terms
 from branchpulse.plans.dashboards import _UNIQUE_VIEW
 from branchpulse.plans.inputs import stop_words, unique_reviews
+from branchpulse.session import scratch_path
 from branchpulse.sources.store import TableStore
 
 # Cleaned text in DuckDB's dialect: lower-case, drop ASCII punctuation, split on
@@ -25,24 +26,28 @@ toks AS (
   SELECT id, list_filter(regexp_split_to_array(lower(cleaned), '{_WS}'), lambda w: w <> '') AS tokens FROM cleaned)"""
 
 
+def _new_version(spark: SparkSession, store: str | None, name: str, table: DataFrame) -> DataFrame:
+    """Write ``table`` as the new version of the review table in ``store`` (a fresh
+    scratch store when None) and return the written rows."""
+    target = TableStore(spark, store or scratch_path(spark, name))
+    target.write("raw_reviews", table)
+    return target.read("raw_reviews")
+
+
 def remove_duplicate_reviews(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Stored reviews without copies (lowest id kept); written as a new version of
-    the review table when ``store`` is given."""
-    result = unique_reviews(spark, root)
-    if store:
-        TableStore(spark, store).write("raw_reviews", result)
-    return result
+    """Stored reviews without copies (lowest id kept), written as a new version of
+    the review table."""
+    return _new_version(spark, store, "dedup", unique_reviews(spark, root))
 
 
 REMOVE_DUPLICATE_REVIEWS_SQL = f"WITH {_UNIQUE_VIEW} SELECT * FROM uniq"
 
 
 def clean_review_text(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Deduplicated reviews with cleaned text and imputed ratings."""
+    """Deduplicated reviews with cleaned text and imputed ratings, written as a new
+    version of the review table."""
     result = cleaning.clean_reviews(unique_reviews(spark, root), stop_words(spark, root))
-    if store:
-        TableStore(spark, store).write("raw_reviews", result)
-    return result
+    return _new_version(spark, store, "cleaned", result)
 
 
 CLEAN_REVIEW_TEXT_SQL = f"""WITH {_CLEANED_VIEW},

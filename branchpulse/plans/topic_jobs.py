@@ -9,6 +9,7 @@ from branchpulse.operators import terms, topics
 from branchpulse.plans.inputs import unique_reviews
 from branchpulse.plans.text_prep import review_tokens
 from branchpulse.schemas import RAW_REVIEW_COLUMNS
+from branchpulse.session import scratch_path
 from branchpulse.sources.store import TableStore
 
 
@@ -37,13 +38,12 @@ def topic_top_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_review_topics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """(id, topic_id, topic) for every deduplicated review, relabelled each run;
-    with ``store`` the topic is written back to every row of the review table."""
+    the topic is written back to every row of the review table (a new version)."""
     tm, tokenized = fitted(spark, root)
-    assigned = topics.assign_topics(tm, tokenized)
-    if store:
-        table = (unique_reviews(spark, root).drop("topic")
-                 .join(assigned.select("id", "topic"), "id", "left").select(*RAW_REVIEW_COLUMNS))
-        TableStore(spark, store).write("raw_reviews", table)
+    assigned = topics.assign_topics(tm, tokenized).checkpoint(eager=True)
+    table = (unique_reviews(spark, root).drop("topic")
+             .join(assigned.select("id", "topic"), "id", "left").select(*RAW_REVIEW_COLUMNS))
+    TableStore(spark, store or scratch_path(spark, "topics")).write("raw_reviews", table)
     return assigned
 
 

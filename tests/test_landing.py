@@ -45,3 +45,13 @@ def test_load_batch_appends_after_stored_ids(spark, odd, tmp_path):
     from branchpulse.sources.store import TableStore
     ts = TableStore(spark, store)
     assert ts.read("raw_reviews").count() == spark.read.parquet(f"{odd}/raw_reviews.parquet").count() + n
+
+
+def test_empty_batch_appends_nothing(spark, sf0001, tmp_path):
+    import datetime as dt
+    from branchpulse.sources.store import TableStore
+    store = str(tmp_path / "reviews")
+    rows = lj.load_landing_batch(spark, sf0001, batch_day=dt.date(2000, 1, 1), store=store)
+    assert rows.count() == 0
+    assert TableStore(spark, store).read("raw_reviews").count() == \
+        spark.read.parquet(f"{sf0001}/raw_reviews.parquet").count()
