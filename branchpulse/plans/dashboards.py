@@ -14,7 +14,7 @@ from branchpulse.operators import reports
 from branchpulse.plans.inputs import dashboard_reviews, unique_reviews
 
 # The export view of the reviews, shared by the SQL below.
-_EXPORT_VIEW = """reviews AS (
+EXPORT_REVIEWS_CTE = """reviews AS (
   SELECT DISTINCT place_id, bank_name, branch_name, location, language, sentiment, topic,
          review_text, rating, review_date
   FROM raw_reviews)"""
@@ -22,7 +22,7 @@ _EXPORT_VIEW = """reviews AS (
 _USABLE = "CASE WHEN isnan(rating) THEN NULL ELSE rating END"
 
 # Rows of raw_reviews with the lowest id of each group of copies.
-_UNIQUE_VIEW = """uniq AS (
+UNIQUE_REVIEWS_CTE = """uniq AS (
   SELECT * FROM raw_reviews
   QUALIFY row_number() OVER (PARTITION BY place_id, bank_name, branch_name, location, review_text,
                                           rating, review_date ORDER BY id) = 1)"""
@@ -37,7 +37,7 @@ def filter_reviews(spark: SparkSession, root: str, **filters) -> DataFrame:
     return reports.filter_reviews(dashboard_reviews(spark, root), **(filters or FILTER_DEFAULTS))
 
 
-FILTER_REVIEWS_SQL = f"""WITH {_EXPORT_VIEW}
+FILTER_REVIEWS_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT * FROM reviews
 WHERE review_date >= TIMESTAMP '2024-01-01' AND review_date < TIMESTAMP '2025-01-01'
   AND sentiment IN ('Positive', 'Negative') AND language IN ('fr', 'en')"""
@@ -47,7 +47,7 @@ def rating_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.rating_trend(dashboard_reviews(spark, root))
 
 
-RATING_TREND_SQL = f"""WITH {_EXPORT_VIEW}
+RATING_TREND_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT bank_name, branch_name, CAST(date_trunc('month', review_date) AS DATE) AS month,
        count(*) AS reviews, count({_USABLE}) AS rated, avg({_USABLE}) AS mean_rating
 FROM reviews WHERE review_date IS NOT NULL GROUP BY 1, 2, 3"""
@@ -57,7 +57,7 @@ def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.sentiment_trend(dashboard_reviews(spark, root))
 
 
-SENTIMENT_TREND_SQL = f"""WITH {_EXPORT_VIEW},
+SENTIMENT_TREND_SQL = f"""WITH {EXPORT_REVIEWS_CTE},
 c AS (SELECT bank_name, branch_name, CAST(date_trunc('month', review_date) AS DATE) AS month, sentiment,
              count(*) AS reviews
       FROM reviews WHERE review_date IS NOT NULL GROUP BY 1, 2, 3, 4)
@@ -68,7 +68,7 @@ def top_topics(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_topics(dashboard_reviews(spark, root))
 
 
-TOP_TOPICS_SQL = f"""WITH {_EXPORT_VIEW},
+TOP_TOPICS_SQL = f"""WITH {EXPORT_REVIEWS_CTE},
 c AS (SELECT sentiment, topic, count(*) AS reviews FROM reviews
       WHERE sentiment IN ('Positive', 'Negative') AND topic IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT sentiment, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY reviews DESC, topic) AS INTEGER) AS rank,
@@ -80,7 +80,7 @@ def branch_ranking(spark: SparkSession, root: str) -> DataFrame:
     return reports.branch_ranking(dashboard_reviews(spark, root))
 
 
-BRANCH_RANKING_SQL = f"""WITH {_EXPORT_VIEW},
+BRANCH_RANKING_SQL = f"""WITH {EXPORT_REVIEWS_CTE},
 s AS (SELECT branch_name, count(*) AS reviews, count({_USABLE}) AS rated, avg({_USABLE}) AS mean_rating
       FROM reviews GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC NULLS LAST, reviews DESC, branch_name NULLS LAST) AS INTEGER) AS rank,
@@ -98,7 +98,7 @@ def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.sentiment_distribution(dashboard_reviews(spark, root))
 
 
-SENTIMENT_DISTRIBUTION_SQL = f"""WITH {_EXPORT_VIEW}
+SENTIMENT_DISTRIBUTION_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT sentiment, count(*) AS reviews, count(*) / sum(count(*)) OVER () AS share FROM reviews GROUP BY 1"""
 
 
@@ -106,7 +106,7 @@ def language_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.language_distribution(dashboard_reviews(spark, root))
 
 
-LANGUAGE_DISTRIBUTION_SQL = f"""WITH {_EXPORT_VIEW}
+LANGUAGE_DISTRIBUTION_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT language, count(*) AS reviews, count(*) / sum(count(*)) OVER () AS share FROM reviews GROUP BY 1"""
 
 
@@ -114,7 +114,7 @@ def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.rating_distribution(dashboard_reviews(spark, root))
 
 
-RATING_DISTRIBUTION_SQL = f"""WITH {_EXPORT_VIEW}
+RATING_DISTRIBUTION_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT round({_USABLE}, 4) AS rating, count(*) AS reviews, count(*) / sum(count(*)) OVER () AS share
 FROM reviews GROUP BY 1"""
 
@@ -123,7 +123,7 @@ def experience_curve(spark: SparkSession, root: str) -> DataFrame:
     return reports.experience_curve(dashboard_reviews(spark, root))
 
 
-EXPERIENCE_CURVE_SQL = f"""WITH {_EXPORT_VIEW}
+EXPERIENCE_CURVE_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS reviews,
        avg({_USABLE}) AS mean_rating, count(sentiment) AS labelled,
        CASE WHEN count(sentiment) > 0
@@ -135,7 +135,7 @@ def bank_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return reports.bank_scorecard(dashboard_reviews(spark, root))
 
 
-BANK_SCORECARD_SQL = f"""WITH {_EXPORT_VIEW},
+BANK_SCORECARD_SQL = f"""WITH {EXPORT_REVIEWS_CTE},
 s AS (SELECT bank_name, count(*) AS reviews, count(DISTINCT place_id) AS places, avg({_USABLE}) AS mean_rating,
              CASE WHEN count(sentiment) > 0 THEN count(*) FILTER (WHERE sentiment = 'Positive') / count(sentiment) END AS positive_share,
              CASE WHEN count(sentiment) > 0 THEN count(*) FILTER (WHERE sentiment = 'Negative') / count(sentiment) END AS negative_share
@@ -153,7 +153,7 @@ def rating_sentiment_crosstab(spark: SparkSession, root: str) -> DataFrame:
     return reports.rating_sentiment_crosstab(dashboard_reviews(spark, root))
 
 
-RATING_SENTIMENT_CROSSTAB_SQL = f"""WITH {_EXPORT_VIEW}
+RATING_SENTIMENT_CROSSTAB_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT round({_USABLE}, 4) AS rating, sentiment, count(*) AS reviews,
        count(*) / sum(count(*)) OVER (PARTITION BY round({_USABLE}, 4)) AS share_of_rating
 FROM reviews GROUP BY 1, 2"""
@@ -163,7 +163,7 @@ def sentiment_share_by_language(spark: SparkSession, root: str) -> DataFrame:
     return reports.sentiment_share_by_language(dashboard_reviews(spark, root))
 
 
-SENTIMENT_SHARE_BY_LANGUAGE_SQL = f"""WITH {_EXPORT_VIEW}
+SENTIMENT_SHARE_BY_LANGUAGE_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT language, sentiment, count(*) AS reviews,
        count(*) / sum(count(*)) OVER (PARTITION BY language) AS share
 FROM reviews GROUP BY 1, 2"""
@@ -173,7 +173,7 @@ def topic_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.topic_trend(unique_reviews(spark, root))
 
 
-TOPIC_TREND_SQL = f"""WITH {_UNIQUE_VIEW}
+TOPIC_TREND_SQL = f"""WITH {UNIQUE_REVIEWS_CTE}
 SELECT CAST(date_trunc('month', review_date) AS DATE) AS month, topic, count(*) AS reviews,
        count(*) / sum(count(*)) OVER (PARTITION BY CAST(date_trunc('month', review_date) AS DATE)) AS share
 FROM uniq WHERE review_date IS NOT NULL GROUP BY 1, 2"""
@@ -183,7 +183,7 @@ def rating_sentiment_disagreement(spark: SparkSession, root: str) -> DataFrame:
     return reports.rating_sentiment_disagreement(unique_reviews(spark, root))
 
 
-RATING_SENTIMENT_DISAGREEMENT_SQL = f"""WITH {_UNIQUE_VIEW}
+RATING_SENTIMENT_DISAGREEMENT_SQL = f"""WITH {UNIQUE_REVIEWS_CTE}
 SELECT id, place_id, rating, sentiment,
        CASE WHEN rating >= 4 AND sentiment = 'Negative' THEN 'high_negative' ELSE 'low_positive' END AS kind
 FROM uniq
@@ -195,7 +195,7 @@ def rolling_branch_rating(spark: SparkSession, root: str) -> DataFrame:
     return reports.rolling_place_rating(unique_reviews(spark, root))
 
 
-ROLLING_BRANCH_RATING_SQL = f"""WITH {_UNIQUE_VIEW},
+ROLLING_BRANCH_RATING_SQL = f"""WITH {UNIQUE_REVIEWS_CTE},
 d AS (SELECT place_id, CAST(review_date AS DATE) AS day FROM uniq WHERE review_date IS NOT NULL GROUP BY 1, 2)
 SELECT d.place_id, d.day, count(*) AS reviews_30d, count({_USABLE}) AS rated_30d, avg({_USABLE}) AS mean_rating_30d
 FROM d JOIN uniq u ON u.place_id = d.place_id AND u.review_date IS NOT NULL
@@ -207,7 +207,7 @@ def branch_rank_change(spark: SparkSession, root: str) -> DataFrame:
     return reports.place_rank_change(unique_reviews(spark, root))
 
 
-BRANCH_RANK_CHANGE_SQL = f"""WITH {_UNIQUE_VIEW},
+BRANCH_RANK_CHANGE_SQL = f"""WITH {UNIQUE_REVIEWS_CTE},
 m AS (SELECT place_id, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS rated,
              avg(rating) AS mean_rating
       FROM uniq WHERE review_date IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
@@ -226,7 +226,7 @@ def place_language_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.place_language_mix(dashboard_reviews(spark, root))
 
 
-PLACE_LANGUAGE_MIX_SQL = f"""WITH {_EXPORT_VIEW}
+PLACE_LANGUAGE_MIX_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT place_id, language, count(*) AS reviews, count(*) / sum(count(*)) OVER (PARTITION BY place_id) AS share
 FROM reviews GROUP BY 1, 2"""
 
@@ -235,7 +235,7 @@ def sentiment_momentum(spark: SparkSession, root: str) -> DataFrame:
     return reports.sentiment_momentum(dashboard_reviews(spark, root))
 
 
-SENTIMENT_MOMENTUM_SQL = f"""WITH {_EXPORT_VIEW},
+SENTIMENT_MOMENTUM_SQL = f"""WITH {EXPORT_REVIEWS_CTE},
 m AS (SELECT place_id, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS labelled,
              count(*) FILTER (WHERE sentiment = 'Positive') / count(*) AS positive_share
       FROM reviews WHERE review_date IS NOT NULL AND sentiment IS NOT NULL GROUP BY 1, 2)

@@ -9,7 +9,7 @@ from branchpulse.operators import language as lang
 from branchpulse.operators.cleaning import clean_text_column
 from branchpulse.operators.sentiment import score_sentiment
 from branchpulse.plans.inputs import stop_words, unique_reviews
-from branchpulse.plans.text_prep import _CLEANED_VIEW
+from branchpulse.plans.text_prep import CLEANED_REVIEWS_CTE
 from branchpulse.schemas import RAW_REVIEW_COLUMNS
 from branchpulse.session import scratch_path
 from branchpulse.sources.store import TableStore
@@ -81,7 +81,7 @@ def score_review_sentiment(spark: SparkSession, root: str, store: str | None = N
     return out
 
 
-SCORE_REVIEW_SENTIMENT_SQL = f"""WITH {_CLEANED_VIEW},
+SCORE_REVIEW_SENTIMENT_SQL = f"""WITH {CLEANED_REVIEWS_CTE},
 tok AS (SELECT id, unnest(string_split(cleaned, ' ')) AS t, unnest(range(1, len(string_split(cleaned, ' ')) + 1)) AS pos
         FROM cleaned),
 k AS (SELECT tok.id, tok.pos, l.kind, l.weight FROM tok LEFT JOIN lexicon l ON l.word = tok.t),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchpulse.operators import cleaning, terms
-from branchpulse.plans.dashboards import _UNIQUE_VIEW
+from branchpulse.plans.dashboards import UNIQUE_REVIEWS_CTE
 from branchpulse.plans.inputs import stop_words, unique_reviews
 from branchpulse.session import scratch_path
 from branchpulse.sources.store import TableStore
@@ -14,7 +14,7 @@ from branchpulse.sources.store import TableStore
 # Cleaned text in DuckDB's dialect: lower-case, drop ASCII punctuation, split on
 # Unicode white space (plus U+001C..U+001F), drop English stop words, re-join.
 _WS = r"[\s\x0b\x1c-\x1f\x85\p{Z}]+"
-_CLEANED_VIEW = _UNIQUE_VIEW + rf""",
+CLEANED_REVIEWS_CTE = UNIQUE_REVIEWS_CTE + rf""",
 sw AS (SELECT coalesce(list(word), []) AS words FROM stop_words WHERE lang = 'en'),
 cleaned AS (
   SELECT u.*, CASE WHEN review_text IS NULL OR review_text = '' THEN 'Avis non disponible'
@@ -40,7 +40,7 @@ def remove_duplicate_reviews(spark: SparkSession, root: str, store: str | None =
     return _new_version(spark, store, "dedup", unique_reviews(spark, root))
 
 
-REMOVE_DUPLICATE_REVIEWS_SQL = f"WITH {_UNIQUE_VIEW} SELECT * FROM uniq"
+REMOVE_DUPLICATE_REVIEWS_SQL = f"WITH {UNIQUE_REVIEWS_CTE} SELECT * FROM uniq"
 
 
 def clean_review_text(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def clean_review_text(spark: SparkSession, root: str, store: str | None = None)
     return _new_version(spark, store, "cleaned", result)
 
 
-CLEAN_REVIEW_TEXT_SQL = f"""WITH {_CLEANED_VIEW},
+CLEAN_REVIEW_TEXT_SQL = f"""WITH {CLEANED_REVIEWS_CTE},
 m AS (SELECT avg(CASE WHEN isnan(rating) THEN NULL ELSE rating END) AS mean FROM uniq)
 SELECT id, place_id, bank_name, branch_name, location, language, sentiment, topic, cleaned AS review_text,
        coalesce(CASE WHEN isnan(rating) THEN NULL ELSE rating END, m.mean) AS rating, review_date
@@ -63,7 +63,7 @@ def impute_mean_rating(spark: SparkSession, root: str) -> DataFrame:
     return imputed.select("id", "rating", "imputed")
 
 
-IMPUTE_MEAN_RATING_SQL = f"""WITH {_UNIQUE_VIEW},
+IMPUTE_MEAN_RATING_SQL = f"""WITH {UNIQUE_REVIEWS_CTE},
 m AS (SELECT avg(CASE WHEN isnan(rating) THEN NULL ELSE rating END) AS mean FROM uniq)
 SELECT id, coalesce(CASE WHEN isnan(rating) THEN NULL ELSE rating END, m.mean) AS rating,
        (rating IS NULL OR isnan(rating)) AS imputed
@@ -74,7 +74,7 @@ def tokenize_reviews(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.tokenize_reviews(unique_reviews(spark, root), stop_words(spark, root))
 
 
-TOKENIZE_REVIEWS_SQL = f"""WITH {_CLEANED_VIEW}
+TOKENIZE_REVIEWS_SQL = f"""WITH {CLEANED_REVIEWS_CTE}
 SELECT id, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens FROM toks"""
 
 
@@ -82,7 +82,7 @@ def pending_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.pending_enrichment(unique_reviews(spark, root))
 
 
-PENDING_ENRICHMENT_SQL = f"""WITH {_UNIQUE_VIEW},
+PENDING_ENRICHMENT_SQL = f"""WITH {UNIQUE_REVIEWS_CTE},
 t AS (SELECT count(*) AS total, count(*) FILTER (WHERE language IS NULL) AS language,
              count(*) FILTER (WHERE sentiment IS NULL) AS sentiment,
              count(*) FILTER (WHERE topic IS NULL) AS topic FROM uniq)
@@ -106,7 +106,7 @@ vocab AS (
          count(*) AS term_count, count(DISTINCT id) AS doc_count
   FROM occ GROUP BY term)"""
 
-BUILD_VOCABULARY_SQL = f"WITH {_CLEANED_VIEW}, {_VOCAB_VIEW} SELECT * FROM vocab"
+BUILD_VOCABULARY_SQL = f"WITH {CLEANED_REVIEWS_CTE}, {_VOCAB_VIEW} SELECT * FROM vocab"
 
 
 def bag_of_words(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +114,7 @@ def bag_of_words(spark: SparkSession, root: str) -> DataFrame:
     return terms.bag_of_words(tokenized, terms.build_vocabulary(tokenized))
 
 
-BAG_OF_WORDS_SQL = f"""WITH {_CLEANED_VIEW}, {_VOCAB_VIEW}
+BAG_OF_WORDS_SQL = f"""WITH {CLEANED_REVIEWS_CTE}, {_VOCAB_VIEW}
 SELECT o.id, o.term, v.term_id, CAST(count(*) AS INTEGER) AS term_count
 FROM occ o JOIN vocab v USING (term) GROUP BY o.id, o.term, v.term_id"""
 
@@ -127,7 +127,7 @@ def negative_terms_by_bank(spark: SparkSession, root: str, k: int = 10) -> DataF
     return terms.top_terms_by_group(with_bank, "bank_name", k)
 
 
-NEGATIVE_TERMS_BY_BANK_SQL = f"""WITH {_CLEANED_VIEW},
+NEGATIVE_TERMS_BY_BANK_SQL = f"""WITH {CLEANED_REVIEWS_CTE},
 c AS (SELECT u.bank_name, unnest(t.tokens) AS term FROM toks t JOIN uniq u USING (id)
       WHERE u.sentiment = 'Negative'),
 g AS (SELECT bank_name, term, count(*) AS term_count FROM c GROUP BY 1, 2),

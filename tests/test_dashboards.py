@@ -43,7 +43,7 @@ def test_branch_ranking_is_in_rank_order(spark, sf001):
 def test_rating_quantiles_within_rank_bounds(spark, odd):
     import math
     from tests.oracle import duckdb_rows
-    _, rows = duckdb_rows(odd, f"""WITH {d._EXPORT_VIEW}
+    _, rows = duckdb_rows(odd, f"""WITH {d.EXPORT_REVIEWS_CTE}
         SELECT bank_name, list(rating ORDER BY rating) FROM reviews WHERE NOT isnan(rating) GROUP BY 1""")
     want = {r[0]: r[1] for r in rows}
     got = {r["bank_name"]: r for r in d.approx_rating_quantiles(spark, odd).collect()}

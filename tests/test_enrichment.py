@@ -3,7 +3,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from branchpulse.operators.sentiment import score_sentiment
 from branchpulse.plans import enrichment as en
 from tests.oracle import assert_matches_sql
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from branchpulse.schemas import LANDING_BATCH_SCHEMA
 from branchpulse.sources.landing import write_landing_batches
-from branchpulse.sources.store import TableStore
 from branchpulse.streaming import jobs, ratings
 
 D = dt.datetime
