@@ -1,6 +1,6 @@
 """Topic model over review tokens: latent Dirichlet allocation in Spark MLlib.
 
-The vocabulary is built with DataFrame aggregates (ids by frequency, then term);
+The vocabulary is taken with DataFrame aggregates (most frequent first, then term);
 tokens become sparse count vectors JVM-side, and LDA is fitted with the online
 variational Bayes optimizer. ``subsamplingRate=1.0`` makes every iteration a
 full pass, so ``passes`` iterations are ``passes`` passes. The topic-term matrix
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOPICS = 3
@@ -32,18 +32,27 @@ MAX_VOCAB = 1 << 20
 class TopicModel:
     model: LDAModel | None
     vectorizer: CountVectorizerModel | None
-    vocabulary: DataFrame  # (term, term_id) actually used by the model
+    terms: list[str]  # the model's vocabulary; a term's position is its id
     k: int
+    spark: SparkSession
 
 
-def fit_topic_model(tokenized: DataFrame, vocabulary: DataFrame, k: int = TOPICS, passes: int = PASSES,
+def model_terms(tokenized: DataFrame, max_vocab: int = MAX_VOCAB) -> list[str]:
+    """The ``max_vocab`` most frequent tokens, by count descending then term (the
+    vocabulary order). Counting is a partial aggregate; the top list is a
+    take-ordered merge, bounded by ``max_vocab``."""
+    counts = tokenized.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    return [r["term"] for r in counts.orderBy(F.col("n").desc(), F.col("term").asc()).limit(max_vocab).collect()]
+
+
+def fit_topic_model(tokenized: DataFrame, terms: list[str] | None = None, k: int = TOPICS, passes: int = PASSES,
                     seed: int = SEED, max_vocab: int = MAX_VOCAB,
                     partitions: int = CORPUS_PARTITIONS) -> TopicModel:
-    """Fit LDA on (id, tokens) rows with the given (term, term_id) vocabulary."""
-    kept = vocabulary.filter(F.col("term_id") < max_vocab).select("term", "term_id")
-    terms = [r["term"] for r in kept.orderBy("term_id").select("term").collect()]
+    """Fit LDA on (id, tokens) rows; the vocabulary defaults to ``model_terms``."""
+    spark = tokenized.sparkSession
+    terms = model_terms(tokenized, max_vocab) if terms is None else terms[:max_vocab]
     if not terms:
-        return TopicModel(None, None, kept, k)
+        return TopicModel(None, None, [], k, spark)
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
     # Every pass re-reads the corpus: checkpoint it once so the passes do not
     # recompute the plan that produced the tokens.
@@ -51,7 +60,7 @@ def fit_topic_model(tokenized: DataFrame, vocabulary: DataFrame, k: int = TOPICS
               .repartition(partitions, "id").sortWithinPartitions("id").checkpoint(eager=True))
     lda = LDA(k=k, maxIter=passes, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
               learningDecay=0.5, optimizeDocConcentration=False, seed=seed, featuresCol="features")
-    return TopicModel(lda.fit(corpus), vectorizer, kept, k)
+    return TopicModel(lda.fit(corpus), vectorizer, terms, k, spark)
 
 
 def topic_distribution(tm: TopicModel, tokenized: DataFrame) -> DataFrame:
@@ -64,29 +73,27 @@ def topic_distribution(tm: TopicModel, tokenized: DataFrame) -> DataFrame:
 
 
 def topic_terms(tm: TopicModel, n: int = LABEL_TERMS) -> DataFrame:
-    """(topic_id, terms, label): each topic's n heaviest terms, heaviest first."""
-    spark = tm.vocabulary.sparkSession
+    """(topic_id, terms, label): each topic's n heaviest terms, heaviest first.
+    The k x n term indices are tiny and are named on the driver."""
+    schema = "topic_id int, terms array<string>, label string"
     if tm.model is None:
-        return spark.createDataFrame([], "topic_id int, terms array<string>, label string")
-    described = tm.model.describeTopics(n)
-    picks = described.select(F.col("topic").cast("int").alias("topic_id"),
-                             F.posexplode("termIndices").alias("pos", "term_id"))
-    named = picks.join(tm.vocabulary, "term_id")
-    grouped = named.groupBy("topic_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "term"))), lambda x: x["term"]).alias("terms"))
-    return grouped.select("topic_id", "terms", F.array_join("terms", ", ").alias("label"))
+        return tm.spark.createDataFrame([], schema)
+    rows = []
+    for r in tm.model.describeTopics(n).collect():
+        names = [tm.terms[i] for i in r["termIndices"]]
+        rows.append((int(r["topic"]), names, ", ".join(names)))
+    return tm.spark.createDataFrame(rows, schema)
 
 
 def topic_matrix(tm: TopicModel, n: int = 10) -> DataFrame:
     """(topic_id, rank, term, weight): the fitted model's n heaviest terms per topic."""
+    schema = "topic_id int, rank int, term string, weight double"
     if tm.model is None:
-        return tm.vocabulary.sparkSession.createDataFrame([], "topic_id int, rank int, term string, weight double")
-    described = tm.model.describeTopics(n)
-    rows = described.select(F.col("topic").cast("int").alias("topic_id"),
-                            F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))
-    return (rows.select("topic_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                        F.col("tw.termIndices").alias("term_id"), F.col("tw.termWeights").alias("weight"))
-            .join(tm.vocabulary, "term_id").select("topic_id", "rank", "term", "weight"))
+        return tm.spark.createDataFrame([], schema)
+    rows = [(int(r["topic"]), pos + 1, tm.terms[i], float(w))
+            for r in tm.model.describeTopics(n).collect()
+            for pos, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))]
+    return tm.spark.createDataFrame(rows, schema)
 
 
 def dominant_topic(probs: str = "topic_probs"):

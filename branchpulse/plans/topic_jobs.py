@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchpulse.operators import terms, topics
+from branchpulse.operators import topics
 from branchpulse.plans.inputs import unique_reviews
 from branchpulse.plans.text_prep import review_tokens
 from branchpulse.schemas import RAW_REVIEW_COLUMNS
@@ -16,8 +16,7 @@ from branchpulse.sources.store import TableStore
 def fitted(spark: SparkSession, root: str) -> tuple[topics.TopicModel, DataFrame]:
     """The seeded three-topic model of the whole corpus and the tokens it saw."""
     tokenized = review_tokens(spark, root).checkpoint(eager=True)
-    vocabulary = terms.build_vocabulary(tokenized)
-    return topics.fit_topic_model(tokenized, vocabulary), tokenized
+    return topics.fit_topic_model(tokenized), tokenized
 
 
 def fit_topic_model(spark: SparkSession, root: str) -> DataFrame:
@@ -49,8 +48,7 @@ def extract_review_topics(spark: SparkSession, root: str, store: str | None = No
 
 def relabel_topics(reviews: DataFrame, tokenized: DataFrame) -> DataFrame:
     """Fit the model on ``tokenized`` and replace every review's topic."""
-    vocabulary = terms.build_vocabulary(tokenized)
-    tm = topics.fit_topic_model(tokenized, vocabulary)
+    tm = topics.fit_topic_model(tokenized)
     assigned = topics.assign_topics(tm, tokenized).select("id", F.col("topic").alias("_topic"))
     return (reviews.join(assigned, "id", "left").withColumn("topic", F.col("_topic"))
             .drop("_topic").select(*reviews.columns))

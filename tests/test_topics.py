@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from branchpulse.operators import terms, topics
+from branchpulse.operators import topics
 from branchpulse.plans import topic_jobs as tj
 
 
@@ -14,7 +14,7 @@ def test_planted_topics_are_recovered(spark):
             rows.append((i, g, [words[(rep + j) % 4] for j in range(6)]))
             i += 1
     df = spark.createDataFrame(rows, "id long, g int, tokens array<string>")
-    tm = topics.fit_topic_model(df.select("id", "tokens"), terms.build_vocabulary(df.select("id", "tokens")))
+    tm = topics.fit_topic_model(df.select("id", "tokens"))
     labels = {r["topic_id"]: set(r["terms"]) for r in topics.topic_terms(tm).collect()}
     assert len(labels) == 3
     for words in labels.values():
@@ -58,3 +58,10 @@ def test_same_seed_same_model(spark, sf0001):
     a = sorted(map(tuple, tj.topic_top_terms(spark, sf0001).collect()))
     b = sorted(map(tuple, tj.topic_top_terms(spark, sf0001).collect()))
     assert a == b
+
+
+def test_model_terms_follow_vocabulary_order(spark, sf0001):
+    from branchpulse.operators import terms
+    tokenized = tj.review_tokens(spark, sf0001)
+    by_id = [r["term"] for r in terms.build_vocabulary(tokenized).orderBy("term_id").collect()]
+    assert topics.model_terms(tokenized) == by_id
