@@ -24,11 +24,25 @@ def ingest_landing_stream(spark: SparkSession, source: str, work: str, history:
     store = TableStore(spark, root)
     if not store.exists("raw_reviews"):
         store.commit(replace={"raw_reviews": history})
-    model = lang.fit_profiles(samples)
+    model = saved_language_model(store, samples)
     run_stream(spark, source, checkpoint, IngestHandler(spark, store, stop_words, lexicon, model, refresh_star))
     return store
 
 
+def saved_language_model(store: TableStore, samples: DataFrame) -> lang.LanguageModel:
+    """The language model kept in the store, fitted and saved on first use, so a
+    restarted stream labels with the same model."""
+    meta = store.meta()
+    if store.exists("language_profiles") and "languages" in meta:
+        return lang.LanguageModel(store.read("language_profiles"),
+                                  [tuple(x) for x in meta["languages"]], int(meta["language_max_grams"]))
+    model = lang.fit_profiles(samples)
+    folder = store.stage("language_profiles", model.profiles)
+    store.commit(replace={"language_profiles": folder},
+                 meta={"languages": [list(x) for x in model.languages], "language_max_grams": model.max_grams})
+    return lang.LanguageModel(store.read("language_profiles"), model.languages, model.max_grams)
+
+
 def ingested_reviews(store: TableStore) -> DataFrame:
     """Reviews the stream appended (all batches so far)."""
     return store.read("new_reviews")
