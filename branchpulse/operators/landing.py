@@ -102,7 +102,7 @@ LAG_BUCKETS = [("future", None, -1), ("0-1", 0, 1), ("2-7", 2, 7), ("8-30", 8, 3
 
 def lag_bucket(review_date: Column, landed_at: Column) -> Column:
     """Whole days (rounded down) from writing to landing, bucketed."""
-    lag = F.floor(F.timestamp_diff("SECOND", review_date, landed_at) / F.lit(86400))
+    lag = F.floor(F.timestamp_diff("MICROSECOND", review_date, landed_at) / F.lit(86_400_000_000))
     out = F.when(review_date.isNull(), F.lit("no_date"))
     for name, lo, hi in LAG_BUCKETS:
         cond = F.lit(True)

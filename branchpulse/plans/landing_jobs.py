@@ -139,7 +139,7 @@ def landing_lag_report(spark: SparkSession, root: str) -> DataFrame:
 
 LANDING_LAG_REPORT_SQL = """WITH l AS (
   SELECT CAST(landed_at AS DATE) AS landing_day,
-         floor(date_diff('second', review_date, landed_at) / 86400) AS lag, review_date FROM landing_reviews)
+         floor(date_diff('microsecond', review_date, landed_at) / 86400000000) AS lag, review_date FROM landing_reviews)
 SELECT landing_day, CASE WHEN review_date IS NULL THEN 'no_date' WHEN lag < 0 THEN 'future'
   WHEN lag <= 1 THEN '0-1' WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30' WHEN lag <= 365 THEN '31-365'
   ELSE '>365' END AS bucket, count(*) AS rows

@@ -144,10 +144,23 @@ checks AS (
 SELECT table_name, column_name, "check", failures, failures = 0 AS passed FROM checks"""
 
 
-def export_dashboard_table(spark: SparkSession, root: str) -> DataFrame:
-    """The flat export: labels and keys side by side, distinct, place_id descending."""
+def export_dashboard_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The flat export: labels and keys side by side, distinct, place_id descending.
+
+    The sixteen checks run first; only when all pass is the export published as
+    a headed CSV (a new version replacing the previous one) in ``store``, or a
+    fresh scratch store.
+    """
     reviews = stored_reviews(spark, root)
-    return star.export_table(reviews, star.rank_dimensions(reviews))
+    long_dims = star.rank_dimensions(reviews)
+    export = star.export_table(reviews, long_dims)
+    report = quality.quality_report(star.build_fact_reviews(reviews, long_dims), long_dims).collect()
+    target = TableStore(spark, store or scratch_path(spark, "export"))
+    target.write("check_report", spark.createDataFrame(report, "table_name string, column_name string, "
+                                                               "`check` string, failures bigint, passed boolean"))
+    if all(r["passed"] for r in report):
+        target.write("export", export, fmt="csv")
+    return export
 
 
 EXPORT_DASHBOARD_TABLE_SQL = f"""WITH {_DIMS_VIEW},

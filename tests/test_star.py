@@ -85,3 +85,26 @@ def test_rebuild_publishes_all_tables(spark, sf0001, tmp_path):
     assert ts.read("dim_bank").columns == ["bank_name", "bank_id"]
     assert ts.read("fact_reviews").count() == spark.read.parquet(f"{sf0001}/raw_reviews.parquet").count()
     assert ts.read("dim_sentiment").filter(F.col("sentiment_id").isNull()).count() == 0
+
+
+def test_export_published_only_when_checks_pass(spark, tmp_path):
+    import datetime as dt
+    from branchpulse.schemas import RAW_REVIEWS_SCHEMA
+    from branchpulse.sources.store import TableStore
+    # made-up review rows: the first folder has no NULL label, the second has one
+    good = [(1, "P1", "Beta", "Beta Branch", "1 Main St", "en", "Positive", "a, b, c", 'said "hi",\n ok ', 5.0,
+             dt.datetime(2024, 1, 1)),
+            (2, "P2", "Alpha", "Alpha Branch", "2 Side St", "fr", "Negative", "a, b, c", "", float("nan"),
+             dt.datetime(2024, 2, 1))]
+    bad = good + [(3, "P3", "Alpha", "Alpha Branch", None, "fr", "Neutral", None, None, None, None)]
+    for name, rows, publish in (("good", good, True), ("bad", bad, False)):
+        root = tmp_path / name
+        spark.createDataFrame(rows, RAW_REVIEWS_SCHEMA).write.parquet(str(root / "raw_reviews.parquet"))
+        store = str(tmp_path / f"{name}-store")
+        export = s.export_dashboard_table(spark, str(root), store=store)
+        ts = TableStore(spark, store)
+        assert ts.exists("export") is publish
+        if publish:
+            back = ts.read("export", csv_schema=export.schema).collect()
+            from tests.oracle import normalised
+            assert normalised(back) == normalised(export.collect())
