@@ -1,7 +1,7 @@
 import pytest
 
 from branchpulse.plans import collection as c
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 CASES = [
     (c.places_near_probes, c.PLACES_NEAR_PROBES_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from branchpulse.plans import dashboards as d
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 CASES = [
     (d.filter_reviews, d.FILTER_REVIEWS_SQL),
@@ -42,7 +42,7 @@ def test_branch_ranking_is_in_rank_order(spark, sf001):
 
 def test_rating_quantiles_within_rank_bounds(spark, odd):
     import math
-    from tests.oracle import duckdb_rows
+    from tests.duckdb_compare import duckdb_rows
     _, rows = duckdb_rows(odd, f"""WITH {d.EXPORT_REVIEWS_CTE}
         SELECT bank_name, list(rating ORDER BY rating) FROM reviews WHERE NOT isnan(rating) GROUP BY 1""")
     want = {r[0]: r[1] for r in rows}

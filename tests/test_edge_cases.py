@@ -141,7 +141,7 @@ def test_landing_folder_errors_and_empty_files(spark, tmp_path):
 
 def test_results_do_not_depend_on_session_time_zone(spark, odd):
     from branchpulse.plans import collection, dashboards, landing_jobs
-    from tests.oracle import normalised
+    from tests.duckdb_compare import normalised
     jobs = [dashboards.filter_reviews, dashboards.rating_trend, landing_jobs.landing_lag_report,
             collection.flatten_place_reviews, dashboards.rolling_branch_rating]
     base = [normalised(j(spark, odd).collect()) for j in jobs]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchpulse.plans import enrichment as en
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -1,7 +1,7 @@
 import pytest
 
 from branchpulse.plans import landing_jobs as lj
-from tests.oracle import assert_matches_sql, duckdb_rows
+from tests.duckdb_compare import assert_matches_sql, duckdb_rows
 
 CASES = [
     (lj.validate_landing_batch, lj.VALIDATE_LANDING_BATCH_SQL),

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchpulse.plans import star_jobs as s
-from tests.oracle import assert_matches_sql, duckdb_rows
+from tests.duckdb_compare import assert_matches_sql, duckdb_rows
 
 CASES = [
     (s.dim_bank, s.DIM_BANK_SQL),
@@ -106,5 +106,5 @@ def test_export_published_only_when_checks_pass(spark, tmp_path):
         assert ts.exists("export") is publish
         if publish:
             back = ts.read("export", csv_schema=export.schema).collect()
-            from tests.oracle import normalised
+            from tests.duckdb_compare import normalised
             assert normalised(back) == normalised(export.collect())

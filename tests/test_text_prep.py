@@ -1,7 +1,7 @@
 import pytest
 
 from branchpulse.plans import text_prep as t
-from tests.oracle import assert_matches_sql, duckdb_rows, normalised
+from tests.duckdb_compare import assert_matches_sql, duckdb_rows, normalised
 
 CASES = [
     (t.remove_duplicate_reviews, t.REMOVE_DUPLICATE_REVIEWS_SQL),
