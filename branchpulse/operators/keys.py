@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchpulse.session import ensure_checkpoint_dir, shuffle_partitions
+from branchpulse.session import ensure_checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -22,12 +22,14 @@ def number_in_order(df: DataFrame, order: list[Column], out_col: str, start: int
     """Add ``out_col`` = start, start+1, ... following ``order`` across the whole frame.
 
     Rows that tie on ``order`` get distinct consecutive numbers in an unspecified
-    order. Work is spread over ``partitions`` range partitions.
+    order. Work is spread over ``partitions`` range partitions; by default the
+    session's shuffle partition count, which adaptive execution may merge into
+    fewer adjacent ranges (merging keeps the order, so the numbering holds).
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or shuffle_partitions(spark)
-    tagged = (df.repartitionByRange(n, *order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = (ranged
                 .sortWithinPartitions(*order)
                 .withColumn("_pos", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
