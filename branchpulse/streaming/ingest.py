@@ -89,7 +89,8 @@ class IngestHandler:
                           meta={"last_batch": batch_id, "max_id": new_max})
 
     def _label(self, rows: DataFrame) -> DataFrame:
-        cleaned = clean_text_column(rows, self.stop_words, out_col="cleaned")
+        # Detection and scoring both read the cleaned text: clean the new rows once.
+        cleaned = clean_text_column(rows, self.stop_words, out_col="cleaned").checkpoint(eager=True)
         detected = lang.detect(cleaned, self.model, "cleaned").withColumn("language", F.col("detected"))
         scored = score_sentiment(detected, self.lexicon).withColumn("sentiment", F.col("label"))
         return scored.select(*RAW_REVIEW_COLUMNS)
