@@ -31,8 +31,9 @@ def main() -> None:
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     args = parser.parse_args()
+    job = find_job(args.job)
     spark = build_session(args.master)
-    find_job(args.job)(spark, args.root).show(args.rows, truncate=60)
+    job(spark, args.root).show(args.rows, truncate=60)
     spark.stop()
 
 
