@@ -1,12 +1,14 @@
 """Run one job by name over a data folder and print its first rows.
 
     python -m branchpulse branch_ranking /data/reviews
-    python -m branchpulse daily_review_run /data/reviews --master local[8] --rows 50
+    python -m branchpulse daily_review_run /data/reviews --store /data/store --day 2025-01-06
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 
 from branchpulse.plans import (collection, daily, dashboards, enrichment, landing_jobs, similarity_jobs, star_jobs,
                                text_prep, topic_jobs)
@@ -30,10 +32,15 @@ def main() -> None:
     parser.add_argument("root", help="folder holding <table>.parquet files")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
+    parser.add_argument("--store", help="folder that keeps the job's tables (default: a new scratch folder)")
+    parser.add_argument("--day", type=dt.date.fromisoformat, help="landing day to process, e.g. 2025-01-06")
     args = parser.parse_args()
     job = find_job(args.job)
+    options = {name: value for name, value in (("store", args.store), ("day", args.day)) if value is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no --{' or --'.join(sorted(unknown))}")
     spark = build_session(args.master)
-    job(spark, args.root).show(args.rows, truncate=60)
+    job(spark, args.root, **options).show(args.rows, truncate=60)
     spark.stop()
 
 

@@ -3,11 +3,10 @@
 Profiles are fitted in Spark from labelled text: grams are counted per language
 with a partial aggregate, smoothed (add-one) and stored as integer log weights
 (thousandths), so scores are exact sums and the same text always gets the same
-label. Each language keeps its ``max_grams`` most frequent grams; a gram outside
-a profile scores that language's unseen weight. Detection explodes the grams of
-each text, joins them to the profiles (broadcast: their size is bounded by
-languages x max_grams and checked), sums per (text, language) and takes the best
-score, ties to the smallest language code. Text without a letter is 'unknown'.
+label. A gram outside a profile scores that language's unseen weight. Detection
+explodes the grams of each text, joins them to the profiles, sums per (text, language)
+and takes the best score, ties to the smallest language code. Text without a letter is
+'unknown'.
 """
 
 from __future__ import annotations
@@ -15,13 +14,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchpulse.functions.text import LETTER
+from branchpulse.session import scratch_path
 
 UNKNOWN = "unknown"
-MAX_BROADCAST_PROFILE_ROWS = 2_000_000
 
 
 def normalised(text: Column) -> Column:
@@ -46,7 +45,6 @@ class LanguageModel:
     """Fitted profiles: (lang, gram, delta) rows plus per-language constants."""
     profiles: DataFrame
     languages: list[tuple[str, int, int]]  # (lang, prior weight, unseen-gram weight)
-    max_grams: int
 
     def table(self) -> DataFrame:
         consts = self.profiles.sparkSession.createDataFrame(
@@ -56,8 +54,7 @@ class LanguageModel:
             "prior_weight", "gram_count")
 
 
-def fit_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "text",
-                 max_grams: int = 20_000) -> LanguageModel:
+def fit_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Fit per-language gram profiles from labelled text."""
     g = (samples.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
          .select(F.col(lang_col).alias("lang"), F.explode(grams(normalised(F.col(text_col)))).alias("gram")))
@@ -77,16 +74,15 @@ def fit_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "te
         languages.append((lang, prior, unseen))
     unseen_by_lang = F.create_map(*[x for lang, _, u in languages for x in (F.lit(lang), F.lit(u))])
     total_by_lang = F.create_map(*[x for lang, t in stats.items() for x in (F.lit(lang), F.lit(t))])
-    top = Window.partitionBy("lang").orderBy(F.col("gram_count").desc(), F.col("gram"))
-    kept = counts.withColumn("_r", F.row_number().over(top)).filter(F.col("_r") <= max_grams)
     logp = F.round(F.lit(1000.0) * F.log((F.col("gram_count") + 1) /
                                          (F.element_at(total_by_lang, F.col("lang")) + F.lit(vocab + 1))))
-    profiles = kept.select("lang", "gram", "gram_count",
+    profiles = counts.select("lang", "gram", "gram_count",
                            (logp.cast("long") - F.element_at(unseen_by_lang, F.col("lang"))).alias("delta"))
-    # The profiles are bounded (languages x max_grams): keep them and free the counts.
-    profiles = profiles.checkpoint(eager=True)
+    # Written out, the table has a known size, by which Spark picks the join in ``detect``.
+    path = scratch_path(samples.sparkSession, "language-profiles")
+    profiles.write.parquet(path)
     counts.unpersist()
-    return LanguageModel(profiles, languages, max_grams)
+    return LanguageModel(samples.sparkSession.read.parquet(path), languages)
 
 
 def gram_weights(model: LanguageModel) -> DataFrame:
@@ -114,9 +110,6 @@ def detect(df: DataFrame, model: LanguageModel, text_col: str, key: str = "id",
     todo = df if only is None else df.filter(only)
     docs = todo.select(key, F.explode(grams(padded)).alias("gram"))
     weights = gram_weights(model)
-    # Profile size is bounded by languages x max_grams; broadcast only within the bound.
-    if n_langs * model.max_grams <= MAX_BROADCAST_PROFILE_ROWS:
-        weights = F.broadcast(weights)
     sums = (docs.join(weights, "gram")
             .groupBy(key).agg(*[F.sum(f"d{i}").alias(f"_s{i}") for i in range(n_langs)]))
     joined = df.join(sums, key, "left")

@@ -22,13 +22,18 @@ def _lat_cell(lat: Column, cell: float) -> Column:
     return F.floor(lat / F.lit(cell)).cast("long")
 
 
-def _lng_cell(lng: Column, cell: float, n_lng: int) -> Column:
-    return F.pmod(F.floor((lng + F.lit(180.0)) / F.lit(cell)).cast("long"), F.lit(n_lng))
+def _lng_cells(cell: float) -> int:
+    """How many equal longitude cells, none narrower than ``cell``, go around the globe."""
+    return max(1, int(360.0 // cell))
+
+
+def _lng_cell(lng: Column, n_lng: int) -> Column:
+    return F.floor((lng + F.lit(180.0)) / F.lit(360.0 / n_lng)).cast("long")
 
 
 def probe_cells(probes: DataFrame, cell: float) -> DataFrame:
     """Every (lat_cell, lng_cell) each probe's circle can touch."""
-    n_lng = int(math.ceil(360.0 / cell))
+    n_lng = _lng_cells(cell)
     dlat = F.col("radius_m") / F.lit(EARTH_RADIUS_M) * F.lit(180.0 / math.pi)
     lat_lo, lat_hi = F.col("lat") - dlat, F.col("lat") + dlat
     # Longitude half-width at the circle's most poleward latitude; all cells near a pole.
@@ -38,8 +43,7 @@ def probe_cells(probes: DataFrame, cell: float) -> DataFrame:
     lng_cells = F.when(
         dlng >= 180.0, F.sequence(F.lit(0).cast("long"), F.lit(n_lng - 1).cast("long"))
     ).otherwise(F.transform(
-        F.sequence(F.floor((F.col("lng") - dlng + 180.0) / F.lit(cell)).cast("long"),
-                   F.floor((F.col("lng") + dlng + 180.0) / F.lit(cell)).cast("long")),
+        F.sequence(_lng_cell(F.col("lng") - dlng, n_lng), _lng_cell(F.col("lng") + dlng, n_lng)),
         lambda c: F.pmod(c, F.lit(n_lng))))
     lat_cells = F.sequence(_lat_cell(lat_lo, cell), _lat_cell(lat_hi, cell))
     return (probes.withColumn("lat_cell", F.explode(lat_cells))
@@ -53,13 +57,13 @@ def places_near(places: DataFrame, probes: DataFrame) -> DataFrame:
     if max_radius is None:
         return places.sparkSession.createDataFrame([], "probe_id int, place_id string, distance_m double")
     cell = cell_size_deg(float(max_radius))
-    n_lng = int(math.ceil(360.0 / cell))
+    n_lng = _lng_cells(cell)
     p = probe_cells(probes.select("probe_id", "lat", "lng", "radius_m", "place_type"), cell).select(
         "probe_id", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"), "radius_m", "place_type",
         "lat_cell", "lng_cell")
     c = places.filter(F.col("types").isNotNull()).select(
         "place_id", "lat", "lng", "types",
-        _lat_cell(F.col("lat"), cell).alias("lat_cell"), _lng_cell(F.col("lng"), cell, n_lng).alias("lng_cell"))
+        _lat_cell(F.col("lat"), cell).alias("lat_cell"), F.pmod(_lng_cell(F.col("lng"), n_lng), F.lit(n_lng)).alias("lng_cell"))
     joined = c.join(p, ["lat_cell", "lng_cell"])
     dist = haversine_m(F.col("p_lat"), F.col("p_lng"), F.col("lat"), F.col("lng"))
     return (joined.filter(F.array_contains("types", F.col("place_type")))

@@ -3,12 +3,11 @@
 Tokens are the cleaned text split on single spaces. A lexicon ``term`` scores its
 weight, times the weight of a ``modifier`` just before it, clamped to [-1, 1],
 times -0.5 when a ``negator`` stands before the term (or before its modifier).
-The polarity is the mean score over term tokens, 0 without terms. Arithmetic is
-decimal, so a polarity of exactly 0 stays exactly 0.
+The polarity is the mean score over term tokens, 0 without terms. Scores are summed
+as decimals, so a total of exactly 0 stays exactly 0.
 
-A lexicon is a small word list: within ``MAX_INLINE_LEXICON`` entries it is
-inlined as a map and every review is scored in one projection with array
-functions; a larger lexicon is joined to the exploded tokens instead.
+Tokens are joined to the lexicon, so its size hardly matters, and only those that it
+holds go on.
 """
 
 from __future__ import annotations
@@ -20,9 +19,8 @@ from pyspark.sql import functions as F
 
 from branchpulse.functions.text import sentiment_label
 
-MAX_INLINE_LEXICON = 50_000
 NEGATION_FACTOR = Decimal("-0.5")
-_ACC = "decimal(38,6)"
+_TOTAL = "decimal(38,6)"
 
 
 def _score(kind: Column, weight: Column, k1: Column, w1: Column, k2: Column) -> Column:
@@ -31,57 +29,23 @@ def _score(kind: Column, weight: Column, k1: Column, w1: Column, k2: Column) ->
     clamped = F.least(F.greatest(boosted, F.lit(Decimal("-1"))), F.lit(Decimal("1")))
     negator_slot = F.when(k1 == "modifier", k2).otherwise(k1)
     signed = clamped * F.when(negator_slot == "negator", F.lit(NEGATION_FACTOR)).otherwise(F.lit(Decimal("1")))
-    return F.when(kind == "term", signed.cast(_ACC))
-
-
-def _polarity(total: Column, terms: Column) -> Column:
-    return F.when(terms > 0, total / terms).otherwise(F.lit(Decimal("0")).cast(_ACC))
-
-
-def lexicon_entries(lexicon: DataFrame, limit: int = MAX_INLINE_LEXICON) -> list | None:
-    rows = lexicon.select("word", "kind", "weight").limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
-def _score_inline(df: DataFrame, text_col: str, entries: list) -> DataFrame:
-    entry_type = "struct<kind:string,weight:decimal(4,2)>"
-    lex = F.create_map(*[x for r in entries
-                         for x in (F.lit(r["word"]), F.struct(F.lit(r["kind"]).alias("kind"),
-                                                              F.lit(r["weight"]).cast("decimal(4,2)").alias("weight")))])
-    toks = F.split(F.col(text_col), " ")
-    # Lexicon entry of every token (NULL when absent), then the same array shifted
-    # by one and two places, so each position sees its predecessors without any
-    # lambda re-reading the whole array.
-    looked_up = F.transform(toks, lambda t: F.try_element_at(lex, t))
-    n = F.size(toks)
-    nulls = F.array_repeat(F.lit(None).cast(entry_type), 2)
-    prev1 = F.slice(F.concat(F.slice(nulls, 1, 1), looked_up), 1, n)
-    prev2 = F.slice(F.concat(nulls, looked_up), 1, n)
-    zipped = F.arrays_zip(looked_up.alias("me"), prev1.alias("p1"), prev2.alias("p2"))
-    scores = F.filter(F.transform(zipped, lambda z: _score(z["me"]["kind"], z["me"]["weight"], z["p1"]["kind"],
-                                                           z["p1"]["weight"], z["p2"]["kind"])),
-                      lambda v: v.isNotNull())
-    total = F.aggregate(scores, F.lit(Decimal("0")).cast(_ACC), lambda acc, v: (acc + v).cast(_ACC))
-    return df.withColumn("_pol", _polarity(total, F.size(scores)))
-
-
-def _score_by_join(df: DataFrame, text_col: str, key: str, lexicon: DataFrame) -> DataFrame:
-    toks = df.select(key, F.posexplode(F.split(F.col(text_col), " ")).alias("_pos", "_tok"))
-    lex = lexicon.select(F.col("word").alias("_tok"), F.col("kind").alias("_kind"), F.col("weight").alias("_w"))
-    tagged = toks.join(lex, "_tok", "left")
-    w = Window.partitionBy(key).orderBy("_pos")
-    scored = tagged.select(key, _score(F.col("_kind"), F.col("_w"), F.lag("_kind", 1).over(w),
-                                       F.lag("_w", 1).over(w), F.lag("_kind", 2).over(w)).alias("_s"))
-    per_doc = scored.groupBy(key).agg(F.sum("_s").cast(_ACC).alias("_total"), F.count("_s").alias("_terms"))
-    return (df.join(per_doc, key, "left")
-            .withColumn("_pol", _polarity(F.coalesce("_total", F.lit(Decimal("0")).cast(_ACC)),
-                                          F.coalesce("_terms", F.lit(0))))
-            .drop("_total", "_terms"))
+    return F.when(kind == "term", signed.cast(_TOTAL))
 
 
 def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "cleaned", key: str = "id") -> DataFrame:
-    """Add ``polarity`` (double) and ``label`` computed from ``text_col``."""
-    entries = lexicon_entries(lexicon)
-    scored = _score_inline(df, text_col, entries) if entries is not None else _score_by_join(df, text_col, key, lexicon)
-    return (scored.withColumn("label", sentiment_label(F.col("_pol")))
-            .withColumn("polarity", F.col("_pol").cast("double")).drop("_pol"))
+    """Add ``polarity`` (double) and ``label`` computed from ``text_col``; ``key`` must be unique."""
+    tokens = df.select(key, F.posexplode(F.split(F.col(text_col), " ")).alias("_pos", "_word"))
+    entries = lexicon.select(F.col("word").alias("_word"), F.col("kind").alias("_kind"), F.col("weight").alias("_weight"))
+    order = Window.partitionBy(key).orderBy("_pos")
+
+    def before(column: str, steps: int) -> Column:
+        """The lexicon entry ``steps`` tokens before: the nth hit before counts only if no other token lies between."""
+        return F.when(F.lag("_pos", steps).over(order) == F.col("_pos") - steps, F.lag(column, steps).over(order))
+
+    scored = tokens.join(entries, "_word").select(
+        key, _score(F.col("_kind"), F.col("_weight"), before("_kind", 1), before("_weight", 1), before("_kind", 2)).alias("_score"))
+    totals = scored.groupBy(key).agg(F.sum("_score").cast(_TOTAL).alias("_total"), F.count("_score").alias("_terms"))
+    total = F.coalesce("_total", F.lit(Decimal("0")))
+    mean = F.when(F.col("_terms") > 0, total.cast("double") / F.col("_terms")).otherwise(F.lit(0.0))
+    return (df.join(totals, key, "left").withColumns({"label": sentiment_label(total), "polarity": mean})
+            .drop("_total", "_terms"))

@@ -1,99 +1,140 @@
-"""Topic model over review tokens: latent Dirichlet allocation in Spark MLlib.
-
-The vocabulary is taken with DataFrame aggregates (most frequent first, then term);
-tokens become sparse count vectors JVM-side, and LDA is fitted with the online
-variational Bayes optimizer. ``subsamplingRate=1.0`` makes every iteration a
-full pass, so ``passes`` iterations are ``passes`` passes. The topic-term matrix
-lives on the driver (k x vocabulary), which is why the vocabulary keeps at most
-``max_vocab`` most frequent terms; documents are never collected. The corpus is
-hash-partitioned by id to a fixed count and sorted, so a seed gives the same
-model on the same input.
+"""Topic model over review tokens: latent Dirichlet allocation by expectation-maximisation.
+
+Every pass covers every review. Reviews and terms stay in tables: a pass joins each
+review's words to their topic weights, settles the review's topic shares, and sums
+the words' shares into new weights. Reviews with the same words are one text with a
+count, so copies cost nothing extra and always get the same topics.
+
+Topics start from anchor terms: frequent terms that rarely occur together. The hash of
+a term and the seed breaks what symmetry is left.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOPICS = 3
 PASSES = 10
 LABEL_TERMS = 3
 SEED = 20250421
-CORPUS_PARTITIONS = 8
-MAX_VOCAB = 1 << 20
+# Steps in which a review's topic shares settle, given the terms' weights.
+SHARE_STEPS = 4
+# Added to the counts of each topic in a review, and of each term in a topic.
+SHARE_PRIOR, TERM_PRIOR = 0.1, 0.01
 
 
 @dataclass
 class TopicModel:
-    model: LDAModel | None
-    vectorizer: CountVectorizerModel | None
-    terms: list[str]  # the model's vocabulary; a term's position is its id
+    """``terms`` holds (term, w0, w1, ...): each topic's probability of the term."""
+
+    terms: DataFrame
     k: int
-    spark: SparkSession
-
-
-def model_terms(tokenized: DataFrame, max_vocab: int = MAX_VOCAB) -> list[str]:
-    """The ``max_vocab`` most frequent tokens, by count descending then term (the
-    vocabulary order). Counting is a partial aggregate; the top list is a
-    take-ordered merge, bounded by ``max_vocab``."""
-    counts = tokenized.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    return [r["term"] for r in counts.orderBy(F.col("n").desc(), F.col("term").asc()).limit(max_vocab).collect()]
-
-
-def fit_topic_model(tokenized: DataFrame, terms: list[str] | None = None, k: int = TOPICS, passes: int = PASSES,
-                    seed: int = SEED, max_vocab: int = MAX_VOCAB,
-                    partitions: int = CORPUS_PARTITIONS) -> TopicModel:
-    """Fit LDA on (id, tokens) rows; the vocabulary defaults to ``model_terms``."""
-    spark = tokenized.sparkSession
-    terms = model_terms(tokenized, max_vocab) if terms is None else terms[:max_vocab]
-    if not terms:
-        return TopicModel(None, None, [], k, spark)
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
-    # Every pass re-reads the corpus: checkpoint it once so the passes do not
-    # recompute the plan that produced the tokens.
-    corpus = (vectorizer.transform(tokenized.select("id", "tokens"))
-              .repartition(partitions, "id").sortWithinPartitions("id").checkpoint(eager=True))
-    lda = LDA(k=k, maxIter=passes, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
-              learningDecay=0.5, optimizeDocConcentration=False, seed=seed, featuresCol="features")
-    return TopicModel(lda.fit(corpus), vectorizer, terms, k, spark)
+
+    def weights(self) -> list[str]:
+        return [f"w{i}" for i in range(self.k)]
+
+
+def distinct_texts(tokenized: DataFrame) -> DataFrame:
+    """(text, copies, term, n): word counts of reviews, those with the same words taken together.
+
+    ``text`` is the smallest review id among them; reviews without tokens have no rows.
+    """
+    texts = (tokenized.select("id", F.array_sort("tokens").alias("words")).groupBy("words")
+             .agg(F.min("id").alias("text"), F.count(F.lit(1)).alias("copies")))
+    return (texts.select("text", "copies", F.explode("words").alias("term")).groupBy("text", "copies", "term")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def _anchored_weights(bag: DataFrame, k: int, seed: int) -> DataFrame:
+    """First weights: how often a term occurs in texts with each topic's anchor."""
+    terms = bag.groupBy("term").agg(F.sum("copies").alias("texts")).checkpoint()
+    for i in range(k):
+        met = reduce(F.greatest, (F.col(f"met{j}") for j in range(i)), F.lit(0)) if i > 1 else F.col("met0") if i else F.lit(0)
+        # The more of a term's texts hold an earlier anchor, the less it can start a topic of its own.
+        apart = F.col("texts") * F.pow(1 - met / F.col("texts"), F.lit(4))
+        anchor = terms.orderBy(apart.desc(), "term").select("term").first()
+        if anchor is None:
+            break
+        near = bag.join(bag.where(F.col("term") == anchor["term"]).select("text"), "text", "left_semi")
+        met = near.groupBy("term").agg(F.sum("copies").alias(f"met{i}"))
+        terms = terms.join(met, "term", "left").fillna(0, [f"met{i}"]).checkpoint()
+    noise = [F.pmod(F.xxhash64("term", F.lit(seed + i)), F.lit(1000)) / 1e5 for i in range(k)]
+    missing = [c for c in (f"met{i}" for i in range(k)) if c not in terms.columns]
+    terms = terms.withColumns({c: F.lit(0) for c in missing})
+    return terms.select("term", *((F.col("texts") * (0.01 + noise[i] + F.col(f"met{i}") / F.col("texts"))).alias(f"c{i}") for i in range(k)))
+
+
+def _to_probabilities(counts: DataFrame, k: int) -> DataFrame:
+    """Turn each topic's term counts into probabilities."""
+    names = [f"c{i}" for i in range(k)]
+    counts = counts.checkpoint()
+    sums = counts.agg(*(F.sum(F.col(c) + TERM_PRIOR).alias(c) for c in names)).first()
+    return counts.select("term", *(((F.col(c) + TERM_PRIOR) / F.lit(sums[c] or 1.0)).alias(f"w{i}") for i, c in enumerate(names)))
+
+
+def _shares(words: str, k: int) -> Column:
+    """Topic shares of a text from its ``words`` (n, w0, w1, ...), settled from equal shares on."""
+    def step(shares: Column) -> Column:
+        def add(total: Column, word: Column) -> Column:
+            parts = [shares[i] * word[f"w{i}"] for i in range(k)]
+            return F.array(*(total[i] + word["n"] * part / reduce(Column.__add__, parts) for i, part in enumerate(parts)))
+
+        counts = F.aggregate(words, F.array(*(F.lit(SHARE_PRIOR) for _ in range(k))), add)
+        return F.transform(counts, lambda c: c / (F.aggregate(F.col(words), F.lit(0.0), lambda n, word: n + word["n"]) + k * SHARE_PRIOR))
+
+    equal = F.array(*(F.lit(1.0 / k) for _ in range(k)))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SHARE_STEPS)), equal, lambda shares, _: step(shares))
+
+
+def _with_shares(bag: DataFrame, terms: DataFrame, k: int) -> DataFrame:
+    """(text, copies, words, shares): texts with their words' weights and their topic shares."""
+    word = F.struct("term", F.col("n").cast("double").alias("n"), *(f"w{i}" for i in range(k)))
+    texts = bag.join(terms, "term").groupBy("text").agg(F.first("copies").alias("copies"), F.array_sort(F.collect_list(word)).alias("words"))
+    return texts.withColumn("shares", _shares("words", k))
+
+
+def fit_topic_model(tokenized: DataFrame, k: int = TOPICS, passes: int = PASSES, seed: int = SEED) -> TopicModel:
+    """Fit ``k`` topics to (id, tokens) rows in ``passes`` passes over all of them."""
+    bag = distinct_texts(tokenized).checkpoint()
+    terms = _to_probabilities(_anchored_weights(bag, k, seed), k)
+    for _ in range(passes):
+        texts = _with_shares(bag, terms, k)
+        rows = texts.select("copies", "shares", F.explode("words").alias("word"))
+        parts = [F.col("shares")[i] * F.col(f"word.w{i}") for i in range(k)]
+        held = reduce(Column.__add__, parts)
+        counts = (rows.select("word.term", *((F.col("copies") * F.col("word.n") * part / held).alias(f"c{i}") for i, part in enumerate(parts)))
+                  .groupBy("term").agg(*(F.sum(f"c{i}").alias(f"c{i}") for i in range(k))))
+        terms = _to_probabilities(counts, k)
+    return TopicModel(terms.checkpoint(), k)
 
 
 def topic_distribution(tm: TopicModel, tokenized: DataFrame) -> DataFrame:
     """(id, topic_probs): k probabilities per review; all zero without known tokens."""
-    if tm.model is None:
-        return tokenized.select("id", F.array_repeat(F.lit(0.0), tm.k).alias("topic_probs"))
-    vectors = tm.vectorizer.transform(tokenized.select("id", "tokens"))
-    scored = tm.model.transform(vectors)
-    return scored.select("id", vector_to_array("topicDistribution").alias("topic_probs"))
+    texts = tokenized.select("id", F.array_sort("tokens").alias("words")).checkpoint()
+    first = texts.groupBy("words").agg(F.min("id").alias("text"))
+    shares = _with_shares(distinct_texts(tokenized), tm.terms, tm.k).select("text", "shares")
+    none = F.array_repeat(F.lit(0.0), tm.k)
+    return (texts.join(first.join(shares, "text", "left"), "words")
+            .select("id", F.coalesce("shares", none).alias("topic_probs")))
 
 
-def topic_terms(tm: TopicModel, n: int = LABEL_TERMS) -> DataFrame:
-    """(topic_id, terms, label): each topic's n heaviest terms, heaviest first.
-    The k x n term indices are tiny and are named on the driver."""
-    schema = "topic_id int, terms array<string>, label string"
-    if tm.model is None:
-        return tm.spark.createDataFrame([], schema)
-    rows = []
-    for r in tm.model.describeTopics(n).collect():
-        names = [tm.terms[i] for i in r["termIndices"]]
-        rows.append((int(r["topic"]), names, ", ".join(names)))
-    return tm.spark.createDataFrame(rows, schema)
+def topic_matrix(tm: TopicModel, n: int = 10) -> DataFrame:
+    """(topic_id, rank, term, weight): the n heaviest terms of each topic."""
+    rows = tm.terms.select("term", F.posexplode(F.array(*tm.weights())).alias("topic_id", "weight"))
+    heaviest = Window.partitionBy("topic_id").orderBy(F.desc("weight"), "term")
+    return (rows.withColumn("rank", F.row_number().over(heaviest)).where(F.col("rank") <= n)
+            .select("topic_id", "rank", "term", "weight"))
 
 
-def topic_matrix(tm: TopicModel, n: int = 10) -> DataFrame:
-    """(topic_id, rank, term, weight): the fitted model's n heaviest terms per topic."""
-    schema = "topic_id int, rank int, term string, weight double"
-    if tm.model is None:
-        return tm.spark.createDataFrame([], schema)
-    rows = [(int(r["topic"]), pos + 1, tm.terms[i], float(w))
-            for r in tm.model.describeTopics(n).collect()
-            for pos, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))]
-    return tm.spark.createDataFrame(rows, schema)
+def topic_terms(tm: TopicModel, n: int = LABEL_TERMS) -> DataFrame:
+    """(topic_id, terms, label): each topic's n heaviest terms, heaviest first."""
+    ranked = topic_matrix(tm, n).groupBy("topic_id").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("ranked"))
+    terms = F.transform("ranked", lambda x: x["term"])
+    return ranked.select("topic_id", terms.alias("terms"), F.array_join(terms, ", ").alias("label"))
 
 
 def dominant_topic(probs: str = "topic_probs"):
@@ -102,11 +143,9 @@ def dominant_topic(probs: str = "topic_probs"):
 
 
 def assign_topics(tm: TopicModel, tokenized: DataFrame) -> DataFrame:
-    """(id, topic_id, topic): the most probable topic and its label."""
-    if tm.model is None:
-        return tokenized.select("id", F.lit(None).cast("int").alias("topic_id"), F.lit(None).cast("string").alias("topic"))
-    dist = topic_distribution(tm, tokenized)
+    """(id, topic_id, topic): the most probable topic and its label; both NULL if no review has tokens."""
     labels = topic_terms(tm).select("topic_id", F.col("label").alias("topic"))
     # k label rows: a fixed, tiny table.
-    return dist.select("id", dominant_topic().alias("topic_id")).join(F.broadcast(labels), "topic_id", "left").select(
-        "id", "topic_id", "topic")
+    return (topic_distribution(tm, tokenized).select("id", dominant_topic().alias("topic_id"))
+            .join(F.broadcast(labels), "topic_id", "left")
+            .select("id", F.when(F.col("topic").isNotNull(), F.col("topic_id")).alias("topic_id"), "topic"))

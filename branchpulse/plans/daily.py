@@ -1,10 +1,9 @@
 """The daily chain: load landed reviews, deduplicate, clean, label, rebuild and
 check the star schema, and export the dashboard table.
 
-Every step writes into one versioned store. The load of a landing day is
-recorded in the same commit as its rows, so rerunning the day loads nothing
-twice; the later steps are recomputed from the stored table and give the same
-tables again (the topic model is seeded and its corpus partitioning fixed).
+Every step writes into one versioned store. The landing days of a load are
+recorded in the same commit as its rows, so no day is ever loaded twice; the later
+steps are recomputed from the stored table and give the same tables again.
 The enriched table is written once and every later step reads it back. The
 export is published only when all sixteen checks pass.
 """
@@ -58,7 +57,7 @@ def enrich(reviews: DataFrame, stop_words: DataFrame, lexicon: DataFrame, model:
 def run_daily(spark: SparkSession, store_root: str, landing: DataFrame, history: str, stop_words: DataFrame,
               lexicon: DataFrame, samples: DataFrame, day: dt.date | None = None,
               strict: bool = False) -> DailyResult:
-    """Run the chain for one landing day (all landed rows when ``day`` is None).
+    """Run the chain for one landing day, or for every day not loaded yet when ``day`` is None.
 
     A failed check always withholds the export; with ``strict`` it also raises
     ``QualityGateError`` after the report is written.
@@ -66,11 +65,13 @@ def run_daily(spark: SparkSession, store_root: str, landing: DataFrame, history:
     store = TableStore(spark, store_root)
     if not store.exists("raw_reviews"):
         store.commit(replace={"raw_reviews": history})
-    key = day.isoformat() if day else "all"
     loaded = store.meta().get("loaded_days", [])
-    if key not in loaded:
-        batch = landing if day is None else landing.filter(F.to_date("landed_at") == F.lit(day))
-        load_batch(spark, store, batch.select(*REVIEW_KEY, "landed_at"), meta={"loaded_days": loaded + [key]},
+    landed_on = F.coalesce(F.to_date("landed_at").cast("string"), F.lit("undated"))
+    days = [day.isoformat()] if day else [r[0] for r in landing.select(landed_on).distinct().collect()]
+    pending = sorted(set(days) - set(loaded))
+    if pending:
+        batch = landing.filter(landed_on.isin(pending))
+        load_batch(spark, store, batch.select(*REVIEW_KEY, "landed_at"), meta={"loaded_days": loaded + pending},
                    csv_snapshot=False)
     model = lang.fit_profiles(samples)
     enriched_rows = enrich(store.read("raw_reviews"), stop_words, lexicon, model)
@@ -87,17 +88,17 @@ def run_daily(spark: SparkSession, store_root: str, landing: DataFrame, history:
     published = all(r["passed"] for r in rows)
     if published:
         store.write("export", export, fmt="csv")
-    store.commit(meta={"export_published": published, "last_run": key})
+    store.commit(meta={"export_published": published, "last_run": pending})
     if strict:
         quality.enforce(rows)
     return DailyResult(export, rows, published, store)
 
 
-def daily_review_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The whole chain over every landed row of ``root``; returns the export rows
-    (published as CSV only when the checks pass)."""
+def daily_review_run(spark: SparkSession, root: str, store: str | None = None, day: dt.date | None = None) -> DataFrame:
+    """The whole chain over the landed rows of ``root`` that ``store`` lacks, or those of
+    one ``day``; returns the export rows (published as CSV only when the checks pass)."""
     result = run_daily(spark, store or scratch_path(spark, "daily"),
                        read_table(spark, root, "landing_reviews"), table_path(root, "raw_reviews"),
                        read_table(spark, root, "stop_words"), read_table(spark, root, "lexicon"),
-                       read_table(spark, root, "language_samples"))
+                       read_table(spark, root, "language_samples"), day)
     return result.export

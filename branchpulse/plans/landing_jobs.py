@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchpulse.operators import landing as ld
-from branchpulse.operators.dedup import dedup_reviews
 from branchpulse.operators.keys import max_value
 from branchpulse.schemas import LANDING_COLUMNS, RAW_REVIEW_COLUMNS, REVIEW_KEY
 from branchpulse.session import scratch_path
@@ -171,7 +170,3 @@ SELECT * FROM (
 def approx_distinct_reviews_per_day(spark: SparkSession, root: str) -> DataFrame:
     return ld.approx_distinct_per_day(_landing(spark, root))
 
-
-def unique_landed_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Landed rows without repeats of the seven review columns."""
-    return dedup_reviews(_landing(spark, root), REVIEW_KEY, "landed_at")

@@ -110,9 +110,12 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_foreign_keys(fact, long_dims)
 
 
-def test_star_schema(spark: SparkSession, root: str) -> DataFrame:
+def test_star_schema(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """All sixteen checks; the report is kept as table ``check_report`` of ``store``."""
     long_dims, fact = _long_dims_and_fact(spark, root)
-    return quality.quality_report(fact, long_dims)
+    target = TableStore(spark, store or scratch_path(spark, "checks"))
+    target.write("check_report", quality.quality_report(fact, long_dims))
+    return target.read("check_report")
 
 
 _NOT_NULL_PARTS = " UNION ALL ".join(

@@ -2,8 +2,8 @@ r"""Headed CSV files for landing batches, table snapshots and the dashboard expo
 
 Review text holds commas, quotes, newlines and edge spaces. Writing doubles the
 quotes and keeps edge spaces; reading uses multi-line records, so every text
-survives a round trip. NULL is written as ``\N`` and '' as a quoted empty
-string, so the two stay apart.
+survives a round trip. NULL is written as an empty field and '' as a quoted empty
+string; reading gives NULL for both. Times may lack their fraction of a second.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Field text that stands for NULL.
-NULL_MARKER = "\\N"
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -20,9 +19,9 @@ WRITE_OPTIONS = {
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": TIME_FORMAT,
     "dateFormat": "yyyy-MM-dd",
-    "nullValue": NULL_MARKER,
+    "nullValue": "",
     "emptyValue": '""',
 }
 
@@ -34,10 +33,10 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": TIME_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "enforceSchema": "false",
-    "nullValue": NULL_MARKER,
+    "nullValue": "",
     "emptyValue": "",
 }
 

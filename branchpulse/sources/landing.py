@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from branchpulse.schemas import LANDING_SCHEMA
 from branchpulse.sources.csv_io import read_csv
@@ -21,7 +20,6 @@ def read_landing_folder(spark: SparkSession, path: str | list[str]) -> DataFrame
 
 def write_landing_batches(landing: DataFrame, folder: str) -> None:
     """Land rows as Parquet batch files into ``folder`` (a new folder or one a
-    stream reads), one file per landing day, each sorted by landing time."""
-    day = F.to_date("landed_at")
-    (landing.repartition(day).sortWithinPartitions("landed_at")
+    stream reads), in order of landing time; a large day takes several files."""
+    (landing.repartitionByRange("landed_at").sortWithinPartitions("landed_at")
      .write.mode("append").parquet(folder))

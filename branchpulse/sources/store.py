@@ -4,9 +4,9 @@ Parquet folders cannot be updated in place, and overwriting a table while it is
 being read loses data. Each write therefore goes to a fresh folder. Nothing is
 visible until a commit creates the next snapshot marker, a small JSON file that
 lists, for every table of the store, the folders that make it up. One marker
-switches several tables together, so a failed job publishes nothing. Markers are
-created with ``overwrite=False`` through the Hadoop file system API, which
-behaves the same on a local disk and on a shared cluster file system.
+switches several tables together, so a failed job publishes nothing. A marker is
+written under another name and then renamed, which fails if the marker exists, so
+readers never see half of one and two writers can't both make it.
 """
 
 from __future__ import annotations
@@ -96,13 +96,23 @@ class TableStore:
         for name, folder in (append or {}).items():
             tables[name] = tables.get(name, []) + [folder]
         merged_meta = {**state["meta"], **(meta or {})}
-        marker = self._Path(f"{self.root}/{_COMMITS}/{number + 1:012d}")
-        out = self._fs.create(marker, False)
+        self._create_marker(number + 1, json.dumps({"tables": tables, "meta": merged_meta}))
+        return number + 1
+
+    def _create_marker(self, number: int, text: str) -> None:
+        draft = self._Path(f"{self.root}/_drafts/{uuid.uuid4().hex}")
+        folder = self._Path(f"{self.root}/{_COMMITS}")
+        out = self._fs.create(draft, False)
         try:
-            out.write(bytearray(json.dumps({"tables": tables, "meta": merged_meta}).encode("utf-8")))
+            out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        return number + 1
+        self._fs.mkdirs(folder)
+        context = self.spark.sparkContext
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.getUri(), context._jsc.hadoopConfiguration())
+        no_overwriting = context._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        files.rename(draft, self._Path(folder, f"{number:012d}"), no_overwriting)
 
     def write(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
         """Replace one table; returns its new folder."""

@@ -35,12 +35,12 @@ def saved_language_model(store: TableStore, samples: DataFrame) -> lang.Language
     meta = store.meta()
     if store.exists("language_profiles") and "languages" in meta:
         return lang.LanguageModel(store.read("language_profiles"),
-                                  [tuple(x) for x in meta["languages"]], int(meta["language_max_grams"]))
+                                  [tuple(x) for x in meta["languages"]])
     model = lang.fit_profiles(samples)
     folder = store.stage("language_profiles", model.profiles)
     store.commit(replace={"language_profiles": folder},
-                 meta={"languages": [list(x) for x in model.languages], "language_max_grams": model.max_grams})
-    return lang.LanguageModel(store.read("language_profiles"), model.languages, model.max_grams)
+                 meta={"languages": [list(x) for x in model.languages]})
+    return lang.LanguageModel(store.read("language_profiles"), model.languages)
 
 
 def ingested_reviews(store: TableStore) -> DataFrame:

@@ -30,18 +30,19 @@ ALERT_MIN_RATED = 3
 ALERT_MAX_MEAN = 2.5
 
 
-def _day_watermarks(batch: DataFrame, prior_max: dt.datetime | None,
-                    delay: dt.timedelta) -> tuple[dict, dt.datetime | None]:
-    """Watermark of every landing day in the batch, and the new running maximum.
-    One row per landing day reaches the driver."""
-    per_day = (batch.groupBy(F.to_date("landed_at").alias("d")).agg(F.max("review_date").alias("m"))
-               .orderBy("d").collect())
-    marks, running = {}, prior_max
-    for row in per_day:
-        marks[row["d"]] = None if running is None else running - delay
-        if row["m"] is not None and (running is None or row["m"] > running):
-            running = row["m"]
-    return marks, running
+def _day_watermarks(batch: DataFrame, known: dict[str, str],
+                    delay: dt.timedelta) -> tuple[dict, dict[str, str]]:
+    """Watermark of every landing day in the batch, and the largest review_date of every
+    landing day so far. A day's watermark comes from earlier days only, so it doesn't
+    matter in how many parts a day arrives. One row per landing day reaches the driver."""
+    largest = {dt.date.fromisoformat(d): dt.datetime.fromisoformat(m) for d, m in known.items()}
+    days = [(r["d"], r["m"]) for r in batch.groupBy(F.to_date("landed_at").alias("d")).agg(F.max("review_date").alias("m")).collect()]
+    for day, latest in days:
+        if day is not None and latest is not None:
+            largest[day] = max(latest, largest.get(day, latest))
+    earlier = {day: [m for d, m in largest.items() if d < day] for day, _ in days if day is not None}
+    marks = {day: max(found) - delay if found else None for day, found in earlier.items()}
+    return marks, {d.isoformat(): m.isoformat() for d, m in largest.items()}
 
 
 def _mark_column(marks: dict):
@@ -53,10 +54,6 @@ def _mark_column(marks: dict):
     return out
 
 
-def _iso(value):
-    return None if value is None else value.isoformat()
-
-
 class DailyRatingHandler:
     """foreachBatch handler for daily event-time windows with a watermark."""
 
@@ -66,9 +63,7 @@ class DailyRatingHandler:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if already_done(self.store, batch_id):
             return
-        prior = self.store.meta().get("max_review_date")
-        prior_max = dt.datetime.fromisoformat(prior) if prior else None
-        marks, running = _day_watermarks(batch, prior_max, self.delay)
+        marks, largest = _day_watermarks(batch, self.store.meta().get("max_review_dates", {}), self.delay)
         tagged = batch.withColumn("watermark", _mark_column(marks))
         # No watermark (first landing day): only a missing review_date is late.
         late_cond = F.col("review_date").isNull() | F.coalesce(F.col("review_date") < F.col("watermark"), F.lit(False))
@@ -87,7 +82,7 @@ class DailyRatingHandler:
         else:
             merged = partial
         self.store.write_all({"windows": merged}, append={"late_rows": late},
-                             meta={"last_batch": batch_id, "max_review_date": _iso(running)})
+                             meta={"last_batch": batch_id, "max_review_dates": largest})
 
 
 def daily_windows(store: TableStore) -> DataFrame:

@@ -4,10 +4,25 @@ from branchpulse.plans import daily
 from branchpulse.sources.tables import read_table, table_path
 
 
-def _run(spark, root, store):
-    return daily.run_daily(spark, store, read_table(spark, root, "landing_reviews"), table_path(root, "raw_reviews"),
-                           read_table(spark, root, "stop_words"), read_table(spark, root, "lexicon"),
-                           read_table(spark, root, "language_samples"))
+def _run(spark, root, store, landing=None, day=None):
+    return daily.run_daily(spark, store, read_table(spark, root, "landing_reviews") if landing is None else landing,
+                           table_path(root, "raw_reviews"), read_table(spark, root, "stop_words"),
+                           read_table(spark, root, "lexicon"), read_table(spark, root, "language_samples"), day)
+
+
+def test_each_landing_day_is_loaded_once(spark, sf0001, tmp_path):
+    landing = read_table(spark, sf0001, "landing_reviews")
+    on = F.to_date("landed_at")
+    first, second = sorted(r[0] for r in landing.select(on).distinct().collect())[:2]
+    store = str(tmp_path / "daily")
+    stored = read_table(spark, sf0001, "raw_reviews").count()
+    counts = {d: landing.where(on == F.lit(d)).count() for d in (first, second)}
+    result = _run(spark, sf0001, store, landing.where(on == F.lit(first)))
+    assert result.store.read("raw_reviews").count() == stored + counts[first]
+    _run(spark, sf0001, store, landing.where(on <= F.lit(second)))
+    assert result.store.read("raw_reviews").count() == stored + sum(counts.values())
+    _run(spark, sf0001, store, landing, day=first)
+    assert result.store.read("raw_reviews").count() == stored + sum(counts.values())
 
 
 def test_daily_run_is_idempotent_and_gated(spark, sf0001, tmp_path):

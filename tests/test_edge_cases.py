@@ -108,6 +108,15 @@ def test_places_near_equals_filtered_brute_force(spark):
     assert got == want and (2, "w1") in want and (3, "n1") in want
 
 
+def test_csv_takes_whole_seconds_and_literal_markers(spark, tmp_path):
+    header = "place_id,bank_name,branch_name,location,review_text,rating,review_date\n"
+    (tmp_path / "batch.csv").write_text(header + "P1,B,B Branch,L,\\N,4.0,2024-01-02 03:04:05\nP2,B,B Branch,,x,,2024-01-02 03:04:05.000600\n")
+    rows = {r["place_id"]: r for r in read_landing_folder(spark, str(tmp_path)).collect()}
+    assert (rows["P1"]["review_text"], rows["P1"]["review_date"]) == ("\\N", dt.datetime(2024, 1, 2, 3, 4, 5))
+    assert (rows["P2"]["location"], rows["P2"]["rating"]) == (None, None)
+    assert rows["P2"]["review_date"] == dt.datetime(2024, 1, 2, 3, 4, 5, 600)
+
+
 def test_csv_round_trip_keeps_text(spark, tmp_path):
     text = ' lead, "quoted"\nnew line, trail '
     df = spark.createDataFrame([("P1", "B", "B Branch", "", text, 4.0, dt.datetime(2024, 1, 2, 3, 4, 5, 600)),
@@ -115,7 +124,7 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     folder = str(tmp_path / "landing")
     write_csv(df, folder)
     back = {r["place_id"]: r for r in read_landing_folder(spark, folder).collect()}
-    assert back["P1"]["review_text"] == text and back["P1"]["location"] == ""
+    assert back["P1"]["review_text"] == text and back["P1"]["location"] is None
     assert back["P1"]["review_date"] == dt.datetime(2024, 1, 2, 3, 4, 5, 600)
     assert back["P2"]["bank_name"] is None and back["P2"]["review_text"] is None
 

@@ -25,14 +25,14 @@ CASES = [  # cleaned text, polarity, label
     ("Avis non disponible", 0.0, "Neutral"),
     ("not really good", -0.455, "Negative"),
     ("really really terrible", -1.0, "Negative"),
+    ("good x y", 0.7, "Positive"),
+    ("not x good", 0.7, "Positive"),
+    ("good slow slow", 0.1 / 3, "Positive"),
 ]
 
 
-@pytest.mark.parametrize("via_join", [False, True])
-def test_sentiment_cases(spark, via_join, monkeypatch):
+def test_sentiment_cases(spark):
     import branchpulse.operators.sentiment as s
-    if via_join:
-        monkeypatch.setattr(s, "MAX_INLINE_LEXICON", 1)
     lexicon = spark.createDataFrame(
         [("good", "term", Decimal("0.70")), ("great", "term", Decimal("0.80")), ("helpful", "term", Decimal("0.50")),
          ("slow", "term", Decimal("-0.30")), ("terrible", "term", Decimal("-1.00")),
@@ -42,7 +42,7 @@ def test_sentiment_cases(spark, via_join, monkeypatch):
     df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(CASES)], "id long, cleaned string")
     got = {r["id"]: (r["polarity"], r["label"]) for r in s.score_sentiment(df, lexicon).collect()}
     for i, (_, pol, label) in enumerate(CASES):
-        assert got[i][0] == pytest.approx(pol, abs=1e-9), CASES[i]
+        assert got[i][0] == pytest.approx(pol, abs=1e-12), CASES[i]
         assert got[i][1] == label, CASES[i]
 
 

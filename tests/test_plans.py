@@ -13,7 +13,7 @@ JOBS = [dashboards.branch_ranking, dashboards.bank_scorecard, dashboards.rolling
         star_jobs.build_fact_reviews, star_jobs.export_dashboard_table, star_jobs.test_star_schema,
         collection.places_near_probes, collection.collect_place_reviews, landing_jobs.refetch_duplicate_report,
         enrichment.detect_review_language, enrichment.score_review_sentiment, enrichment.update_review_labels,
-        similarity_jobs.near_duplicate_reviews]
+        similarity_jobs.near_duplicate_wordings]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])

@@ -77,3 +77,38 @@ def test_ingest_skips_known_and_repeated_reviews(spark, tmp_path):
     jobs.ingest_landing_stream(spark, source, work, hist_path, stop, lexicon, samples, refresh_star=False)
     assert store.read("raw_reviews").count() == 3
     assert store.read("raw_reviews").filter(F.col("id") == 5).count() == 1
+
+
+def test_a_landing_day_may_arrive_in_parts(spark, tmp_path):
+    # the second part's review is older than the first part's by over 30 days, but no earlier day was landed
+    parts = [[("P1", "a", 5.0, D(2025, 1, 1), D(2025, 1, 6, 1))], [("P1", "b", 4.0, D(2024, 6, 1), D(2025, 1, 6, 9))]]
+    source, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    for part in parts:
+        write_landing_batches(_rows(spark, part), source)
+        store = jobs.daily_rating_stream(spark, source, work)
+    assert store.read("late_rows").count() == 0
+    assert ratings.daily_windows(store).count() == 2
+
+
+def test_failed_check_keeps_the_published_export(spark, tmp_path):
+    columns = ("id long, place_id string, bank_name string, branch_name string, location string, language string, "
+               "sentiment string, topic string, review_text string, rating double, review_date timestamp_ntz")
+    history = str(tmp_path / "history")
+    spark.createDataFrame([(1, "P1", "B", "B Branch", "L", "en", "Neutral", None, "old", 4.0, D(2024, 1, 1))], columns).write.parquet(history)
+    stop = spark.createDataFrame([("the", "en")], "word string, lang string")
+    lexicon = spark.createDataFrame([("new", "term", Decimal("0.50"))], "word string, kind string, weight decimal(4,2)")
+    samples = spark.createDataFrame([(1, "en", "the new branch")], "sample_id long, lang string, text string")
+    source, work = str(tmp_path / "landing"), str(tmp_path / "work")
+
+    def land(text, location, day):
+        row = [("P1", "B", "B Branch", location, text, 5.0, D(2024, 2, 1), D(2025, 1, day))]
+        write_landing_batches(spark.createDataFrame(row, LANDING_BATCH_SCHEMA), source)
+        return jobs.ingest_landing_stream(spark, source, work, history, stop, lexicon, samples)
+
+    store = land("new", "L", 6)
+    published = store.folders("export")
+    assert len(published) == 1 and store.read("fact_reviews").count() == 2
+    store = land("newer", None, 7)  # a NULL location fails its not-null check
+    assert store.folders("export") == published
+    assert store.read("fact_reviews").count() == 3
+    assert store.read("check_report").where("not passed").count() == 1

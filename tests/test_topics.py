@@ -60,8 +60,12 @@ def test_same_seed_same_model(spark, sf0001):
     assert a == b
 
 
-def test_model_terms_follow_vocabulary_order(spark, sf0001):
-    from branchpulse.operators import terms
+def test_fitted_model_covers_every_term(spark, sf0001):
     tokenized = tj.review_tokens(spark, sf0001)
-    by_id = [r["term"] for r in terms.build_vocabulary(tokenized).orderBy("term_id").collect()]
-    assert topics.model_terms(tokenized) == by_id
+    model = topics.fit_topic_model(tokenized, passes=2)
+    weights = model.terms.collect()
+    assert {r["term"] for r in weights} == {t for r in tokenized.collect() for t in r["tokens"]}
+    for i in range(model.k):
+        assert abs(sum(r[f"w{i}"] for r in weights) - 1) < 1e-6
+    rows = tj.fit_topic_model(spark, sf0001).collect()
+    assert sorted((r["topic_id"], r["rank"]) for r in rows) == [(t, n) for t in range(3) for n in range(1, 11)]
