@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then the smaller ones. Links never grow in number, and long chains
     shorten by a constant factor a round, until each component is a star.
     """
-    links = _tidy(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))).checkpoint()
+    links = _tidy(links.select("a", "b")).checkpoint()
     state = _state(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -27,7 +27,7 @@ from branchpulse.session import scratch_path
 from branchpulse.sources.tables import read_table
 
 END_ID = 2
-SHARD_TEXT_BYTES = 32 << 20
+SHARD_TEXT_BYTES = 16 << 20
 BUCKET_KEYS = 50_000
 _STORED = ["fingerprint", "shard", "start", "shard_start", "n_tokens", "ids_crc32"]
 _PLACE = "doc_id long, copy long, shard int, shard_offset long, start long, n_tokens long, ids_crc32 long"

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Encoding call sizes: pieces are handed to the tokenizer in groups of about this many bytes.
 CALL_BYTES = 64 << 10
 # A control character that stands alone is one token; it shows where a word ends.
@@ -65,7 +65,7 @@ def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 class WordEncoder:
     """Encodes distinct words and remembers them, up to ``capacity`` words, then starts afresh."""
 
-    def __init__(self, definition: str, capacity: int = 1_000_000):
+    def __init__(self, definition: str, capacity: int = 500_000):
         self.tokenizer = load_tokenizer(definition)
         self.capacity = capacity
         self.mark = self._ids(MARK)[0]
