@@ -65,7 +65,7 @@ def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 class WordEncoder:
     """Encodes distinct words and remembers them, up to ``capacity`` words, then starts afresh."""
 
-    def __init__(self, definition: str, capacity: int = 500_000):
+    def __init__(self, definition: str, capacity: int = 700_000):
         self.tokenizer = load_tokenizer(definition)
         self.capacity = capacity
         self.mark = self._ids(MARK)[0]

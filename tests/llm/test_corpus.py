@@ -77,9 +77,8 @@ def test_forest_connects_what_is_near():
 
 
 def test_components_of_a_long_chain(spark):
-    links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    other = spark.createDataFrame([(500, 400), (500, 400), (7, 7)], "a long, b long")
-    rows = connected_components(links.union(other)).collect()
+    links = [(i, i + 1) for i in range(200)] + [(500, 400), (500, 400), (7, 7)]
+    rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {(r["node"], r["root"]) for r in rows} == {(i, 0) for i in range(201)} | {(400, 400), (500, 400)} and len(rows) == 203
 
 
