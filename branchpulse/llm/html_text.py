@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchpulse.llm.html_blocks import text_blocks
-from branchpulse.session import scratch_path
 from branchpulse.sources.tables import read_table
 
 # An element is part of a site's template if it is on this many different pages and this share of them.
@@ -51,19 +50,19 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
     rows = pages.select(F.struct(*kept).alias("page"), host.alias("host"), F.col(html_col).alias("html"))
-    path = scratch_path(pages.sparkSession, "page-blocks")
-    parse_pages(rows).withColumns({"row": F.monotonically_increasing_id(), "content": F.xxhash64("blocks")}).write.parquet(path)
-    parsed = pages.sparkSession.read.parquet(path)
-
-    held = parsed.select("row", "host", "content", F.explode(F.array_distinct(F.flatten("blocks.parts"))).alias("part"))
+    rows = rows.withColumn("key", F.xxhash64("host", "html"))
+    # Pages are parsed twice: keeping only hashes here takes far less room than keeping all text.
+    parsed = (parse_pages(rows.drop("page")).select("key", "host", F.xxhash64("blocks").alias("content"),
+                                                    F.array_distinct(F.flatten("blocks.parts")).alias("parts")).checkpoint())
+    held = parsed.select("key", "host", "content", F.explode("parts").alias("part"))
     sizes = parsed.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     templates = (held.select("host", "part", "content").distinct().groupBy("host", "part").agg(F.count(F.lit(1)).alias("n"))
                  .where(F.col("n") >= MIN_PAGES).join(sizes, "host").where(F.col("n") >= MIN_SHARE * F.col("pages")))
-    deleted = (held.join(templates.select("host", "part"), ["host", "part"]).groupBy("row")
+    deleted = (held.join(templates.select("host", "part"), ["host", "part"]).groupBy("key")
                .agg(F.collect_set("part").alias("deleted")))
     own = F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["parts"], "deleted"))
     text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
-    return (parsed.join(deleted, "row", "left").select("page.*", text.alias("text"))
+    return (parse_pages(rows).join(deleted, "key", "left").select("page.*", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
