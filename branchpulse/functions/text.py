@@ -111,6 +111,17 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(col_of(ts)), "month")
 
 
+GRAINS = ("day", "week", "month", "quarter", "year")
+
+
+def period_start(ts: Column | str, grain: str) -> Column:
+    """First day of the calendar period (one of GRAINS; weeks start on Monday), as a date."""
+    if grain not in GRAINS:
+        raise ValueError(f"grain is one of {', '.join(GRAINS)}, not {grain!r}")
+    day = F.to_date(col_of(ts))
+    return day if grain == "day" else F.trunc(day, grain)
+
+
 def week_start(ts: Column | str) -> Column:
     """Monday that starts the ISO week, as a date."""
     return F.next_day(F.date_sub(F.to_date(col_of(ts)), 7), "Mon")

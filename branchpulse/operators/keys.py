@@ -65,6 +65,21 @@ def dense_keys(labels: DataFrame, label_col: str, key_col: str,
             .drop("_global", "_first"))
 
 
+def rank_in_group(df: DataFrame, group_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Rank rows by ``value_col``, highest first, from 1 in every group; ties share the lowest rank.
+
+    Neither column may be NULL. One group may hold any number of rows: they are
+    numbered in order across tasks, and a value's rank is its first number counted
+    from the first number of the group.
+    """
+    numbered = number_in_order(df, [F.col(group_col), F.col(value_col).desc()], "_global")
+    values = numbered.groupBy(group_col, value_col).agg(F.min("_global").alias("_first"))
+    groups = numbered.groupBy(group_col).agg(F.min("_global").alias("_start"))
+    return (numbered.join(values, [group_col, value_col]).join(groups, group_col)
+            .withColumn(out_col, F.col("_first") - F.col("_start") + F.lit(1))
+            .drop("_global", "_first", "_start"))
+
+
 def assign_serial_ids(df: DataFrame, start_after: int, order: list[str]) -> DataFrame:
     """Give every row an id start_after+1 .. start_after+n following ``order``.
 

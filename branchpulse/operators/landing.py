@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchpulse.functions.text import LETTER, empty_to_null
+from branchpulse.functions.text import LETTER, empty_to_null, week_start
 from branchpulse.operators.keys import assign_serial_ids
 from branchpulse.schemas import ENRICHMENT_COLUMNS, LANDING_TEXT_COLUMNS, RAW_REVIEW_COLUMNS, REVIEW_KEY
 
@@ -122,12 +122,13 @@ def landing_lag_report(landing: DataFrame) -> DataFrame:
 
 def weekly_place_counts(reviews: DataFrame) -> DataFrame:
     """Reviews per place and ISO week (Monday) and their share of that week."""
-    from branchpulse.functions.text import week_start
     counts = (reviews.filter(F.col("review_date").isNotNull())
               .groupBy("place_id", week_start("review_date").alias("week"))
               .agg(F.count(F.lit(1)).alias("reviews")))
-    return counts.withColumn("share_of_week",
-                             (F.col("reviews") / F.sum("reviews").over(Window.partitionBy("week"))).cast("double"))
+    # A joined total instead of a window, which would put all places of a week in one task.
+    totals = counts.groupBy("week").agg(F.sum("reviews").alias("_total"))
+    return (counts.join(totals, "week")
+            .select("place_id", "week", "reviews", (F.col("reviews") / F.col("_total")).cast("double").alias("share_of_week")))
 
 
 def top_places_by_rows(landing: DataFrame, k: int = 20) -> DataFrame:

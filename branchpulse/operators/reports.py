@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchpulse.functions.text import month_start, ntz_literal, usable_rating
-from branchpulse.operators.keys import number_in_order
+from branchpulse.functions.text import month_start, ntz_literal, period_start, usable_rating
+from branchpulse.operators.keys import number_in_order, rank_in_group
 
 
 def _share(count_col: str, *partition: str) -> Column:
@@ -45,19 +45,19 @@ def filter_reviews(df: DataFrame, date_from: dt.date | None = None, date_to: dt.
     return df.filter(cond)
 
 
-def rating_trend(df: DataFrame) -> DataFrame:
-    """Mean rating per bank, branch and month."""
+def rating_trend(df: DataFrame, grain: str = "month") -> DataFrame:
+    """Mean rating per bank, branch and period (a column named for the grain)."""
     return (df.filter(F.col("review_date").isNotNull())
-            .groupBy("bank_name", "branch_name", month_start("review_date").alias("month"))
+            .groupBy("bank_name", "branch_name", period_start("review_date", grain).alias(grain))
             .agg(*_rating_stats()))
 
 
-def sentiment_trend(df: DataFrame) -> DataFrame:
-    """Count and share of each sentiment per bank, branch and month."""
+def sentiment_trend(df: DataFrame, grain: str = "month") -> DataFrame:
+    """Count and share of each sentiment per bank, branch and period."""
     counts = (df.filter(F.col("review_date").isNotNull())
-              .groupBy("bank_name", "branch_name", month_start("review_date").alias("month"), "sentiment")
+              .groupBy("bank_name", "branch_name", period_start("review_date", grain).alias(grain), "sentiment")
               .agg(F.count(F.lit(1)).alias("reviews")))
-    return counts.withColumn("share", _share("reviews", "bank_name", "branch_name", "month"))
+    return counts.withColumn("share", _share("reviews", "bank_name", "branch_name", grain))
 
 
 def top_topics(df: DataFrame, k: int = 5) -> DataFrame:
@@ -116,15 +116,15 @@ def rating_distribution(df: DataFrame) -> DataFrame:
     return value_distribution(df, rating_bucket(), "rating")
 
 
-def experience_curve(df: DataFrame) -> DataFrame:
-    """Monthly mean rating and share of Positive among labelled reviews."""
+def experience_curve(df: DataFrame, grain: str = "month") -> DataFrame:
+    """Mean rating and share of Positive among labelled reviews per period."""
     labelled = F.count("sentiment")
     positive = F.count_if(F.col("sentiment") == "Positive")
     stats = (df.filter(F.col("review_date").isNotNull())
-             .groupBy(month_start("review_date").alias("month"))
+             .groupBy(period_start("review_date", grain).alias(grain))
              .agg(F.count(F.lit(1)).alias("reviews"), F.avg(usable_rating("rating")).alias("mean_rating"),
                   labelled.alias("labelled"), positive.alias("_positive")))
-    return stats.select("month", "reviews", "mean_rating", "labelled",
+    return stats.select(grain, "reviews", "mean_rating", "labelled",
                         F.when(F.col("labelled") > 0, F.col("_positive") / F.col("labelled"))
                         .cast("double").alias("positive_share"))
 
@@ -170,12 +170,12 @@ def sentiment_share_by_language(df: DataFrame) -> DataFrame:
     return counts.withColumn("share", _share("reviews", "language"))
 
 
-def topic_trend(df: DataFrame) -> DataFrame:
-    """Monthly count and share of each stored topic label (NULL is a group)."""
+def topic_trend(df: DataFrame, grain: str = "month") -> DataFrame:
+    """Count and share of each stored topic label per period (NULL is a group)."""
     counts = (df.filter(F.col("review_date").isNotNull())
-              .groupBy(month_start("review_date").alias("month"), "topic")
+              .groupBy(period_start("review_date", grain).alias(grain), "topic")
               .agg(F.count(F.lit(1)).alias("reviews")))
-    return counts.withColumn("share", _share("reviews", "month"))
+    return counts.withColumn("share", _share("reviews", grain))
 
 
 def rating_sentiment_disagreement(df: DataFrame) -> DataFrame:
@@ -217,8 +217,7 @@ def place_rank_change(df: DataFrame, min_rated: int = 3) -> DataFrame:
                .groupBy("place_id", month_start("review_date").alias("month"))
                .agg(F.count(F.lit(1)).alias("rated"), F.avg(r).alias("mean_rating"))
                .filter(F.col("rated") >= min_rated))
-    ranked = monthly.withColumn(
-        "rank", F.rank().over(Window.partitionBy("month").orderBy(F.col("mean_rating").desc())))
+    ranked = rank_in_group(monthly, "month", "mean_rating", "rank")
     prev = ranked.select("place_id", F.add_months("month", 1).alias("month"), F.col("rank").alias("prev_rank"))
     out = ranked.join(prev, ["place_id", "month"], "left")
     return out.select("place_id", "month", "rated", "mean_rating", F.col("rank").cast("int"),

@@ -1,5 +1,9 @@
 """Dashboard jobs over the stored reviews, with reference SQL for each.
 
+Every job takes the dashboard's filters (date_from, date_to, banks, sentiments, languages,
+locations; unset ones keep everything), and trends a time grain besides:
+``rating_trend(spark, root, banks=["Atlas Bank"], grain="week")``.
+
 The SQL constants state each result over the same tables in DuckDB's dialect;
 the test suite runs both and compares.
 """
@@ -34,7 +38,7 @@ FILTER_DEFAULTS = dict(date_from=dt.date(2024, 1, 1), date_to=dt.date(2025, 1, 1
 def filter_reviews(spark: SparkSession, root: str, **filters) -> DataFrame:
     """Dashboard filters over the export view (defaults: 2024, Positive or
     Negative, French or English)."""
-    return reports.filter_reviews(dashboard_reviews(spark, root), **(filters or FILTER_DEFAULTS))
+    return dashboard_reviews(spark, root, **(filters or FILTER_DEFAULTS))
 
 
 FILTER_REVIEWS_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
@@ -43,8 +47,8 @@ WHERE review_date >= TIMESTAMP '2024-01-01' AND review_date < TIMESTAMP '2025-01
   AND sentiment IN ('Positive', 'Negative') AND language IN ('fr', 'en')"""
 
 
-def rating_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rating_trend(dashboard_reviews(spark, root))
+def rating_trend(spark: SparkSession, root: str, grain: str = "month", **filters) -> DataFrame:
+    return reports.rating_trend(dashboard_reviews(spark, root, **filters), grain)
 
 
 RATING_TREND_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
@@ -53,8 +57,8 @@ SELECT bank_name, branch_name, CAST(date_trunc('month', review_date) AS DATE) AS
 FROM reviews WHERE review_date IS NOT NULL GROUP BY 1, 2, 3"""
 
 
-def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sentiment_trend(dashboard_reviews(spark, root))
+def sentiment_trend(spark: SparkSession, root: str, grain: str = "month", **filters) -> DataFrame:
+    return reports.sentiment_trend(dashboard_reviews(spark, root, **filters), grain)
 
 
 SENTIMENT_TREND_SQL = f"""WITH {EXPORT_REVIEWS_CTE},
@@ -64,8 +68,8 @@ c AS (SELECT bank_name, branch_name, CAST(date_trunc('month', review_date) AS DA
 SELECT *, reviews / sum(reviews) OVER (PARTITION BY bank_name, branch_name, month) AS share FROM c"""
 
 
-def top_topics(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_topics(dashboard_reviews(spark, root))
+def top_topics(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.top_topics(dashboard_reviews(spark, root, **filters))
 
 
 TOP_TOPICS_SQL = f"""WITH {EXPORT_REVIEWS_CTE},
@@ -76,8 +80,8 @@ r AS (SELECT sentiment, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY
 SELECT * FROM r WHERE rank <= 5"""
 
 
-def branch_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return reports.branch_ranking(dashboard_reviews(spark, root))
+def branch_ranking(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.branch_ranking(dashboard_reviews(spark, root, **filters))
 
 
 BRANCH_RANKING_SQL = f"""WITH {EXPORT_REVIEWS_CTE},
@@ -87,31 +91,31 @@ SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC NULLS LAST, reviews DES
        branch_name, reviews, rated, mean_rating FROM s"""
 
 
-def top_branches(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_branches(dashboard_reviews(spark, root))
+def top_branches(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.top_branches(dashboard_reviews(spark, root, **filters))
 
 
 TOP_BRANCHES_SQL = f"SELECT * FROM ({BRANCH_RANKING_SQL}) WHERE rank <= 10"
 
 
-def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sentiment_distribution(dashboard_reviews(spark, root))
+def sentiment_distribution(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.sentiment_distribution(dashboard_reviews(spark, root, **filters))
 
 
 SENTIMENT_DISTRIBUTION_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT sentiment, count(*) AS reviews, count(*) / sum(count(*)) OVER () AS share FROM reviews GROUP BY 1"""
 
 
-def language_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return reports.language_distribution(dashboard_reviews(spark, root))
+def language_distribution(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.language_distribution(dashboard_reviews(spark, root, **filters))
 
 
 LANGUAGE_DISTRIBUTION_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
 SELECT language, count(*) AS reviews, count(*) / sum(count(*)) OVER () AS share FROM reviews GROUP BY 1"""
 
 
-def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rating_distribution(dashboard_reviews(spark, root))
+def rating_distribution(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.rating_distribution(dashboard_reviews(spark, root, **filters))
 
 
 RATING_DISTRIBUTION_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
@@ -119,8 +123,8 @@ SELECT round({_USABLE}, 4) AS rating, count(*) AS reviews, count(*) / sum(count(
 FROM reviews GROUP BY 1"""
 
 
-def experience_curve(spark: SparkSession, root: str) -> DataFrame:
-    return reports.experience_curve(dashboard_reviews(spark, root))
+def experience_curve(spark: SparkSession, root: str, grain: str = "month", **filters) -> DataFrame:
+    return reports.experience_curve(dashboard_reviews(spark, root, **filters), grain)
 
 
 EXPERIENCE_CURVE_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
@@ -131,8 +135,8 @@ SELECT CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS revi
 FROM reviews WHERE review_date IS NOT NULL GROUP BY 1"""
 
 
-def bank_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return reports.bank_scorecard(dashboard_reviews(spark, root))
+def bank_scorecard(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.bank_scorecard(dashboard_reviews(spark, root, **filters))
 
 
 BANK_SCORECARD_SQL = f"""WITH {EXPORT_REVIEWS_CTE},
@@ -149,8 +153,8 @@ FROM s LEFT JOIN l ON s.bank_name IS NOT DISTINCT FROM l.bank_name AND l.r = 1
        LEFT JOIN t ON s.bank_name IS NOT DISTINCT FROM t.bank_name AND t.r = 1"""
 
 
-def rating_sentiment_crosstab(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rating_sentiment_crosstab(dashboard_reviews(spark, root))
+def rating_sentiment_crosstab(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.rating_sentiment_crosstab(dashboard_reviews(spark, root, **filters))
 
 
 RATING_SENTIMENT_CROSSTAB_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
@@ -159,8 +163,8 @@ SELECT round({_USABLE}, 4) AS rating, sentiment, count(*) AS reviews,
 FROM reviews GROUP BY 1, 2"""
 
 
-def sentiment_share_by_language(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sentiment_share_by_language(dashboard_reviews(spark, root))
+def sentiment_share_by_language(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.sentiment_share_by_language(dashboard_reviews(spark, root, **filters))
 
 
 SENTIMENT_SHARE_BY_LANGUAGE_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
@@ -169,8 +173,8 @@ SELECT language, sentiment, count(*) AS reviews,
 FROM reviews GROUP BY 1, 2"""
 
 
-def topic_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.topic_trend(unique_reviews(spark, root))
+def topic_trend(spark: SparkSession, root: str, grain: str = "month", **filters) -> DataFrame:
+    return reports.topic_trend(unique_reviews(spark, root, **filters), grain)
 
 
 TOPIC_TREND_SQL = f"""WITH {UNIQUE_REVIEWS_CTE}
@@ -179,8 +183,8 @@ SELECT CAST(date_trunc('month', review_date) AS DATE) AS month, topic, count(*)
 FROM uniq WHERE review_date IS NOT NULL GROUP BY 1, 2"""
 
 
-def rating_sentiment_disagreement(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rating_sentiment_disagreement(unique_reviews(spark, root))
+def rating_sentiment_disagreement(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.rating_sentiment_disagreement(unique_reviews(spark, root, **filters))
 
 
 RATING_SENTIMENT_DISAGREEMENT_SQL = f"""WITH {UNIQUE_REVIEWS_CTE}
@@ -191,8 +195,8 @@ WHERE NOT isnan(rating) AND ((rating >= 4 AND sentiment = 'Negative')
                              OR (rating BETWEEN 1 AND 2 AND sentiment = 'Positive'))"""
 
 
-def rolling_branch_rating(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rolling_place_rating(unique_reviews(spark, root))
+def rolling_branch_rating(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.rolling_place_rating(unique_reviews(spark, root, **filters))
 
 
 ROLLING_BRANCH_RATING_SQL = f"""WITH {UNIQUE_REVIEWS_CTE},
@@ -203,8 +207,8 @@ FROM d JOIN uniq u ON u.place_id = d.place_id AND u.review_date IS NOT NULL
 GROUP BY 1, 2"""
 
 
-def branch_rank_change(spark: SparkSession, root: str) -> DataFrame:
-    return reports.place_rank_change(unique_reviews(spark, root))
+def branch_rank_change(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.place_rank_change(unique_reviews(spark, root, **filters))
 
 
 BRANCH_RANK_CHANGE_SQL = f"""WITH {UNIQUE_REVIEWS_CTE},
@@ -218,12 +222,12 @@ SELECT a.place_id, a.month, a.rated, a.mean_rating, a.rank, b.rank AS prev_rank,
 FROM r a LEFT JOIN r b ON a.place_id = b.place_id AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
 
 
-def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_rating_quantiles(dashboard_reviews(spark, root))
+def approx_rating_quantiles(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.approx_rating_quantiles(dashboard_reviews(spark, root, **filters))
 
 
-def place_language_mix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.place_language_mix(dashboard_reviews(spark, root))
+def place_language_mix(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.place_language_mix(dashboard_reviews(spark, root, **filters))
 
 
 PLACE_LANGUAGE_MIX_SQL = f"""WITH {EXPORT_REVIEWS_CTE}
@@ -231,8 +235,8 @@ SELECT place_id, language, count(*) AS reviews, count(*) / sum(count(*)) OVER (P
 FROM reviews GROUP BY 1, 2"""
 
 
-def sentiment_momentum(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sentiment_momentum(dashboard_reviews(spark, root))
+def sentiment_momentum(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return reports.sentiment_momentum(dashboard_reviews(spark, root, **filters))
 
 
 SENTIMENT_MOMENTUM_SQL = f"""WITH {EXPORT_REVIEWS_CTE},

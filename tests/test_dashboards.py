@@ -1,5 +1,8 @@
+import datetime as dt
+
 import pytest
 
+from branchpulse.operators.keys import rank_in_group
 from branchpulse.plans import dashboards as d
 from tests.duckdb_compare import assert_matches_sql
 
@@ -55,3 +58,42 @@ def test_rating_quantiles_within_rank_bounds(spark, odd):
             target = math.ceil(q * n)
             lo, hi = max(1, math.floor(target - 0.01 * n)), min(n, math.ceil(target + 0.01 * n))
             assert got[bank][col] in values[lo - 1:hi], (bank, col)
+
+
+@pytest.fixture
+def two_banks(spark, tmp_path):
+    """A folder with four hand-made reviews of two banks."""
+    rows = [(1, "p1", "Atlas", "Atlas Branch", "Rabat", "fr", "Positive", "a", "bien", 5.0, dt.datetime(2024, 1, 1)),
+            (2, "p1", "Atlas", "Atlas Branch", "Rabat", "fr", "Negative", "a", "lent", 2.0, dt.datetime(2024, 1, 7, 23)),
+            (3, "p1", "Atlas", "Atlas Branch", "Rabat", "en", "Negative", "b", "slow", 1.0, dt.datetime(2024, 1, 8)),
+            (4, "p2", "Rif", "Rif Branch", "Fes", "en", "Positive", "b", "good", 4.0, dt.datetime(2024, 1, 8))]
+    schema = """id long, place_id string, bank_name string, branch_name string, location string, language string,
+                sentiment string, topic string, review_text string, rating double, review_date timestamp_ntz"""
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/raw_reviews.parquet")
+    return str(tmp_path)
+
+
+def test_trends_take_filters_and_a_grain(spark, two_banks):
+    weeks = d.rating_trend(spark, two_banks, banks=["Atlas"], grain="week").orderBy("week").collect()
+    assert [(r["bank_name"], r["week"], r["reviews"], r["mean_rating"]) for r in weeks] == [
+        ("Atlas", dt.date(2024, 1, 1), 2, 3.5), ("Atlas", dt.date(2024, 1, 8), 1, 1.0)]
+    shares = d.sentiment_trend(spark, two_banks, locations=["Rabat"], grain="quarter").collect()
+    assert {(r["quarter"], r["sentiment"], round(r["share"], 3)) for r in shares} == {
+        (dt.date(2024, 1, 1), "Positive", 0.333), (dt.date(2024, 1, 1), "Negative", 0.667)}
+    days = d.experience_curve(spark, two_banks, date_from=dt.date(2024, 1, 8), grain="day").collect()
+    assert [(r["day"], r["reviews"], r["positive_share"]) for r in days] == [(dt.date(2024, 1, 8), 2, 0.5)]
+    topics = d.topic_trend(spark, two_banks, languages=["en"], grain="year").collect()
+    assert [(r["year"], r["topic"], r["reviews"]) for r in topics] == [(dt.date(2024, 1, 1), "b", 2)]
+    with pytest.raises(ValueError, match="grain"):
+        d.rating_trend(spark, two_banks, grain="hour")
+
+
+def test_rankings_take_filters(spark, two_banks):
+    assert [r["branch_name"] for r in d.branch_ranking(spark, two_banks, sentiments=["Negative"]).collect()] == ["Atlas Branch"]
+    assert [r["bank_name"] for r in d.bank_scorecard(spark, two_banks, banks=["Rif"]).collect()] == ["Rif"]
+
+
+def test_ranks_restart_in_each_group_and_ties_share_the_lowest(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 3.0), ("b", 2.0), ("a", 2.0)], "g string, v double")
+    got = sorted(tuple(r) for r in rank_in_group(df, "g", "v", "rank").select("g", "v", "rank").collect())
+    assert got == [("a", 1.0, 4), ("a", 2.0, 3), ("a", 3.0, 1), ("a", 3.0, 1), ("b", 2.0, 1)]
