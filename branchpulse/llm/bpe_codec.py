@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from branchpulse.llm.lexicon import compile_lexicon, open_lexicon
 from branchpulse.llm.merges import worker_merger
-from branchpulse.llm.word_ids import byte_slices, load_tokenizer, read_tokenizer, split_words, sums_between, take_runs
+from branchpulse.llm.word_ids import (byte_slices, load_tokenizer, read_tokenizer, size_slices, split_words, sums_between,
+                                      take_runs)
 from branchpulse.sources.tables import read_table
 
 # A word is frequent if at least this share of some partition's words is it; any word with
 # this share of the whole corpus is among them. The dictionary takes the most frequent ones.
 MIN_SHARE = 5e-6
 LEXICON_WORDS = 50_000
+# Ids that a worker decodes at once.
+SLICE_IDS = 1 << 20
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
@@ -100,18 +103,18 @@ def _word_runs(words: pa.Array, known, merger) -> tuple[np.ndarray, np.ndarray,
 
 def decode(encoded: DataFrame, definition: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add the text of the ids, special tokens included, tokens joined as the tokenizer joins them."""
-    others = [c for c in encoded.columns if c != text_col]
+    others = [ids_col, *(c for c in encoded.columns if c not in (ids_col, text_col))]
+    tokens = _token_texts(definition)  # sent with the tasks, under 1 MB, so that workers need no tokenizer
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _token_texts(definition)
         for batch in batches:
-            ids = batch.column(0)
-            texts = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))
-            yield pa.RecordBatch.from_arrays([pc.binary_join(texts, " "), *batch.columns], names=[text_col, *others])
+            for start, stop in size_slices(pc.list_value_length(batch.column(0)), SLICE_IDS):
+                part = batch.slice(start, stop - start)
+                limits = np.concatenate([[0], np.cumsum(pc.list_value_length(part.column(0)).fill_null(0))])
+                texts = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), tokens.take(part.column(0).flatten()))
+                yield pa.RecordBatch.from_arrays([pc.binary_join(texts, " "), *part.columns], names=[text_col, *others])
 
-    first = [ids_col, *(c for c in others if c != ids_col)]
-    others = first
-    kept = encoded.select(*first)
+    kept = encoded.select(*others)
     schema = ", ".join([f"`{text_col}` string", *(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)])
     return kept.mapInArrow(run, schema)
 

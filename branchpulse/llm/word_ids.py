@@ -46,9 +46,14 @@ def load_tokenizer(definition: str):
 
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges that hold about ``limit`` bytes of text each; a longer text has a range of its own."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    return size_slices(pc.binary_length(texts), limit)
+
+
+def size_slices(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Row ranges whose sizes add up to about ``limit`` each; a larger row has a range of its own."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
-    while start < len(texts):
+    while start < len(ends):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield start, stop
