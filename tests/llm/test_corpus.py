@@ -99,6 +99,18 @@ def test_planted_items_are_found_and_others_not(spark):
     assert decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), none).count() == 0
 
 
+def test_copies_are_found_if_items_outnumber_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(decontamination.latent_space, "__defaults__", (8,))
+    rng = random.Random(8)
+    vocabulary = words(rng, 2000).split()
+    some = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    items = [(i, some(30)) for i in range(300)]
+    docs = [(i, f"{some(90)} {text} {some(90)}") for i, text in items]
+    got = decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(i, i) for i in range(300)}
+
+
 # --- toxicity
 
 def test_held_out_documents_are_judged_right(spark):
