@@ -111,6 +111,15 @@ def test_copies_are_found_if_items_outnumber_dimensions(spark, monkeypatch):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(i, i) for i in range(300)}
 
 
+def test_copies_of_long_items_are_found(spark):
+    rng = random.Random(9)
+    items = [(i, words(rng, 600)) for i in range(4)]
+    docs = [(i, f"{words(rng, 50)} {text} {words(rng, 50)}") for i, text in items] + [(9, words(rng, 700))]
+    got = decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(i, i) for i in range(4)}
+
+
 # --- toxicity
 
 def test_held_out_documents_are_judged_right(spark):
