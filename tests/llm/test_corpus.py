@@ -120,6 +120,15 @@ def test_copies_of_long_items_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(i, i) for i in range(4)}
 
 
+def test_a_passage_with_the_answer_counts_beside_a_longer_one_without(spark):
+    rng = random.Random(10)
+    question, answer = words(rng, 34).split(), words(rng, 6)
+    text = " ".join([*question[:28], words(rng, 200), *question[16:], answer])
+    got = decontamination.find_benchmark_items(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                                               spark.createDataFrame([(5, f"{' '.join(question)}\n{answer}")], "item_id long, text string"))
+    assert [(r["item_id"], r["word_share"], r["answer_found"]) for r in got.collect()] == [(5, 0.6, True)]
+
+
 # --- toxicity
 
 def test_held_out_documents_are_judged_right(spark):
