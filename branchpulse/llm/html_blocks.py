@@ -20,8 +20,9 @@ CONTAINERS = set("""address article aside body caption center dd details dialog
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # A new element of these kinds ends an open one of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-# Elements that never hold the article's text, by tag or by a word of their class, id or role.
-ASIDE_TAGS = set("head nav footer aside form button select menu dialog object".split())
+# Elements that never hold the article's text, by tag or by a word of their class, id or role. Forms and blocks with
+# such a word may also be wrappers around the whole article.
+ASIDE_TAGS = set("head nav footer aside button select menu dialog object".split())
 ASIDE_WORDS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr
     notice notices alert popup modal overlay newsletter subscribe subscription signup login sidebar comment comments disqus
     respond replies share sharing social related recommended breadcrumb breadcrumbs pagination pager nav navbar navigation
@@ -35,6 +36,7 @@ class _Element:
     aside: bool
     depth: int  # 2 in an article, 1 in the main element, else 0
     part: int  # place among the page's removable parts, or -1
+    mark: int  # number among the forms and blocks with an aside's word, or -1
 
 
 @dataclass
@@ -43,8 +45,8 @@ class Block:
     parts: list[int]
 
 
-def _is_aside(tag: str, attributes: str, depth: int) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and not depth:
+def _is_marked(tag: str, attributes: str, depth: int) -> bool:
+    if tag == "form":
         return True
     if tag in ("article", "main", "body", "html") and not depth:
         return False
@@ -59,14 +61,17 @@ def text_blocks(page: str) -> tuple[list[Block], list[str]]:
     itself, its article, and the article's own paragraphs and headings. Blocks name the
     parts that they lie in. Pages without an article or main element are taken whole.
     """
-    stack, parts, pieces = [_Element("", 0, False, 0, -1)], [], []
-    found: list[tuple[int, Block]] = []
+    stack, parts, pieces = [_Element("", 0, False, 0, -1, -1)], [], []
+    found: list[tuple[int, list[int], Block]] = []
+    marks = 0
+    # The marked elements around each article and main element.
+    around: dict[str, list[list[int]]] = {"article": [], "main": []}
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text and not stack[-1].aside:
-            found.append((stack[-1].depth, Block(text, [e.part for e in stack if e.part >= 0])))
+            found.append((stack[-1].depth, [e.mark for e in stack if e.mark >= 0], Block(text, [e.part for e in stack if e.part >= 0])))
 
     def close(at: int, stop: int) -> None:
         """End all elements from a place in the stack on."""
@@ -106,12 +111,20 @@ def text_blocks(page: str) -> tuple[list[Block], list[str]]:
         if tag in EMPTY:
             continue
         depth = max(stack[-1].depth, {"article": 2, "main": 1}.get(tag, 0))
-        aside = stack[-1].aside or _is_aside(tag, token["attributes"], stack[-1].depth)
+        aside = stack[-1].aside or tag in ASIDE_TAGS or tag == "header" and not stack[-1].depth
+        marked = not aside and _is_marked(tag, token["attributes"], stack[-1].depth)
+        aside = aside or marked and not block
         is_part = block and not aside and tag not in ("article", "main", "body", "html") and not (depth and tag in PROSE)
         if is_part:
             parts.append("")
-        stack.append(_Element(tag, token.start(), aside, depth, len(parts) - 1 if is_part else -1))
+        stack.append(_Element(tag, token.start(), aside, depth, len(parts) - 1 if is_part else -1, marks if marked and block else -1))
+        marks += marked
+        if tag in around and not aside:
+            around[tag].append([e.mark for e in stack if e.mark >= 0])
     flush()
     close(1, len(page))
-    deepest = max((depth for depth, _ in found), default=0)
-    return [block for depth, block in found if depth == deepest], parts
+    # Marked elements around the least enclosed articles are wrappers; others, such as comments, are asides.
+    wrappers = {mark for own in around.values() for each in own if len(each) == min(map(len, own)) for mark in each}
+    kept = [(depth, block) for depth, inside, block in found if wrappers.issuperset(inside)]
+    deepest = max((depth for depth, _ in kept), default=0)
+    return [block for depth, block in kept if depth == deepest], parts

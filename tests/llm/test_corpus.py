@@ -173,6 +173,14 @@ def test_article_blocks():
     assert [b.text for b in text_blocks("<div>a<div>b</div>c</div> d < e &nbsp; f <p>open <")[0]] == ["a", "b", "c", "d < e f", "open <"]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><main><article>{}</article></main></div>', '<form id="aspnetForm"><article>{}</article></form>',
+    '<div class="content no-sidebar"><article>{}<div id="comments"><article>C</article></div></article></div>',
+    '<main><article class="post no-sidebar">{}</article><form>F</form></main>'])
+def test_wrappers_with_an_asides_name_keep_their_article(page):
+    assert [b.text for b in text_blocks(page.format("<h1>A</h1><p>B</p>"))[0]] == ["A", "B"]
+
+
 def test_template_parts_go_and_prose_stays(spark):
     shared = "<section><p>Read more of our stories</p></section><p>Same last line</p>"
     rows = [(i, f"http://Site.example/{i}", f"<article><p>Text {i}</p>{shared}</article>", "old") for i in range(12)]
