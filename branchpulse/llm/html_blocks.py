@@ -34,7 +34,7 @@ class _Element:
     tag: str
     start: int
     aside: bool
-    depth: int  # 2 in an article, 1 in the main element, else 0
+    depth: int  # 2 in the main element, 1 in an article, else 0
     part: int  # place among the page's removable parts, or -1
     mark: int  # number among the forms and blocks with an aside's word, or -1
 
@@ -55,7 +55,7 @@ def _is_marked(tag: str, attributes: str, depth: int) -> bool:
 
 
 def text_blocks(page: str) -> tuple[list[Block], list[str]]:
-    """The blocks of a page's article in page order, and the source of its parts.
+    """The blocks of a page's main element, or else of its articles, in page order, and the source of its parts.
 
     A part is an element that a site's template may have put there: anything but the page
     itself, its article, and the article's own paragraphs and headings. Blocks name the
@@ -110,7 +110,7 @@ def text_blocks(page: str) -> tuple[list[Block], list[str]]:
                 break
         if tag in EMPTY:
             continue
-        depth = max(stack[-1].depth, {"article": 2, "main": 1}.get(tag, 0))
+        depth = max(stack[-1].depth, {"main": 2, "article": 1}.get(tag, 0))
         aside = stack[-1].aside or tag in ASIDE_TAGS or tag == "header" and not stack[-1].depth
         marked = not aside and _is_marked(tag, token["attributes"], stack[-1].depth)
         aside = aside or marked and not block
@@ -125,6 +125,7 @@ def text_blocks(page: str) -> tuple[list[Block], list[str]]:
     close(1, len(page))
     # Marked elements around the least enclosed articles are wrappers; others, such as comments, are asides.
     wrappers = {mark for own in around.values() for each in own if len(each) == min(map(len, own)) for mark in each}
-    kept = [(depth, block) for depth, inside, block in found if wrappers.issuperset(inside)]
+    # An article in a wrapper may be a teaser, so it doesn't rule out the text beside it.
+    kept = [(0 if inside and depth == 1 else depth, block) for depth, inside, block in found if wrappers.issuperset(inside)]
     deepest = max((depth for depth, _ in kept), default=0)
     return [block for depth, block in kept if depth == deepest], parts

@@ -181,6 +181,12 @@ def test_wrappers_with_an_asides_name_keep_their_article(page):
     assert [b.text for b in text_blocks(page.format("<h1>A</h1><p>B</p>"))[0]] == ["A", "B"]
 
 
+def test_text_beside_an_article_stays():
+    teaser = '<article class="card"><p>T</p></article>'
+    assert [b.text for b in text_blocks(f"<main><h1>A</h1><p>B</p>{teaser}</main><p>C</p>")[0]] == ["A", "B", "T"]
+    assert [b.text for b in text_blocks(f'<div><p>A</p></div><div class="related">{teaser}</div>')[0]] == ["A", "T"]
+
+
 def test_template_parts_go_and_prose_stays(spark):
     shared = "<section><p>Read more of our stories</p></section><p>Same last line</p>"
     rows = [(i, f"http://Site.example/{i}", f"<article><p>Text {i}</p>{shared}</article>", "old") for i in range(12)]
