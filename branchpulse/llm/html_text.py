@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from branchpulse.llm.html_blocks import text_blocks
 from branchpulse.sources.tables import read_table
 
-# An element is part of a site's template if it is on this many different pages and this share of them.
+# An element is part of a template if it is on this many different pages and this share of those of its host, or of its
+# section: the pages of a host with the same first folder.
 MIN_PAGES = 10
 MIN_SHARE = 0.1
 _BLOCKS = "array<struct<text:string,parts:array<bigint>>>"
@@ -49,16 +50,18 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     """
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
-    rows = pages.select(F.struct(*kept).alias("page"), host.alias("host"), F.col(html_col).alias("html"))
-    rows = rows.withColumn("key", F.xxhash64("host", "html"))
+    folder = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"(?s)^.*?://[^/?#]*/([^/?#]*)/", 1)
+    rows = pages.select(F.struct(*kept).alias("page"), F.array(F.xxhash64(host), F.xxhash64(host, folder)).alias("sites"), F.col(html_col).alias("html"))
+    rows = rows.withColumn("key", F.xxhash64("sites", "html"))
     # Pages are parsed twice: keeping only hashes here takes far less room than keeping all text.
-    parsed = (parse_pages(rows.drop("page")).select("key", "host", F.xxhash64("blocks").alias("content"),
+    parsed = (parse_pages(rows.drop("page")).select("key", "sites", F.xxhash64("blocks").alias("content"),
                                                     F.array_distinct(F.flatten("blocks.parts")).alias("parts")).checkpoint())
-    held = parsed.select("key", "host", "content", F.explode("parts").alias("part"))
-    sizes = parsed.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    templates = (held.select("host", "part", "content").distinct().groupBy("host", "part").agg(F.count(F.lit(1)).alias("n"))
-                 .where(F.col("n") >= MIN_PAGES).join(sizes, "host").where(F.col("n") >= MIN_SHARE * F.col("pages")))
-    deleted = (held.join(templates.select("host", "part"), ["host", "part"]).groupBy("key")
+    parsed = parsed.select("key", F.explode("sites").alias("site"), "content", "parts")
+    held = parsed.select("key", "site", "content", F.explode("parts").alias("part"))
+    sizes = parsed.select("site", "content").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+    templates = (held.select("site", "part", "content").distinct().groupBy("site", "part").agg(F.count(F.lit(1)).alias("n"))
+                 .where(F.col("n") >= MIN_PAGES).join(sizes, "site").where(F.col("n") >= MIN_SHARE * F.col("pages")))
+    deleted = (held.join(templates.select("site", "part"), ["site", "part"]).groupBy("key")
                .agg(F.collect_set("part").alias("deleted")))
     own = F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["parts"], "deleted"))
     text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")

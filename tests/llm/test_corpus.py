@@ -197,6 +197,13 @@ def test_template_parts_go_and_prose_stays(spark):
     assert got[50] == "Read more of our stories\nSame last line" and got[51] == ""
 
 
+def test_template_of_a_section_goes_on_a_large_host(spark):
+    box = "<section><p>More from this section</p></section>"
+    rows = [(i, f"http://site.example/{'news' if i < 12 else 'other'}/{i}", f"<article><p>Text {i}</p>{box if i < 12 else ''}</article>") for i in range(200)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Text {i}" for i in range(200)}
+
+
 # --- nearest neighbours
 
 def test_neighbours_against_brute_force(spark):
