@@ -67,12 +67,13 @@ class WordMerger:
         end = table[np.arange(len(rows)), lengths - 1]
         stopped = ((end == ord(".")) | (end == ord(","))) & (lengths > 1)
         table[stopped, lengths[stopped] - 1] = 0
+        inside[stopped, lengths[stopped] - 1] = False
         # ASCII letters, and the letters that UTF-8 writes as 0xC3 and a second byte.
         second = np.zeros_like(inside)
         second[:, 1:] = table[:, :-1] == 0xC3
         upper = (table >= 65) & (table <= 90) | second & (table >= 0x80) & (table <= 0x9E)
         table[upper] += 32
-        good = (table >= 97) & (table <= 122) | (table == 0xC3) | second & (table != 0xB7) & (table != 0x97) | (table == 0)
+        good = (table >= 97) & (table <= 122) | (table == 0xC3) | second & (table != 0xB7) & (table != 0x97) | ~inside
         # Multiplication signs lie among the letters: 0x97 has become 0xB7 above.
         keep = good.all(1)
         table, lengths, stopped, end, rows = table[keep], lengths[keep], stopped[keep], end[keep], rows[keep]
