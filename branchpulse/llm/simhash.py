@@ -112,10 +112,10 @@ def spanning_forest(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``fingerprint`` and ``component_id``, the smallest id that a document reaches over near fingerprints.
 
-    The text is dropped. NULL ids count as the largest: a group has a NULL component only
+    ``root`` is the group's smallest fingerprint. Columns of these names are replaced and the text is dropped. NULL ids count as the largest: a group has a NULL component only
     if all its ids are NULL. Documents that share an id are judged one by one.
     """
-    others = [c for c in docs.columns if c not in ("fingerprint", "component_id")]
+    others = [c for c in docs.columns if c not in ("fingerprint", "component_id", "root")]
     marked = add_fingerprints(docs.select(*others), text_col).checkpoint()
     prints = marked.groupBy("fingerprint").agg(F.min(id_col).alias("first")).checkpoint()
     roots = connected_components(near_fingerprints(prints.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
