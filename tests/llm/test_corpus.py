@@ -59,7 +59,7 @@ def test_near_duplicate_groups_match_brute_force(spark):
     base = words(rng, 400)
     texts = [base, base, f"{base} x", base.replace(base[:5], "zzzzz", 1), words(rng, 50), "", None, "one", "One", "one two"]
     docs = spark.createDataFrame([(None if i == 8 else i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, root int")
-    rows = simhash.near_duplicate_groups(docs.drop("root")).collect()
+    rows = simhash.near_duplicate_groups(docs).collect()
     prints = np.array([r["fingerprint"] for r in rows], np.int64).view(np.uint64)
     near = np.bitwise_count(prints[:, None] ^ prints) <= 3
     for _ in range(4):
@@ -67,7 +67,16 @@ def test_near_duplicate_groups_match_brute_force(spark):
     ids = [r["doc_id"] if r["doc_id"] is not None else 99 for r in rows]
     want = [min(i for i, n in zip(ids, line) if n) for line in near]
     assert [99 if r["component_id"] is None else r["component_id"] for r in rows] == want
-    assert simhash.near_duplicate_groups(docs.drop("root").limit(0)).count() == 0
+    assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_item_without_answer_needs_the_larger_share(spark):
+    """The item's last line has no letter or digit, and the document holds half of its words."""
+    rng = random.Random(9)
+    item = words(rng, 30)
+    docs = spark.createDataFrame([(1, " ".join(item.split()[:17])), (2, item)], "doc_id long, text string")
+    found = decontamination.find_benchmark_items(docs, spark.createDataFrame([(5, f"{item}\n?!")], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["answer_found"]) for r in found] == [(2, False)]
 
 
 def test_forest_connects_what_is_near():
