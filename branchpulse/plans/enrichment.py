@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from branchpulse.operators import language as lang
 from branchpulse.operators.cleaning import clean_text_column
+from branchpulse.operators.rating_sentiment import learn_word_sentiment, rating_target, score_word_sentiment
 from branchpulse.operators.sentiment import score_sentiment
 from branchpulse.plans.inputs import stop_words, unique_reviews
 from branchpulse.plans.text_prep import CLEANED_REVIEWS_CTE
@@ -130,3 +131,15 @@ def write_labels(spark: SparkSession, root: str, store: str, languages: DataFram
         table = (table.join(new, "id", "left")
                  .withColumn(column, F.coalesce(F.col(column), F.col("_new"))).drop("_new"))
     TableStore(spark, store).write("raw_reviews", table.select(*RAW_REVIEW_COLUMNS))
+
+
+def sentiment_from_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """(id, target, positive_probability, sentiment) of every deduplicated review, in any language.
+
+    Words are learned from the rated reviews; those whose id is divisible by
+    ``HOLDOUT_MODULUS`` are held back, to measure how well others are judged.
+    """
+    reviews = with_cleaned(unique_reviews(spark, root).select("id", "review_text", "rating"), stop_words(spark, root))
+    reviews = reviews.select("id", "cleaned", rating_target(F.col("rating")).alias("target")).checkpoint()
+    model = learn_word_sentiment(reviews.where(F.col("id") % HOLDOUT_MODULUS != 0))
+    return reviews.select("id", "target").join(score_word_sentiment(reviews, model), "id").select("id", "target", "positive_probability", "sentiment")
