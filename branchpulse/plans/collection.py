@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchpulse.operators import places as pl
+from branchpulse.operators import versions
+from branchpulse.operators.lookups import parse_lookup_records
+from branchpulse.schemas import REVIEW_KEY
 from branchpulse.session import scratch_path
 from branchpulse.sources.store import TableStore
 from branchpulse.sources.tables import read_table
@@ -219,3 +222,33 @@ PLACE_CATALOG_QUALITY_SQL = """SELECT
      AS shared_name_address,
   (SELECT count(*) FROM places WHERE place_id NOT IN (SELECT place_id FROM place_details)) AS never_looked_up,
   (SELECT count(*) FROM place_details WHERE place_id NOT IN (SELECT place_id FROM places)) AS orphan_lookups"""
+
+
+def review_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each author's review of a place; the current one is marked."""
+    return versions.review_versions(pl.flatten_reviews(read_table(spark, root, "place_details")))
+
+
+REVIEW_VERSIONS_SQL = """WITH seen AS (
+  SELECT place_id, r.author_ref, r.rating, r.text, r.time, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+  FROM (SELECT place_id, fetched_at, unnest(reviews) AS r FROM place_details) WHERE r.author_ref IS NOT NULL GROUP BY ALL),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY place_id, author_ref ORDER BY first_seen, time NULLS FIRST, rating NULLS FIRST,
+                                    text NULLS FIRST) AS INTEGER) AS version FROM seen)
+SELECT place_id, author_ref, version, rating, text, CAST(TIMESTAMP '1970-01-01' + to_seconds(time) AS TIMESTAMP) AS review_date,
+       first_seen, last_seen, version = max(version) OVER (PARTITION BY place_id, author_ref) AS "current"
+FROM numbered"""
+
+
+def land_lookup_records(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Land the reviews of raw lookups, the lines of JSON in the text files at ``path``.
+
+    Rows without a problem go to the table ``landing`` of ``store`` as headed CSV, the others,
+    broken lines included, to ``quarantine``. Returns all of them.
+    """
+    target = TableStore(spark, store or scratch_path(spark, "lookup-records"))
+    parsed = spark.read.parquet(target.stage("parsed", parse_lookup_records(spark.read.text(path))))
+    good = F.col("problem").isNull()
+    target.commit(replace={"landing": target.stage("landing", parsed.where(good).select(*REVIEW_KEY), fmt="csv"),
+                           "quarantine": target.stage("quarantine", parsed.where(~good))})
+    return parsed
