@@ -9,6 +9,7 @@ window never sees review-sized data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -257,3 +258,34 @@ def sentiment_momentum(df: DataFrame) -> DataFrame:
     out = monthly.join(prev, ["place_id", "month"], "left")
     return out.select("place_id", "month", "labelled", "positive_share", "prev_positive_share",
                       (F.col("positive_share") - F.col("prev_positive_share")).alias("change"))
+
+
+PAGE_GRAINS = ("day", "week", "month")
+
+
+def customer_experience_page(df: DataFrame, grain: str = "month", branches: int = 10) -> DataFrame:
+    """All charts of the customer-experience page, one row per chart and item, from one pass over the reviews.
+
+    Charts: ``sentiment``, ``language`` and ``rating`` distributions, the ``curve`` over time
+    and the best-rated ``top_branches``. Only the columns that name a chart's items are set.
+    """
+    if grain not in PAGE_GRAINS:
+        raise ValueError(f"grain is one of {', '.join(PAGE_GRAINS)}, not {grain!r}")
+    keys = ["sentiment", "language", "rating_value", "period", "branch_name"]
+    items = df.select("sentiment", "language", rating_bucket().alias("rating_value"), period_start("review_date", grain).alias("period"),
+                      "branch_name", usable_rating("rating").alias("rating"), F.col("sentiment").alias("label"))
+    # The grouping id has a 1 for every key that a row is not grouped by.
+    sums = (items.groupingSets([*([F.col(k)] for k in keys), []], *keys)
+            .agg(F.grouping_id().alias("set"), F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("mean_rating"),
+                 F.count("label").alias("labelled"), F.count_if(F.col("label") == "Positive").alias("positive"))).checkpoint()
+    none = 2 ** len(keys) - 1
+    total = sums.where(F.col("set") == none).agg(F.sum("reviews")).first()[0]
+    of = lambda key: sums.where(F.col("set") == none - 2 ** (len(keys) - 1 - keys.index(key)))
+    best = of("branch_name").orderBy(*_branch_order("branch_name")).limit(branches)
+    charts = [("sentiment", of("sentiment"), "sentiment"), ("language", of("language"), "language"), ("rating", of("rating_value"), None),
+              ("curve", of("period").where(F.col("period").isNotNull()), None), ("top_branches", best, "branch_name")]
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("chart"), (F.col(label) if label else F.lit(None).cast("string")).alias("label"), "rating_value", "period",
+                    "reviews", (F.col("reviews") / F.lit(total)).cast("double").alias("share"), "mean_rating",
+                    F.when(F.col("labelled") > 0, F.col("positive") / F.col("labelled")).cast("double").alias("positive_share"))
+        for name, rows, label in charts])

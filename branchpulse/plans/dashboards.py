@@ -13,9 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from branchpulse.functions.text import usable_rating
 from branchpulse.operators import reports
+from branchpulse.operators.neighbours import neighbour_gaps, peer_gaps
 from branchpulse.plans.inputs import dashboard_reviews, unique_reviews
+from branchpulse.sources.tables import read_table
 
 # The export view of the reviews, shared by the SQL below.
 EXPORT_REVIEWS_CTE = """reviews AS (
@@ -246,3 +250,60 @@ m AS (SELECT place_id, CAST(date_trunc('month', review_date) AS DATE) AS month,
 SELECT a.place_id, a.month, a.labelled, a.positive_share, b.positive_share AS prev_positive_share,
        a.positive_share - b.positive_share AS change
 FROM m a LEFT JOIN m b ON a.place_id = b.place_id AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
+
+
+def customer_experience_page(spark: SparkSession, root: str, grain: str = "week", **filters) -> DataFrame:
+    """The customer-experience page's five charts in one table (default filters as in ``filter_reviews``)."""
+    return reports.customer_experience_page(filter_reviews(spark, root, **filters), grain)
+
+
+_PAGE_FIGURES = f"""count(*) AS reviews, count(*) / (SELECT count(*) FROM kept) AS share, avg({_USABLE}) AS mean_rating,
+       CASE WHEN count(sentiment) > 0 THEN count(*) FILTER (WHERE sentiment = 'Positive') / count(sentiment) END AS positive_share"""
+_NO_LABEL, _NO_RATING, _NO_PERIOD = "CAST(NULL AS VARCHAR)", "CAST(NULL AS DOUBLE)", "CAST(NULL AS DATE)"
+
+CUSTOMER_EXPERIENCE_PAGE_SQL = f"""WITH kept AS ({FILTER_REVIEWS_SQL})
+SELECT 'sentiment' AS chart, sentiment AS label, {_NO_RATING} AS rating_value, {_NO_PERIOD} AS period, {_PAGE_FIGURES}
+FROM kept GROUP BY sentiment
+UNION ALL SELECT 'language', language, {_NO_RATING}, {_NO_PERIOD}, {_PAGE_FIGURES} FROM kept GROUP BY language
+UNION ALL SELECT 'rating', {_NO_LABEL}, round({_USABLE}, 4), {_NO_PERIOD}, {_PAGE_FIGURES} FROM kept GROUP BY round({_USABLE}, 4)
+UNION ALL SELECT 'curve', {_NO_LABEL}, {_NO_RATING}, CAST(date_trunc('week', review_date) AS DATE), {_PAGE_FIGURES}
+FROM kept WHERE review_date IS NOT NULL GROUP BY date_trunc('week', review_date)
+UNION ALL (SELECT 'top_branches', branch_name, {_NO_RATING}, {_NO_PERIOD}, {_PAGE_FIGURES} FROM kept GROUP BY branch_name
+           ORDER BY mean_rating DESC NULLS LAST, reviews DESC, branch_name NULLS LAST LIMIT 10)"""
+
+
+def branch_peer_gap(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Each branch's mean rating of a month beside that of the same bank's other branches."""
+    rated = (unique_reviews(spark, root, **filters).where(usable_rating("rating").isNotNull() & F.col("review_date").isNotNull())
+             .select("bank_name", "place_id", reports.month_start("review_date").alias("month"), "rating"))
+    return (peer_gaps(rated, ["bank_name", "month"], "place_id")
+            .select("bank_name", "place_id", "month", "rated", "mean_rating", "peers", "peer_mean", "gap"))
+
+
+BRANCH_PEER_GAP_SQL = f"""WITH {UNIQUE_REVIEWS_CTE},
+m AS (SELECT bank_name, place_id, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS rated, avg(rating) AS mean_rating
+      FROM uniq WHERE review_date IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) GROUP BY 1, 2, 3)
+SELECT a.bank_name, a.place_id, a.month, any_value(a.rated) AS rated, any_value(a.mean_rating) AS mean_rating, count(b.place_id) AS peers,
+       avg(b.mean_rating) AS peer_mean, round(any_value(a.mean_rating) - avg(b.mean_rating), 9) AS gap
+FROM m a LEFT JOIN m b ON a.bank_name IS NOT DISTINCT FROM b.bank_name AND a.month = b.month AND a.place_id <> b.place_id
+GROUP BY 1, 2, 3"""
+
+
+def nearby_bank_gap(spark: SparkSession, root: str, radius_m: float = 2_000.0, place_type: str = "bank", **filters) -> DataFrame:
+    """Each bank place's mean rating beside that of the banks at most ``radius_m`` away."""
+    rating = usable_rating("rating")
+    means = (unique_reviews(spark, root, **filters).where(rating.isNotNull()).groupBy("place_id")
+             .agg(F.count(F.lit(1)).alias("rated"), F.avg("rating").alias("mean_rating")))
+    banks = read_table(spark, root, "places", ["place_id", "lat", "lng", "types"]).where(F.array_contains("types", place_type))
+    return neighbour_gaps(banks.drop("types").join(means, "place_id"), radius_m)
+
+
+NEARBY_BANK_GAP_SQL = f"""WITH {UNIQUE_REVIEWS_CTE},
+b AS (SELECT p.place_id, p.lat, p.lng, count(*) AS rated, avg(u.rating) AS mean_rating
+      FROM places p JOIN uniq u USING (place_id)
+      WHERE list_contains(p.types, 'bank') AND u.rating IS NOT NULL AND NOT isnan(u.rating) GROUP BY ALL)
+SELECT a.place_id, any_value(a.rated) AS rated, any_value(a.mean_rating) AS mean_rating, count(o.place_id) AS neighbours,
+       avg(o.mean_rating) AS neighbour_mean, round(any_value(a.mean_rating) - avg(o.mean_rating), 9) AS gap
+FROM b a LEFT JOIN b o ON a.place_id <> o.place_id AND 2 * 6371008.8 * asin(least(1.0, sqrt(
+    pow(sin(radians(o.lat - a.lat) / 2), 2) + cos(radians(a.lat)) * cos(radians(o.lat)) * pow(sin(radians(o.lng - a.lng) / 2), 2)))) <= 2000
+GROUP BY a.place_id"""

@@ -26,6 +26,9 @@ CASES = [
     (d.branch_rank_change, d.BRANCH_RANK_CHANGE_SQL),
     (d.place_language_mix, d.PLACE_LANGUAGE_MIX_SQL),
     (d.sentiment_momentum, d.SENTIMENT_MOMENTUM_SQL),
+    (d.customer_experience_page, d.CUSTOMER_EXPERIENCE_PAGE_SQL),
+    (d.branch_peer_gap, d.BRANCH_PEER_GAP_SQL),
+    (d.nearby_bank_gap, d.NEARBY_BANK_GAP_SQL),
 ]
 
 
@@ -97,3 +100,21 @@ def test_ranks_restart_in_each_group_and_ties_share_the_lowest(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 3.0), ("b", 2.0), ("a", 2.0)], "g string, v double")
     got = sorted(tuple(r) for r in rank_in_group(df, "g", "v", "rank").select("g", "v", "rank").collect())
     assert got == [("a", 1.0, 4), ("a", 2.0, 3), ("a", 3.0, 1), ("a", 3.0, 1), ("b", 2.0, 1)]
+
+
+def test_page_agrees_with_its_charts(spark, sf001):
+    """The page's charts and the jobs for single charts give the same figures, for other filters and another grain."""
+    filters = {"date_from": dt.date(2020, 1, 1), "languages": ["fr", "es"]}
+    page = {}
+    for row in d.customer_experience_page(spark, sf001, grain="month", **filters).collect():
+        page.setdefault(row["chart"], []).append(row)
+    label_shares = lambda rows, key: {(r[key], r["reviews"], round(r["share"], 9)) for r in rows}
+    for chart, key, job in (("sentiment", "label", d.sentiment_distribution), ("language", "label", d.language_distribution),
+                            ("rating", "rating_value", d.rating_distribution)):
+        single = job(spark, sf001, **filters)
+        assert label_shares(page[chart], key) == label_shares(single.withColumnRenamed(single.columns[0], key).collect(), key)
+    curve = {(r["month"], r["reviews"], r["positive_share"]) for r in d.experience_curve(spark, sf001, **filters).collect()}
+    assert {(r["period"], r["reviews"], r["positive_share"]) for r in page["curve"]} == curve
+    assert {r["label"] for r in page["top_branches"]} == {r["branch_name"] for r in d.top_branches(spark, sf001, **filters).collect()}
+    with pytest.raises(ValueError, match="grain"):
+        d.customer_experience_page(spark, sf001, grain="quarter")
