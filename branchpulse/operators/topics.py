@@ -1,8 +1,7 @@
 """Topic model over review tokens: latent Dirichlet allocation by expectation-maximisation.
 
-Every pass covers every review. Reviews and terms stay in tables: a pass joins each
-review's words to their topic weights, settles the review's topic shares, and sums
-the words' shares into new weights. Reviews with the same words are one text with a
+Every pass covers every review. Reviews and terms stay in tables, and each review's topic
+shares are kept from pass to pass. Reviews with the same words are one text with a
 count, so copies cost nothing extra and always get the same topics.
 
 Topics start from anchor terms: frequent terms that rarely occur together. The hash of
@@ -11,6 +10,7 @@ a term and the seed breaks what symmetry is left.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +25,8 @@ SEED = 20250421
 SHARE_STEPS = 4
 # Added to the counts of each topic in a review, and of each term in a topic.
 SHARE_PRIOR, TERM_PRIOR = 0.1, 0.01
+# One in this many of a text's words is held back to judge a model.
+HELD_BACK = 5
 
 
 @dataclass
@@ -68,12 +70,67 @@ def _anchored_weights(bag: DataFrame, k: int, seed: int) -> DataFrame:
     return terms.select("term", *((F.col("texts") * (0.01 + noise[i] + F.col(f"met{i}") / F.col("texts"))).alias(f"c{i}") for i in range(k)))
 
 
-def _to_probabilities(counts: DataFrame, k: int) -> DataFrame:
-    """Turn each topic's term counts into probabilities."""
-    names = [f"c{i}" for i in range(k)]
-    counts = counts.checkpoint()
-    sums = counts.agg(*(F.sum(F.col(c) + TERM_PRIOR).alias(c) for c in names)).first()
-    return counts.select("term", *(((F.col(c) + TERM_PRIOR) / F.lit(sums[c] or 1.0)).alias(f"w{i}") for i, c in enumerate(names)))
+def _term_state(counts: DataFrame, totals: DataFrame, names: list[str], smoothing: float) -> DataFrame:
+    """Each topic's probability of each term, from the terms' counts c<k>_<topic> and their one row of totals.
+
+    The totals are joined, not written into the plan, so that every pass runs the same compiled code.
+    """
+    totals = F.broadcast(totals.select(*(F.col(f"c{t}").alias(f"all{t}") for t in names)))
+    return counts.crossJoin(totals).select("term", *(((F.col(f"c{t}") + TERM_PRIOR) / (F.col(f"all{t}") + smoothing)).alias(f"p{t}") for t in names))
+
+
+def _text_state(counts: DataFrame, ks: list[int]) -> DataFrame:
+    """Each text's topic shares q<k>_<topic>, from its counts c<k>_<topic>, which its copies share."""
+    own = lambda k, i: F.col(f"c{k}_{i}") / F.col("copies") + SHARE_PRIOR
+    return counts.select("text", *((own(k, i) / reduce(Column.__add__, (own(k, j) for j in range(k)))).alias(f"q{k}_{i}") for k in ks for i in range(k)))
+
+
+def _topic_names(ks: list[int]) -> list[str]:
+    return [f"{k}_{i}" for k in ks for i in range(k)]
+
+
+@dataclass
+class TopicFit:
+    """Models of several sizes fitted together: p<k>_<topic> of every ``term`` and of every ``text``."""
+
+    terms: DataFrame
+    texts: DataFrame
+
+    def likelihood(self, k: int) -> Column:
+        """Probability of a word, for rows joined to ``terms`` and to ``texts`` with columns named q<k>_<topic>."""
+        return reduce(Column.__add__, (F.col(f"p{k}_{i}") * F.col(f"q{k}_{i}") for i in range(k)))
+
+
+def fit_bag(bag: DataFrame, ks: list[int], passes: int = PASSES, seed: int = SEED) -> TopicFit:
+    """Fit one model for each number of topics in ``ks`` to (text, copies, term, n) rows, all in the same passes.
+
+    A pass joins each word to its weights and to its text's shares, and sums what falls to
+    each topic by text and by term at once. The sums are the next pass's shares and weights.
+    """
+    names = _topic_names(ks)
+    first = _anchored_weights(bag, max(ks), seed)
+    first = first.select("term", *(F.col(f"c{t.split('_')[1]}").alias(f"c{t}") for t in names)).checkpoint()
+    smoothing = first.count() * TERM_PRIOR
+    terms = _term_state(first, first.agg(*(F.sum(f"c{t}").alias(f"c{t}") for t in names)), names, smoothing)
+    texts = None
+    for _ in range(passes):
+        words = bag.join(terms, "term")
+        if texts is None:
+            words = words.withColumns({f"q{t}": F.lit(1.0) for t in names})
+        else:
+            words = words.join(texts, "text")
+        parts = []
+        for k in ks:
+            own = {i: F.col(f"p{k}_{i}") * F.col(f"q{k}_{i}") for i in range(k)}
+            held = F.col("copies") * F.col("n") / reduce(Column.__add__, own.values())
+            parts += [(held * part).alias(f"c{k}_{i}") for i, part in own.items()]
+        by = (words.select("text", "term", "copies", *parts)
+              .groupingSets([[F.col("text")], [F.col("term")], []], "text", "term")
+              .agg(F.grouping_id().alias("set"), F.max("copies").alias("copies"), *(F.sum(f"c{t}").alias(f"c{t}") for t in names))
+              .checkpoint())
+        terms = _term_state(by.where("set = 2"), by.where("set = 3"), names, smoothing)
+        texts = _text_state(by.where("set = 1"), ks)
+    return TopicFit(terms, texts)
 
 
 def _shares(words: str, k: int) -> Column:
@@ -99,17 +156,32 @@ def _with_shares(bag: DataFrame, terms: DataFrame, k: int) -> DataFrame:
 
 def fit_topic_model(tokenized: DataFrame, k: int = TOPICS, passes: int = PASSES, seed: int = SEED) -> TopicModel:
     """Fit ``k`` topics to (id, tokens) rows in ``passes`` passes over all of them."""
-    bag = distinct_texts(tokenized).checkpoint()
-    terms = _to_probabilities(_anchored_weights(bag, k, seed), k)
-    for _ in range(passes):
-        texts = _with_shares(bag, terms, k)
-        rows = texts.select("copies", "shares", F.explode("words").alias("word"))
-        parts = [F.col("shares")[i] * F.col(f"word.w{i}") for i in range(k)]
-        held = reduce(Column.__add__, parts)
-        counts = (rows.select("word.term", *((F.col("copies") * F.col("word.n") * part / held).alias(f"c{i}") for i, part in enumerate(parts)))
-                  .groupBy("term").agg(*(F.sum(f"c{i}").alias(f"c{i}") for i in range(k))))
-        terms = _to_probabilities(counts, k)
-    return TopicModel(terms.checkpoint(), k)
+    fit = fit_bag(distinct_texts(tokenized).checkpoint(), [k], passes, seed)
+    return TopicModel(fit.terms.select("term", *(F.col(f"p{k}_{i}").alias(f"w{i}") for i in range(k))), k)
+
+
+def compare_topic_counts(tokenized: DataFrame, ks: list[int], passes: int = PASSES, seed: int = SEED) -> DataFrame:
+    """(topic_count, held_out_words, log_likelihood, perplexity, chosen) for models with each number of topics in ``ks``.
+
+    One in ``HELD_BACK`` of each text's different words is held back from the fit. The better
+    a model, the likelier it finds them, given the text's other words. More topics nearly
+    always fit a little better, so the smallest model is chosen that isn't clearly worse than
+    the best one: by no more than the standard error of their difference.
+    """
+    bag = distinct_texts(tokenized).withColumn("held", F.pmod(F.xxhash64("text", "term", F.lit(seed)), F.lit(HELD_BACK)) == 0).checkpoint()
+    fit = fit_bag(bag.where("NOT held").drop("held"), ks, passes, seed)
+    words = (bag.where("held").join(fit.terms, "term").join(fit.texts, "text")
+             .select((F.col("copies") * F.col("n")).alias("weight"), *(F.log(fit.likelihood(k)).alias(f"l{k}") for k in ks)).checkpoint())
+    means = words.agg(F.sum("weight").alias("words"), *((F.sum(F.col("weight") * F.col(f"l{k}")) / F.sum("weight")).alias(f"l{k}") for k in ks)).first()
+    schema = "topic_count int, held_out_words long, log_likelihood double, perplexity double, chosen boolean"
+    if not means["words"]:
+        return tokenized.sparkSession.createDataFrame([(k, 0, None, None, False) for k in ks], schema)
+    best = max(ks, key=lambda k: (means[f"l{k}"], -k))
+    lead = lambda k: F.col(f"l{best}") - F.col(f"l{k}")
+    squares = words.agg(*(F.sum(F.pow(F.col("weight") * (lead(k) - (means[f"l{best}"] - means[f"l{k}"])), F.lit(2))).alias(f"s{k}") for k in ks)).first()
+    chosen = min(k for k in ks if means[f"l{best}"] - means[f"l{k}"] <= math.sqrt(squares[f"s{k}"]) / means["words"])
+    return tokenized.sparkSession.createDataFrame(
+        [(k, means["words"], means[f"l{k}"], math.exp(-means[f"l{k}"]), k == chosen) for k in ks], schema)
 
 
 def topic_distribution(tm: TopicModel, tokenized: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def topic_top_terms(spark: SparkSession, root: str) -> DataFrame:
     return topics.topic_terms(tm)
 
 
+def choose_topic_count(spark: SparkSession, root: str, smallest: int = 2, largest: int = 10) -> DataFrame:
+    """How well models with different numbers of topics find words held back from them, and the number to choose."""
+    return topics.compare_topic_counts(review_tokens(spark, root), list(range(smallest, largest + 1))).orderBy("topic_count")
+
+
 def extract_review_topics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """(id, topic_id, topic) for every deduplicated review, relabelled each run;
     the topic is written back to every row of the review table (a new version)."""

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from branchpulse.operators import topics
@@ -69,3 +71,15 @@ def test_fitted_model_covers_every_term(spark, sf0001):
         assert abs(sum(r[f"w{i}"] for r in weights) - 1) < 1e-6
     rows = tj.fit_topic_model(spark, sf0001).collect()
     assert sorted((r["topic_id"], r["rank"]) for r in rows) == [(t, n) for t in range(3) for n in range(1, 11)]
+
+
+def test_three_planted_topics_are_counted(spark):
+    """Made-up reviews, each mostly about one of three subjects."""
+    rng = random.Random(1)
+    subjects = [["loan", "credit", "interest", "rate", "fee"], ["queue", "wait", "line", "slow", "late"], ["app", "login", "password", "crash", "phone"]]
+    rows = [(i, rng.choices(subjects[i % 3], k=8) + rng.choices(subjects[i // 3 % 3], k=2)) for i in range(400)]
+    got = topics.compare_topic_counts(spark.createDataFrame(rows, "id long, tokens array<string>"), [2, 3, 4, 5], passes=8).collect()
+    assert [r["topic_count"] for r in got if r["chosen"]] == [3]
+    assert len({r["held_out_words"] for r in got}) == 1 and got[0]["held_out_words"] > 400
+    empty = topics.compare_topic_counts(spark.createDataFrame([(1, [])], "id long, tokens array<string>"), [2, 3], passes=1).collect()
+    assert [tuple(r) for r in empty] == [(2, 0, None, None, False), (3, 0, None, None, False)]
