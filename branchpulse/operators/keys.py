@@ -47,14 +47,19 @@ def number_in_order(df: DataFrame, order: list[Column], out_col: str, start: int
 
 
 def dense_keys(labels: DataFrame, label_col: str, key_col: str,
-               group_col: str | None = None) -> DataFrame:
+               group_col: str | None = None, collation: str | None = None) -> DataFrame:
     """Key each distinct label by its dense rank: binary order, NULL last, from 1.
 
+    With a ``collation`` labels are ordered by it; those that it holds equal follow in
+    binary order, each with a key of its own.
+
     ``labels`` must already be distinct (per ``group_col`` when given). With a
     ``group_col`` the numbering restarts at 1 inside every group, so several
     dimensions can be keyed in one pass.
     """
-    order = ([F.col(group_col).asc_nulls_last()] if group_col else []) + [F.col(label_col).asc_nulls_last()]
+    order = [F.col(group_col).asc_nulls_last()] if group_col else []
+    order += [F.collate(F.col(label_col), collation).asc_nulls_last()] if collation else []
+    order += [F.col(label_col).asc_nulls_last()]
     numbered = number_in_order(labels, order, "_global")
     if not group_col:
         return numbered.withColumnRenamed("_global", key_col)

@@ -19,22 +19,24 @@ DIMENSION_NAMES = [d[0] for d in DIMENSIONS]
 _BY_NAME = {d[0]: d for d in DIMENSIONS}
 
 
-def dimension_labels(reviews: DataFrame, names: list[str] = DIMENSION_NAMES) -> DataFrame:
-    """Distinct (dimension, label) pairs of the review table, NULL labels included."""
+def dimension_labels(reviews: DataFrame, names: list[str] = DIMENSION_NAMES, extra: list[str] | None = None) -> DataFrame:
+    """Distinct (dimension, label) pairs of the review table, NULL labels included; ``extra`` names columns to go with them."""
     pairs = F.array(*[
         F.struct(F.lit(name).alias("dimension"), F.col(_BY_NAME[name][1]).cast("string").alias("label"))
         for name in names
     ])
-    return reviews.select(F.inline(pairs)).distinct()
+    return reviews.select(*(extra or []), F.inline(pairs)).distinct()
 
 
-def rank_dimensions(reviews: DataFrame, names: list[str] = DIMENSION_NAMES) -> DataFrame:
+def rank_dimensions(reviews: DataFrame, names: list[str] = DIMENSION_NAMES, collation: str | None = None) -> DataFrame:
     """Long form of the rebuilt dimensions: (dimension, label, key_id).
 
+    Labels are ranked in binary order, or as ``collation`` sorts them (such as "UNICODE").
+
     The result (one row per label) is checkpointed: the fact, the checks and the
     export all read it, and it must not be recomputed for each of them.
     """
-    keyed = dense_keys(dimension_labels(reviews, names), "label", "key_id", group_col="dimension")
+    keyed = dense_keys(dimension_labels(reviews, names), "label", "key_id", group_col="dimension", collation=collation)
     return keyed.select("dimension", "label", "key_id").checkpoint(eager=True)
 
 

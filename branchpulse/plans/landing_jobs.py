@@ -39,6 +39,12 @@ WHERE review_date IS NULL OR place_id IS NULL OR trim(place_id) = ''
    OR isnan(rating) OR (rating IS NOT NULL AND (rating < 0 OR rating > 5))"""
 
 
+def landed_days(landing: DataFrame) -> list[str]:
+    """The landing days of a table as ISO dates, in order."""
+    day = F.to_date("landed_at")
+    return sorted(r[0] for r in landing.where(day.isNotNull()).select(day.cast("string")).distinct().collect())
+
+
 def latest_landing_day(landing: DataFrame) -> dt.date | None:
     return landing.agg(F.max(F.to_date("landed_at"))).first()[0]
 

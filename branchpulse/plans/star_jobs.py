@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from branchpulse.functions.text import empty_to_null, ntz_literal
 from branchpulse.operators import quality, star
+from branchpulse.operators.comparison import surviving_rows
 from branchpulse.operators.keys import assign_serial_ids as number_rows
 from branchpulse.operators.keys import max_value
 from branchpulse.plans.inputs import stored_reviews
 from branchpulse.schemas import DIMENSIONS, LANDING_COLUMNS
 from branchpulse.session import scratch_path
+from branchpulse.sources.csv_io import read_csv, write_csv
 from branchpulse.sources.store import TableStore
 from branchpulse.sources.tables import read_table
 
@@ -65,10 +67,10 @@ LEFT JOIN db ON r.bank_name = db.bank_name LEFT JOIN dbr ON r.branch_name = dbr.
 LEFT JOIN dl ON r.location = dl.location LEFT JOIN ds ON r.sentiment = ds.sentiment_label"""
 
 
-def rebuild_star(reviews: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
+def rebuild_star(reviews: DataFrame, store: TableStore, collation: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Rebuild and publish dim_* and fact_reviews together; returns (long dims, fact)
-    read back from the published versions."""
-    long_dims = star.rank_dimensions(reviews)
+    read back from the published versions. Keys follow binary order, or ``collation``."""
+    long_dims = star.rank_dimensions(reviews, collation=collation)
     tables = {f"dim_{name}": star.dimension_table(long_dims, name) for name in star.DIMENSION_NAMES}
     tables["fact_reviews"] = star.build_fact_reviews(reviews, long_dims)
     # Dimensions are staged first, the fact last; nothing is visible before all five are written.
@@ -333,3 +335,37 @@ reb AS ({" UNION ALL ".join(
 SELECT coalesce(inc.dimension, reb.dimension) AS dimension, CASE WHEN inc.dimension IS NULL THEN reb.label ELSE inc.label END AS label,
        inc.key_id AS incremental_key, reb.key_id AS rebuild_key, coalesce(inc.key_id = reb.key_id, false) AS same
 FROM inc FULL JOIN reb ON inc.dimension = reb.dimension AND inc.label IS NOT DISTINCT FROM reb.label"""
+
+
+def export_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the whole export as CSV, read it back and count the rows that came through, by what their text holds.
+
+    The file goes to a place of its own, so the published export and its checks play no part.
+    """
+    reviews = stored_reviews(spark, root)
+    path = scratch_path(spark, "export-round-trip")
+    star.export_table(reviews, star.rank_dimensions(reviews)).write.parquet(f"{path}/table")
+    exported = spark.read.parquet(f"{path}/table")
+    write_csv(exported, f"{path}/csv")
+    return surviving_rows(exported, read_csv(spark, f"{path}/csv", exported.schema))
+
+
+# What an undamaged export gives.
+EXPORT_ROUND_TRIP_SQL = f"""WITH e AS ({EXPORT_DASHBOARD_TABLE_SQL}),
+t AS (SELECT concat_ws(chr(1), place_id, bank_name, branch_name, location, language, sentiment, topic, review_text) AS all_text,
+             [place_id, bank_name, branch_name, location, language, sentiment, topic, review_text] AS texts FROM e),
+c AS (SELECT 'all' AS "check", count(*) AS n FROM t
+      UNION ALL SELECT 'quote', count(*) FILTER (WHERE contains(all_text, '"')) FROM t
+      UNION ALL SELECT 'newline', count(*) FILTER (WHERE contains(all_text, chr(10)) OR contains(all_text, chr(13))) FROM t
+      UNION ALL SELECT 'edge_space', count(*) FILTER (WHERE len(list_filter(texts, lambda x: x LIKE ' %' OR x LIKE '% ')) > 0) FROM t)
+SELECT "check", n AS exported, n AS read_back, n AS survived FROM c"""
+
+
+def star_in_dictionary_order(spark: SparkSession, root: str, store: str | None = None, collation: str = "UNICODE") -> DataFrame:
+    """The star schema with keys in dictionary order: accented labels stand beside their plain letters.
+
+    Writes the four dimensions and the fact with these keys to ``store`` and returns all
+    labels as (dimension, label, key_id).
+    """
+    dimensions, _ = rebuild_star(stored_reviews(spark, root), TableStore(spark, store or scratch_path(spark, "dictionary-star")), collation)
+    return dimensions

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from branchpulse.operators import quality, star
 from branchpulse.plans import star_jobs as s
-from tests.duckdb_compare import assert_matches_sql, duckdb_rows
+from tests.duckdb_compare import assert_matches_sql, duckdb_rows, normalised
 
 CASES = [
     (s.dim_bank, s.DIM_BANK_SQL),
@@ -105,6 +106,28 @@ def test_export_published_only_when_checks_pass(spark, tmp_path):
         ts = TableStore(spark, store)
         assert ts.exists("export") is publish
         if publish:
-            back = ts.read("export", csv_schema=export.schema).collect()
-            from tests.duckdb_compare import normalised
-            assert normalised(back) == normalised(export.collect())
+            back = ts.read("export", csv_schema=export.schema)
+            # A CSV file can't tell '' from NULL; every other value must be the same.
+            assert normalised(back.collect()) == normalised(export.replace("", None, subset=["review_text"]).collect())
+
+
+def test_checks_count_planted_failures(spark):
+    """Made-up tables with a NULL key, a NULL label, a repeated key and facts whose key no dimension has."""
+    labels = [("bank", "A", 1), ("bank", "B", 1), ("bank", None, 2), ("branch", "A", None), ("branch", "B", 3), ("location", "L", 1), ("sentiment", "S", 1)]
+    dims = spark.createDataFrame(labels, "dimension string, label string, key_id long")
+    facts = spark.createDataFrame([(1, 3, 1, 1), (9, 3, None, 1), (9, None, 4, 1)], "bank_id long, branch_id long, location_id long, sentiment_id long")
+    report = quality.quality_report(facts, dims).collect()
+    failed = {(r["check"], r["table_name"], r["column_name"]): r["failures"] for r in report if not r["passed"]}
+    assert failed == {("not_null", "dim_bank", "bank_name"): 1, ("not_null", "dim_branch", "branch_id"): 1, ("unique", "dim_bank", "bank_id"): 1,
+                      ("relationship", "fact_reviews", "bank_id"): 2, ("relationship", "fact_reviews", "location_id"): 1}
+    with pytest.raises(quality.QualityGateError, match="dim_bank.bank_id=1"):
+        quality.enforce(report)
+    quality.enforce([r for r in report if r["passed"]])
+
+
+def test_dictionary_order_puts_accents_beside_plain_letters(spark):
+    words = ["Credit C", "Crédit B", "credit a", "Credit A", "9 Lives", "Zeta", "(x)", None, "Élan", "elan", "a\u0000b", "ab", "Credit A "]
+    reviews = spark.createDataFrame([(w,) * 4 for w in words], "bank_name string, branch_name string, location string, sentiment string")
+    keys = star.rank_dimensions(reviews, ["bank"], collation="UNICODE").orderBy("key_id").collect()
+    assert [r["key_id"] for r in keys] == list(range(1, len(words) + 1))
+    assert [r["label"] for r in keys] == ["(x)", "9 Lives", "a\u0000b", "ab", "credit a", "Credit A", "Credit A ", "Crédit B", "Credit C", "elan", "Élan", "Zeta", None]
