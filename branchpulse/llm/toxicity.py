@@ -23,6 +23,8 @@ MAX_TRAINING = 20_000
 TERMS_PER_CATEGORY = 500
 MIN_DOCUMENTS = 5
 FOLDS = 3
+# The training documents are few, so a fit's many passes over them take few tasks.
+TRAINING_PARTITIONS = 8
 STEM = 4
 
 
@@ -87,7 +89,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     # The limit above bounds what is broadcast.
     training = (docs.select(id_col, text_col).join(F.broadcast(known), id_col)
                 .select(text_terms(F.col(text_col)).alias("terms"), F.pmod(F.hash(id_col), F.lit(FOLDS)).alias("fold"), *categories)
-                .checkpoint())
+                .repartition(TRAINING_PARTITIONS).checkpoint())
     terms = telling_terms(training, categories)
     if not terms:
         return None
@@ -102,7 +104,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
             held_out = [_predict(rows.where(F.col("fold") == fold), _fit(rows.where(F.col("fold") != fold), category, earlier)
                                  if rows.where(F.col("fold") != fold).limit(1).count() else models[category], category, earlier)
                         for fold in range(FOLDS)]
-            rows = held_out[0].unionByName(held_out[1]).unionByName(held_out[2]).checkpoint()
+            rows = held_out[0].unionByName(held_out[1]).unionByName(held_out[2]).coalesce(TRAINING_PARTITIONS).checkpoint()
     return ToxicityChain(vectorizer, models)
 
 
