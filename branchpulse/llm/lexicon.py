@@ -15,8 +15,8 @@ import pyarrow as pa
 _SECTIONS = 6  # edge keys, targets and skipped words; final states; limits of the id runs; ids
 
 
-def compile_lexicon(entries: dict[bytes, list[int]], path: str) -> None:
-    """Write the transducer of words and their ids to ``path``."""
+def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
+    """The transducer of words and their ids, as the content of a file."""
     words = sorted(entries)
     shared: dict[tuple, int] = {}
     below: list[int] = []  # words that end in or below each state
@@ -45,7 +45,7 @@ def compile_lexicon(entries: dict[bytes, list[int]], path: str) -> None:
     final[-1] = start
     runs = [entries[word] for word in words]
     sections = [*edges.T, final, np.cumsum([0, *map(len, runs)]), np.array([i for run in runs for i in run], np.int64)]
-    np.concatenate([np.array([len(s) for s in sections]), *sections]).astype("<i8").tofile(path)
+    return np.concatenate([np.array([len(s) for s in sections]), *sections]).astype("<i8").tobytes()
 
 
 class Lexicon:

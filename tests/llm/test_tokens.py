@@ -13,7 +13,7 @@ from branchpulse.llm.merges import WordMerger
 from branchpulse.llm.word_ids import WordEncoder, encode_texts, load_tokenizer, read_tokenizer
 
 TEXTS = ["", None, "  \n ", "The bank's branch. THE BANK", "a<|endoftext|>b <|startoftext|>", "É ñandú, ß×x 日本 123 .,",
-         "#a ##b", "q\x01 \x01", "word " * 3000, "x" * 5000, "The bank's branch. THE BANK", "e\u0301 ΟΔΥΣΣΟΣ 👍🏽"]
+         "#a ##b", "q\x01 \x01", "bank\0ing rate \0 a\0. \0.", "word " * 3000, "x" * 5000, "The bank's branch. THE BANK", "e\u0301 ΟΔΥΣΣΟΣ 👍🏽"]
 SCHEMA = "doc_id long, text string, n_tokens string, ids int"
 
 
@@ -49,13 +49,13 @@ def test_merges_match_the_library(definition):
 
 def test_lexicon_finds_its_words_only(tmp_path):
     entries = {w.encode(): [i, i + 1] for i, w in enumerate(["a", "ab", "walking", "talking", "talk", "é"])}
-    compile_lexicon(entries, str(tmp_path / "words"))
+    (tmp_path / "words").write_bytes(compile_lexicon(entries))
     lexicon = Lexicon(str(tmp_path / "words"))
     found = lexicon.find(pa.array([*(w.decode() for w in entries), "", "walk", "talkingx", "b"]))
     assert (found[6:] == -1).all()
     for (word, ids), number in zip(entries.items(), found):
         assert lexicon.ids[lexicon.limits[number]:lexicon.limits[number + 1]].tolist() == ids, word
-    compile_lexicon({}, str(tmp_path / "none"))
+    (tmp_path / "none").write_bytes(compile_lexicon({}))
     assert Lexicon(str(tmp_path / "none")).find(pa.array(["a", ""])).tolist() == [-1, -1]
 
 
