@@ -10,11 +10,11 @@ import argparse
 import datetime as dt
 import inspect
 
-from branchpulse.plans import (collection, daily, dashboards, enrichment, landing_jobs, similarity_jobs, star_jobs,
-                               text_prep, topic_jobs)
+from branchpulse.plans import (collection, daily, dashboards, enrichment, landing_jobs, similarity_jobs, star_by_day,
+                               star_jobs, text_prep, topic_jobs)
 from branchpulse.session import build_session
 
-MODULES = [dashboards, text_prep, star_jobs, collection, landing_jobs, enrichment, topic_jobs, similarity_jobs,
+MODULES = [dashboards, text_prep, star_jobs, star_by_day, collection, landing_jobs, enrichment, topic_jobs, similarity_jobs,
            daily]
 
 

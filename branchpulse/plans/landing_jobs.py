@@ -21,12 +21,12 @@ def _landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_landing_batch(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Landed rows that cannot be loaded, with the reason. Rejected rows go to a
-    quarantine table (a fresh scratch store when none is given); accepted rows
-    are what the loader receives."""
-    _, rejected = ld.split_batch(_landing(spark, root))
+    """Landed rows that cannot be loaded, with the reason. They go to the table
+    ``quarantine`` of a store (a fresh scratch store when none is given). All others go
+    to its table ``accepted``, unchanged, for a loader to take from there."""
+    accepted, rejected = ld.split_batch(_landing(spark, root))
     target = TableStore(spark, quarantine or scratch_path(spark, "quarantine"))
-    target.write("quarantine", rejected)
+    target.write_all({"quarantine": rejected, "accepted": accepted})
     return target.read("quarantine")
 
 

@@ -1,7 +1,8 @@
 import pytest
 
 from branchpulse.plans import landing_jobs as lj
-from tests.duckdb_compare import assert_matches_sql, duckdb_rows
+from branchpulse.sources.store import TableStore
+from tests.duckdb_compare import assert_matches_sql, duckdb_rows, normalised
 
 CASES = [
     (lj.validate_landing_batch, lj.VALIDATE_LANDING_BATCH_SQL),
@@ -55,3 +56,11 @@ def test_empty_batch_appends_nothing(spark, sf0001, tmp_path):
     assert rows.count() == 0
     assert TableStore(spark, store).read("raw_reviews").count() == \
         spark.read.parquet(f"{sf0001}/raw_reviews.parquet").count()
+
+
+def test_accepted_and_quarantined_rows_make_up_the_batch(spark, odd, tmp_path):
+    rejected = lj.validate_landing_batch(spark, odd, quarantine=str(tmp_path))
+    accepted = TableStore(spark, str(tmp_path)).read("accepted")
+    landed = spark.read.parquet(f"{odd}/landing_reviews.parquet").select(*accepted.columns)
+    assert 0 < rejected.count() < landed.count()
+    assert normalised(accepted.unionByName(rejected.drop("reason")).collect()) == normalised(landed.collect())
