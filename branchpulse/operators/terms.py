@@ -61,3 +61,20 @@ def frequent_terms(tokenized: DataFrame, support: float = 0.001, max_tracked: in
     items = summary.select("n", F.explode("top").alias("item"))
     return (items.filter(F.col("item.count") >= F.col("n") * F.lit(support * 0.75))
             .select(F.col("item.item").alias("term"), F.col("item.count").cast("long").alias("est_count")))
+
+
+def rating_effects(rated: DataFrame) -> DataFrame:
+    """(term, reviews, mean_with, mean_without, effect, certainty) for every term of (tokens, rating) rows.
+
+    A term's reviews are compared with all others, whose mean comes from the totals. How
+    often a term stands in a review doesn't matter. ``certainty`` is the effect in standard
+    errors, so that rare words don't lead by chance. NULL where there is nothing to compare.
+    """
+    n, total, spread = rated.agg(F.count(F.lit(1)), F.sum("rating"), F.stddev_pop("rating")).first()
+    words = (rated.select("rating", F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term")
+             .agg(F.count(F.lit(1)).alias("reviews"), F.sum("rating").alias("_sum")))
+    others = F.lit(n) - F.col("reviews")
+    mean_with, mean_without = F.col("_sum") / F.col("reviews"), F.when(others > 0, (F.lit(total) - F.col("_sum")) / others)
+    error = F.lit(spread or None).cast("double") * F.sqrt(1 / F.col("reviews") + F.when(others > 0, 1 / others))
+    return words.select("term", "reviews", mean_with.alias("mean_with"), mean_without.alias("mean_without"),
+                        F.round(mean_with - mean_without, 9).alias("effect"), F.round((mean_with - mean_without) / error, 9).alias("certainty"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchpulse.functions.text import tokens, usable_rating
 from branchpulse.operators import cleaning, terms
 from branchpulse.plans.dashboards import UNIQUE_REVIEWS_CTE
 from branchpulse.plans.inputs import stop_words, unique_reviews
@@ -138,3 +139,22 @@ SELECT * FROM r WHERE rank <= 10"""
 
 def approx_frequent_terms(spark: SparkSession, root: str) -> DataFrame:
     return terms.frequent_terms(review_tokens(spark, root))
+
+
+def words_behind_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """How many more or fewer stars reviews with a word have than all others, for every word."""
+    has_text = F.col("review_text").isNotNull() & (F.col("review_text") != "")
+    rated = unique_reviews(spark, root).where(usable_rating("rating").isNotNull() & has_text).select("id", "rating", "review_text")
+    cleaned = cleaning.clean_text_column(rated, stop_words(spark, root), out_col="cleaned")
+    return terms.rating_effects(cleaned.select("rating", tokens("cleaned").alias("tokens")).checkpoint())
+
+
+WORDS_BEHIND_RATINGS_SQL = f"""WITH {CLEANED_REVIEWS_CTE},
+r AS (SELECT u.rating, list_distinct(t.tokens) AS tokens FROM toks t JOIN uniq u USING (id)
+      WHERE u.rating IS NOT NULL AND NOT isnan(u.rating) AND u.review_text <> ''),
+a AS (SELECT count(*) AS n, sum(rating) AS total, nullif(stddev_pop(rating), 0) AS s FROM r),
+w AS (SELECT term, count(*) AS reviews, sum(rating) AS own FROM (SELECT rating, unnest(tokens) AS term FROM r) GROUP BY term),
+m AS (SELECT term, reviews, own / reviews AS mean_with, CASE WHEN n > reviews THEN (total - own) / (n - reviews) END AS mean_without,
+             s * sqrt(1 / reviews + 1 / nullif(n - reviews, 0)) AS error FROM w, a)
+SELECT term, reviews, mean_with, mean_without, round(mean_with - mean_without, 9) AS effect,
+       round((mean_with - mean_without) / error, 9) AS certainty FROM m"""

@@ -1,5 +1,6 @@
 import pytest
 
+from branchpulse.operators import terms
 from branchpulse.plans import text_prep as t
 from tests.duckdb_compare import assert_matches_sql, duckdb_rows, normalised
 
@@ -12,6 +13,7 @@ CASES = [
     (t.build_vocabulary, t.BUILD_VOCABULARY_SQL),
     (t.bag_of_words, t.BAG_OF_WORDS_SQL),
     (t.negative_terms_by_bank, t.NEGATIVE_TERMS_BY_BANK_SQL),
+    (t.words_behind_ratings, t.WORDS_BEHIND_RATINGS_SQL),
 ]
 
 
@@ -38,3 +40,13 @@ def test_dedup_is_idempotent(spark, odd):
     once = t.remove_duplicate_reviews(spark, odd)
     twice = dedup_reviews(once)
     assert normalised(once.collect()) == normalised(twice.collect())
+
+
+def test_rating_effects_without_anything_to_compare(spark):
+    """Ratings are made up: one word stands in every review, then all ratings are equal."""
+    frame = lambda rows: spark.createDataFrame(rows, "rating double, tokens array<string>")
+    got = {r["term"]: tuple(r)[1:] for r in terms.rating_effects(frame([(5.0, ["all", "good", "good"]), (1.0, ["all"]), (3.0, ["all"])])).collect()}
+    assert got["all"] == (3, 3.0, None, None, None)
+    assert got["good"][:4] == (1, 5.0, 2.0, 3.0) and got["good"][4] == pytest.approx(3 / ((8 / 3) ** 0.5 * 1.5**0.5), abs=1e-8)
+    assert [tuple(r)[1:] for r in terms.rating_effects(frame([(2.0, ["a"]), (2.0, [])])).collect()] == [(1, 2.0, 2.0, 0.0, None)]
+    assert terms.rating_effects(frame([])).count() == 0
