@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from branchpulse.operators import places as pl
 from branchpulse.operators import versions
 from branchpulse.operators.lookups import parse_lookup_records
+from branchpulse.operators.search_points import plan_searches
 from branchpulse.schemas import REVIEW_KEY
 from branchpulse.session import scratch_path
 from branchpulse.sources.store import TableStore
@@ -252,3 +253,10 @@ def land_lookup_records(spark: SparkSession, path: str, store: str | None = None
     target.commit(replace={"landing": target.stage("landing", parsed.where(good).select(*REVIEW_KEY), fmt="csv"),
                            "quarantine": target.stage("quarantine", parsed.where(~good))})
     return parsed
+
+
+def plan_search_points(spark: SparkSession, root: str, page_size: int = 20, max_radius_m: float = 70_000.0,
+                       place_type: str = "bank") -> DataFrame:
+    """Search points and radii that together find every bank, none meeting more than one result page holds."""
+    banks = read_table(spark, root, "places", ["lat", "lng", "types"]).where(F.array_contains("types", place_type))
+    return plan_searches(banks.select("lat", "lng"), page_size, max_radius_m)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from branchpulse.operators import landing as ld
 from branchpulse.operators.keys import max_value
+from branchpulse.operators.spellings import standardise_names
 from branchpulse.schemas import LANDING_COLUMNS, RAW_REVIEW_COLUMNS, REVIEW_KEY
 from branchpulse.session import scratch_path
 from branchpulse.sources.landing import read_landing_folder
@@ -176,3 +177,20 @@ SELECT * FROM (
 def approx_distinct_reviews_per_day(spark: SparkSession, root: str) -> DataFrame:
     return ld.approx_distinct_per_day(_landing(spark, root))
 
+
+def standardise_place_names(spark: SparkSession, root: str) -> DataFrame:
+    """All landed reviews, with one name and one address for each place."""
+    return standardise_names(_landing(spark, root))
+
+
+STANDARDISE_PLACE_NAMES_SQL = """WITH spelt AS (
+  SELECT place_id, 'name' AS part, bank_name AS spelling, landed_at FROM landing_reviews
+  UNION ALL SELECT place_id, 'address', location, landed_at FROM landing_reviews),
+best AS (
+  SELECT place_id, part, spelling FROM spelt GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY place_id, part ORDER BY regexp_matches(spelling, '[^\\s\\p{Z}]') DESC,
+                                                                  count(*) DESC, max(landed_at) DESC, spelling) = 1)
+SELECT l.place_id, n.spelling AS bank_name, n.spelling || ' Branch' AS branch_name, a.spelling AS location,
+       review_text, rating, review_date, min(landed_at) AS landed_at
+FROM landing_reviews l JOIN best n ON n.place_id = l.place_id AND n.part = 'name'
+JOIN best a ON a.place_id = l.place_id AND a.part = 'address' GROUP BY ALL"""

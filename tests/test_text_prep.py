@@ -50,3 +50,16 @@ def test_rating_effects_without_anything_to_compare(spark):
     assert got["good"][:4] == (1, 5.0, 2.0, 3.0) and got["good"][4] == pytest.approx(3 / ((8 / 3) ** 0.5 * 1.5**0.5), abs=1e-8)
     assert [tuple(r)[1:] for r in terms.rating_effects(frame([(2.0, ["a"]), (2.0, [])])).collect()] == [(1, 2.0, 2.0, 0.0, None)]
     assert terms.rating_effects(frame([])).count() == 0
+
+
+def test_long_stop_word_lists_clean_alike(spark):
+    """A list too long to inline is joined; the words added here are made up and occur in no text."""
+    from branchpulse.operators.cleaning import MAX_INLINE_WORDS, clean_text_column
+    texts = ["The bank, and THE queue!", "the and", "", None, "  spaced\nout the  words ", "the the bank bank", "...", "été the"]
+    reviews = spark.createDataFrame(list(enumerate(texts)), "id long, review_text string")
+    words = spark.createDataFrame([("the", "en"), ("and", "en"), ("bank", "fr")], "word string, lang string")
+    more = spark.range(MAX_INLINE_WORDS).selectExpr("concat('zz', id) AS word", "'en' AS lang")
+    for out in (None, "cleaned"):
+        short, long = (sorted(clean_text_column(reviews, w, out_col=out).collect(), key=lambda r: r["id"]) for w in (words, words.unionByName(more)))
+        assert short == long
+    assert short[0]["cleaned"] == "bank queue"
