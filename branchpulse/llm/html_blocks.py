@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
-# Comments, elements whose content isn't markup, tags, other declarations, text.
+import xxhash
+
+# Comments, elements whose content isn't markup, tags, other declarations, text. Quotes count only after "=", and a tag
+# that isn't closed ends at the next one, so that no part of a broken page is read twice.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/)?(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<[!?/][^>]*>
+    |<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math)\b(?:=\s*+(?:"[^"]*"|'[^']*')|[^<>])*+>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<end>/)?(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:=\s*+(?:"[^"]*"|'[^']*')|[^<>])*+)>?
+    |<[!?/][^>]*+>?
     |(?P<text>[^<]+|<)""", re.VERBOSE | re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -32,17 +36,43 @@ ASIDE_WORDS = set("""ad ads advert adverts advertisement advertising sponsor spo
 @dataclass
 class _Element:
     tag: str
-    start: int
     aside: bool
     depth: int  # 2 in the main element, 1 in an article, else 0
-    part: int  # place among the page's removable parts, or -1
-    mark: int  # number among the forms and blocks with an aside's word, or -1
+    part: int  # the innermost of the page's removable parts that holds it, itself included, or -1
+    is_part: bool
+    mark: int  # the innermost of the forms and blocks with an aside's word that holds it, itself included, or -1
 
 
 @dataclass
 class Block:
     text: str
-    parts: list[int]
+    part: int
+
+
+class _Parts:
+    """Hashes of a page's parts. A part's hash covers its own source and its inner parts' hashes, so all is read once."""
+
+    def __init__(self, page: str):
+        self.page, self.done, self.hashers, self.hashes = page, 0, [], []
+
+    def read(self, stop: int, part: int) -> None:
+        if part >= 0:
+            self.hashers[part].update(self.page[self.done:stop].encode())
+        self.done = stop
+
+    def open(self, start: int, outer: int) -> int:
+        self.read(start, outer)
+        self.hashers.append(xxhash.xxh64())
+        self.hashes.append(0)
+        return len(self.hashes) - 1
+
+    def close(self, stop: int, part: int, outer: int) -> None:
+        self.read(stop, part)
+        digest = self.hashers[part].digest()
+        self.hashes[part] = int.from_bytes(digest, signed=True)
+        self.hashers[part] = None
+        if outer >= 0:
+            self.hashers[outer].update(digest)
 
 
 def _is_marked(tag: str, attributes: str, depth: int) -> bool:
@@ -54,31 +84,34 @@ def _is_marked(tag: str, attributes: str, depth: int) -> bool:
     return bool(words & ASIDE_WORDS) or "header" in words and not depth
 
 
-def text_blocks(page: str) -> tuple[list[Block], list[str]]:
-    """The blocks of a page's main element, or else of its articles, in page order, and the source of its parts.
+def text_blocks(page: str) -> tuple[list[Block], list[int]]:
+    """The blocks of a page's main element, or else of its articles, in page order, and the hashes of its parts.
 
     A part is an element that a site's template may have put there: anything but the page
     itself, its article, and the article's own paragraphs and headings. Blocks name the
-    parts that they lie in. Pages without an article or main element are taken whole.
+    innermost part that they lie in, or -1. Pages without an article or main element are
+    taken whole.
     """
-    stack, parts, pieces = [_Element("", 0, False, 0, -1, -1)], [], []
-    found: list[tuple[int, list[int], Block]] = []
-    marks = 0
-    # The marked elements around each article and main element.
-    around: dict[str, list[list[int]]] = {"article": [], "main": []}
+    stack, parts, pieces = [_Element("", False, 0, -1, False, -1)], _Parts(page), []
+    opened: Counter[str] = Counter()
+    found: list[tuple[int, int, Block]] = []
+    outer_marks: list[tuple[int, int]] = []  # of each marked element: the one around it, and how many there are around it
+    # The innermost marked element around each article and main element.
+    around: dict[str, set[int]] = {"article": set(), "main": set()}
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text and not stack[-1].aside:
-            found.append((stack[-1].depth, [e.mark for e in stack if e.mark >= 0], Block(text, [e.part for e in stack if e.part >= 0])))
+            found.append((stack[-1].depth, stack[-1].mark, Block(text, stack[-1].part)))
 
     def close(at: int, stop: int) -> None:
         """End all elements from a place in the stack on."""
-        for element in stack[at:]:
-            if element.part >= 0:
-                parts[element.part] = page[element.start:stop]
-        del stack[at:]
+        while len(stack) > at:
+            element = stack.pop()
+            opened[element.tag] -= 1
+            if element.is_part:
+                parts.close(stop, element.part, stack[-1].part)
 
     for token in _TOKEN.finditer(page):
         if token["text"]:
@@ -94,38 +127,49 @@ def text_blocks(page: str) -> tuple[list[Block], list[str]]:
         if block:
             flush()
         if token["end"]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if at:
-                close(at, token.end())
+            if opened[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), token.end())
             continue
         ended = {"p"} if block else set()
         if tag in ENDS:
             ended = ended | ENDS[tag]
         # A paragraph or item left open ends here, with inline elements that are open in it.
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in ended:
-                close(i, token.start())
-                break
-            if stack[i].tag in CONTAINERS:
-                break
+        if any(opened[other] > 0 for other in ended):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag in ended:
+                    close(i, token.start())
+                    break
+                if stack[i].tag in CONTAINERS:
+                    break
         if tag in EMPTY:
             continue
-        depth = max(stack[-1].depth, {"main": 2, "article": 1}.get(tag, 0))
-        aside = stack[-1].aside or tag in ASIDE_TAGS or tag == "header" and not stack[-1].depth
-        marked = not aside and _is_marked(tag, token["attributes"], stack[-1].depth)
+        outer = stack[-1]
+        depth = max(outer.depth, {"main": 2, "article": 1}.get(tag, 0))
+        aside = outer.aside or tag in ASIDE_TAGS or tag == "header" and not outer.depth
+        marked = not aside and _is_marked(tag, token["attributes"], outer.depth)
         aside = aside or marked and not block
         is_part = block and not aside and tag not in ("article", "main", "body", "html") and not (depth and tag in PROSE)
-        if is_part:
-            parts.append("")
-        stack.append(_Element(tag, token.start(), aside, depth, len(parts) - 1 if is_part else -1, marks if marked and block else -1))
-        marks += marked
+        part, mark = parts.open(token.start(), outer.part) if is_part else outer.part, outer.mark
+        if marked and block:
+            outer_marks.append((mark, outer_marks[mark][1] + 1 if mark >= 0 else 1))
+            mark = len(outer_marks) - 1
+        stack.append(_Element(tag, aside, depth, part, is_part, mark))
+        opened[tag] += 1
         if tag in around and not aside:
-            around[tag].append([e.mark for e in stack if e.mark >= 0])
+            around[tag].add(mark)
     flush()
     close(1, len(page))
     # Marked elements around the least enclosed articles are wrappers; others, such as comments, are asides.
-    wrappers = {mark for own in around.values() for each in own if len(each) == min(map(len, own)) for mark in each}
+    wrappers = {-1}
+    enclosed = lambda mark: outer_marks[mark][1] if mark >= 0 else 0
+    for marks in around.values():
+        least = min(map(enclosed, marks), default=0)
+        for mark in marks:
+            if enclosed(mark) == least:
+                while mark not in wrappers:
+                    wrappers.add(mark)
+                    mark = outer_marks[mark][0]
     # An article in a wrapper may be a teaser, so it doesn't rule out the text beside it.
-    kept = [(0 if inside and depth == 1 else depth, block) for depth, inside, block in found if wrappers.issuperset(inside)]
+    kept = [(0 if mark >= 0 and depth == 1 else depth, block) for depth, mark, block in found if mark in wrappers]
     deepest = max((depth for depth, _ in kept), default=0)
-    return [block for depth, block in kept if depth == deepest], parts
+    return [block for depth, block in kept if depth == deepest], parts.hashes

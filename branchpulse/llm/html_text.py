@@ -15,20 +15,20 @@ from branchpulse.sources.tables import read_table
 # section: the pages of a host with the same first folder.
 MIN_PAGES = 10
 MIN_SHARE = 0.1
-_BLOCKS = "array<struct<text:string,parts:array<bigint>>>"
+_BLOCKS = "array<struct<text:string,part:bigint>>"
 
 
 def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Replace the html by its ``blocks`` of text, each with hashes of the elements around it."""
+    """Replace the html by its ``blocks`` of text, each with the hash of the innermost part of the page that holds it.
+
+    That part is on every page that an outer one is on, so it is in a template if any is.
+    """
     others = [c for c in pages.columns if c not in (html_col, "blocks")]
-    kind = pa.list_(pa.struct([("text", pa.string()), ("parts", pa.list_(pa.int64()))]))
+    kind = pa.list_(pa.struct([("text", pa.string()), ("part", pa.int64())]))
 
     def blocks_of(page: str) -> list[dict]:
-        import xxhash
-
-        blocks, parts = text_blocks(page)
-        hashes = {i: xxhash.xxh64_intdigest(parts[i]) - 2**63 for block in blocks for i in block.parts}
-        return [{"text": block.text, "parts": [hashes[i] for i in block.parts]} for block in blocks]
+        blocks, hashes = text_blocks(page)
+        return [{"text": block.text, "part": hashes[block.part] if block.part >= 0 else None} for block in blocks]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,7 +55,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     rows = rows.withColumn("key", F.xxhash64("sites", "html"))
     # Pages are parsed twice: keeping only hashes here takes far less room than keeping all text.
     parsed = (parse_pages(rows.drop("page")).select("key", "sites", F.xxhash64("blocks").alias("content"),
-                                                    F.array_distinct(F.flatten("blocks.parts")).alias("parts")).checkpoint())
+                                                    F.array_compact(F.array_distinct("blocks.part")).alias("parts")).checkpoint())
     parsed = parsed.select("key", F.explode("sites").alias("site"), "content", "parts")
     held = parsed.select("key", "site", "content", F.explode("parts").alias("part"))
     sizes = parsed.select("site", "content").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
@@ -63,7 +63,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
                  .where(F.col("n") >= MIN_PAGES).join(sizes, "site").where(F.col("n") >= MIN_SHARE * F.col("pages")))
     deleted = (held.join(templates.select("site", "part"), ["site", "part"]).groupBy("key")
                .agg(F.collect_set("part").alias("deleted")))
-    own = F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["parts"], "deleted"))
+    own = F.filter("blocks", lambda b: F.col("deleted").isNull() | b["part"].isNull() | ~F.array_contains("deleted", b["part"]))
     text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
     return (parse_pages(rows).join(deleted, "key", "left").select("page.*", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -202,10 +202,24 @@ def test_template_parts_go_and_prose_stays(spark):
     rows += [(50, "http://other.example/", f"<article>{shared}</article>", "old"), (51, None, None, "old")]
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(
         spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
-    assert got[3] == "Text 3\nRead more of our stories\nSame last line" or got[3] == "Text 3\nSame last line"
+    assert all(got[i] == f"Text {i}\nSame last line" for i in range(12))
     assert got[50] == "Read more of our stories\nSame last line" and got[51] == ""
 
 
+def test_menus_are_known_by_their_repetition(spark):
+    """Nothing in these pages' tags or class names tells the menu from the text."""
+    menu = '<div class="x1"><div class="x2">Home<div>Loans <b>and</b> cards</div></div><p>All rights reserved</p></div>'
+    rows = [(i, f"http://site.example/{i}", f'<body>{menu}<div class="x3"><p>Text {i}</p><div>More {i}</div></div></body>') for i in range(15)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Text {i}\nMore {i}" for i in range(15)}
+
+
+@pytest.mark.parametrize("piece,blocks", [("<a ", 0), ("<a x=\"' ", 0), ("<!", 0), ("<div>a<b>", 100_000), ("<form>a", 0), ("<b></i>", 0)])
+def test_long_broken_pages_are_read_once(piece, blocks):
+    """With work that grows with the square of the length, each of these pages would take many minutes."""
+    assert len(text_blocks(piece * 100_000)[0]) == blocks
+
+
 def test_template_of_a_section_goes_on_a_large_host(spark):
     box = "<section><p>More from this section</p></section>"
     rows = [(i, f"http://site.example/{'news' if i < 12 else 'other'}/{i}", f"<article><p>Text {i}</p>{box if i < 12 else ''}</article>") for i in range(200)]
