@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchpulse.sources.tables import read_table
@@ -21,6 +21,8 @@ RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example
 # At most this many rule-decided URLs train the model: those with the smallest hash.
 MAX_TRAINING = 20_000
 TREES, DEPTH = 20, 4
+# A URL's suffix statistics come from the other folds, so that they don't hold the URL's own label.
+FOLDS = 5
 LEXICAL = ("length", "host_length", "host_labels", "depth", "digit_ratio", "entropy", "parameters", "hyphens")
 SUFFIX = ("suffix_urls", "suffix_blocked")
 
@@ -58,25 +60,28 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
-def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url_col: str = "url") -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block); columns of these names are replaced.
-
-    Where rules decided no URL, or all the same way, there is nothing to learn: other URLs
-    then get the rules' only verdict, or are allowed.
-    """
+def _read_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...], url_col: str) -> DataFrame:
+    """Each page with its URL's host, path and rule ``match``, and the rule's ``label`` (1: block, 0: allow, NULL: no rule)."""
     host, path = host_and_path(F.col(url_col))
-    added = ("host", "path", "rule", "verdict")
-    rows = pages.select(F.struct(*(c for c in pages.columns if c not in added)).alias("page"), F.col(url_col).alias("url"),
-                        host.alias("host"), path.alias("path"))
-    rows = (rows.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-            .withColumn("suffix", F.substring_index("host", ".", -1)))
-    labelled = F.when(F.col("match").isNotNull(), (F.col("match.verdict") == "block").cast("double"))
-    # Over all URLs: how common a suffix is, and how often rules block it (drawn to one half where few do).
-    suffixes = (rows.groupBy("suffix").agg(F.log1p(F.count(F.lit(1))).alias("suffix_urls"),
-                                           ((F.coalesce(F.sum(labelled), F.lit(0.0)) + 1) / (F.count(labelled) + 2)).alias("suffix_blocked")))
-    rows = rows.join(suffixes, "suffix").withColumns(lexical_features(F.col("url"), F.col("host"), F.col("path")))
+    kept = (c for c in pages.columns if c not in ("host", "path", "rule", "verdict"))
+    rows = pages.select(F.struct(*kept).alias("page"), F.col(url_col).alias("url"), host.alias("host"), path.alias("path"))
+    return (rows.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
+            .withColumn("label", F.when(F.col("match").isNotNull(), (F.col("match.verdict") == "block").cast("double"))))
+
+
+def learn_verdicts(rows: DataFrame) -> DataFrame:
+    """Add what the model makes of each URL as ``learned`` (allow or block), trained on the rows that have a ``label``."""
+    rows = rows.withColumns({"suffix": F.substring_index("host", ".", -1), "fold": F.pmod(F.xxhash64("url"), F.lit(FOLDS))})
+    # How common a suffix is, and how often rules block its other URLs (drawn to one half where few are decided).
+    counts = rows.groupBy("suffix", "fold").agg(F.count(F.lit(1)).alias("urls"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked"),
+                                                F.count("label").alias("decided"))
+    of_suffix = Window.partitionBy("suffix")
+    others = lambda c: F.sum(c).over(of_suffix) - F.col(c)
+    suffixes = counts.select("suffix", "fold", F.log1p(F.sum("urls").over(of_suffix)).alias("suffix_urls"),
+                             ((others("blocked") + 1) / (others("decided") + 2)).alias("suffix_blocked"))
+    rows = rows.join(suffixes, ["suffix", "fold"]).withColumns(lexical_features(F.col("url"), F.col("host"), F.col("path")))
     rows = VectorAssembler(inputCols=[*LEXICAL, *SUFFIX], outputCol="features").transform(rows)
-    training = (rows.withColumn("label", labelled).where("label is not null").select("label", "features", "url")
+    training = (rows.where("label is not null").select("label", "features", "url")
                 .orderBy(F.xxhash64("url"), "url").limit(MAX_TRAINING).select("label", "features").checkpoint())
     classes = [row["label"] for row in training.select("label").distinct().collect()]
     if len(classes) == 2:
@@ -84,8 +89,28 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url
         rows = model.transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(classes[0] if classes else 0.0))
-    learned = F.when(F.col("prediction") == 1, "block").otherwise("allow")
-    return rows.select("page.*", "host", "path", F.col("match.rule").alias("rule"), F.coalesce("match.verdict", learned).alias("verdict"))
+    return rows.withColumn("learned", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
+
+
+def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url_col: str = "url") -> DataFrame:
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block); columns of these names are replaced.
+
+    Where rules decided no URL, or all the same way, there is nothing to learn: other URLs
+    then get the rules' only verdict, or are allowed.
+    """
+    return learn_verdicts(_read_urls(pages, rules, url_col)).select(
+        "page.*", "host", "path", F.col("match.rule").alias("rule"), F.coalesce("match.verdict", "learned").alias("verdict"))
+
+
+def held_back_verdicts(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url_col: str = "url", one_in: int = 5) -> DataFrame:
+    """(verdict, learned, urls): how the model judges one in ``one_in`` of the URLs that rules decide, trained on the others.
+
+    Copies of a URL are all held back or all kept.
+    """
+    held = F.pmod(F.xxhash64("url", F.lit("held back")), F.lit(one_in)) == 0
+    rows = _read_urls(pages, rules, url_col).withColumn("held", held & F.col("label").isNotNull())
+    judged = learn_verdicts(rows.withColumn("label", F.when(~F.col("held"), F.col("label"))))
+    return judged.where("held").groupBy("match.verdict", "learned").agg(F.count(F.lit(1)).alias("urls"))
 
 
 def filter_page_urls(spark: SparkSession, root: str) -> DataFrame:

@@ -170,6 +170,18 @@ def test_rules_and_learned_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_model_judges_held_back_urls_like_the_rules(spark):
+    """Made-up URLs: the blocked shops have long names with digits and many parameters, under the same suffixes as the others."""
+    urls = [f"http://shop{i * 7919}x{i}.{'org' if i % 2 else 'net'}/buy?a={i}&b=1&c=2" if i % 3 == 0 else f"http://news.{'org' if i % 2 else 'net'}/story/{'abcdefg'[i % 7] * (i % 9)}/p{i % 10}"
+            for i in range(600)]
+    rules = (("allow", "news.org/"), ("allow", "news.net/"), ("block", "org/buy"), ("block", "net/buy"))
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    counts = {(r["verdict"], r["learned"]): r["urls"] for r in url_filter.held_back_verdicts(pages, rules).collect()}
+    right = sum(n for (verdict, learned), n in counts.items() if verdict == learned)
+    assert sum(counts.values()) > 60 and {verdict for verdict, _ in counts} == {"allow", "block"}
+    assert right >= 0.95 * sum(counts.values())
+
+
 # --- pages
 
 PAGE = """<html><head><title>T</title><script>"<p>no</p>"</script></head><body><div class="site-menu">M</div><main><article>
