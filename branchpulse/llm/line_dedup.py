@@ -62,7 +62,7 @@ def _shortest_runs(ranked: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc, text_hash, numbers): line numbers, from 0, of all later copies of repeated runs.
+    """(doc, text_hash, first, last): stretches of lines, numbered from 0, that are later copies of repeated runs.
 
     Documents are in the order of their ids (NULL first), then of their texts' hashes; the
     first copy of a run stays. Rows equal in both are one document and share its result.
@@ -101,7 +101,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         later.select(F.col("doc").alias("d"), F.col("text_hash").alias("t"), "start", "end"),
         F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("t")) & (F.col("pos") == F.col("start")), "left")
     covered = F.max("end").over(in_doc.rowsBetween(Window.unboundedPreceding, 0)) > F.col("pos")
-    return (lines.withColumn("covered", covered).where("covered").groupBy(*_DOC).agg(F.collect_set("number").alias("numbers")))
+    copies = lines.withColumn("covered", covered).where("covered")
+    return (copies.withColumn("before", F.col("number") - F.row_number().over(in_doc)).groupBy(*_DOC, "before")
+            .agg(F.min("number").alias("first"), F.max("number").alias("last")).drop("before"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -110,15 +112,16 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     All other lines, blank ones included, stay as they are; a NULL text stays NULL. A text
     that consisted of copies alone becomes empty. A column ``lines_removed`` is replaced.
     """
-    repeated = repeated_lines(docs, id_col, text_col, min_words)
+    repeated = (repeated_lines(docs, id_col, text_col, min_words).groupBy(*_DOC)
+                .agg(F.collect_list(F.struct("first", "last")).alias("stretches"), F.sum(F.col("last") - F.col("first") + 1).cast("int").alias("removed")))
     kept = [c for c in docs.columns if c != "lines_removed"]
     rows = docs.select(F.struct(*kept).alias("document"), F.col(id_col).alias("own_doc"), F.xxhash64(text_col).alias("own_hash"))
     joined = rows.join(repeated, F.col("own_doc").eqNullSafe(F.col("doc")) & (F.col("own_hash") == F.col("text_hash")), "left")
     text = F.col("document").getField(text_col)
-    rest = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("numbers", i))
-    return joined.select(*(F.when(F.col("numbers").isNull(), text).otherwise(F.array_join(rest, "\n")).alias(c) if c == text_col
+    rest = F.filter(F.split(text, "\n"), lambda line, i: ~F.exists("stretches", lambda s: i.between(s["first"], s["last"])))
+    return joined.select(*(F.when(F.col("stretches").isNull(), text).otherwise(F.array_join(rest, "\n")).alias(c) if c == text_col
                            else F.col("document").getField(c).alias(c) for c in kept),
-                         F.coalesce(F.size("numbers"), F.lit(0)).alias("lines_removed"))
+                         F.coalesce("removed", F.lit(0)).alias("lines_removed"))
 
 
 def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_repeated_lines_match_brute_force(spark, seed):
     docs = [(i, "\n".join(rng.choice(["a", "b b", "c c c", "d", "", " "]) for _ in range(rng.randint(0, 14)))) for i in range(25)]
     docs[3], docs[20] = (3, None), (20, f"{docs[7][1]}\n{docs[8][1]}")
     rows = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), min_words=7).collect()
-    assert {(r["doc"], n) for r in rows for n in r["numbers"]} == repeated_by_brute_force(docs, 7)
+    assert {(r["doc"], n) for r in rows for n in range(r["first"], r["last"] + 1)} == repeated_by_brute_force(docs, 7)
 
 
 def test_later_passage_is_cut_and_the_rest_stays(spark):
