@@ -152,12 +152,15 @@ def with_key(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("key", key).withColumn("bucket", F.pmod(F.hash("key"), F.lit(buckets)).cast("int"))
 
 
-def locate(spark: SparkSession, index_path: str, keys: DataFrame) -> DataFrame:
+def locate(spark: SparkSession, index_path: str, keys: DataFrame, bucket: int | None = None) -> DataFrame:
     """Look up documents (doc_id, copy): shard, place in the shard and in all ids, length, checksum.
 
     Keys that aren't stored are left out, but for one in two billion that looks like a stored one.
+    Where all keys are in one ``bucket``, only that one is read from the index.
     """
     index = spark.read.parquet(index_path)
+    if bucket is not None:
+        index = index.where(F.col("bucket") == bucket)
     buckets = index.select("buckets").first()
     if buckets is None:
         return spark.createDataFrame([], _PLACE)
@@ -182,20 +185,30 @@ def locate(spark: SparkSession, index_path: str, keys: DataFrame) -> DataFrame:
             .applyInArrow(look_up, _PLACE))
 
 
-def read_ids(spark: SparkSession, path: str, places: DataFrame, width: int) -> DataFrame:
-    """(doc_id, copy, ids) of located documents, end id included. Only shards that hold one are read further."""
+def read_ids(spark: SparkSession, path: str, places: DataFrame, width: int, shard_files: str = "part-*") -> DataFrame:
+    """(doc_id, copy, ids) of located documents, end id included, from the shards whose file names match."""
 
     def cut(rows: pa.Table, shard: pa.Table) -> pa.Table:
         ids = read_shard(shard["content"][0].as_py(), width)[0]
         runs = [ids[a:a + n].astype(np.int64) for a, n in zip(rows["shard_offset"].to_numpy(), rows["n_tokens"].to_numpy())]
         return pa.table({"doc_id": rows["doc_id"], "copy": rows["copy"], "ids": pa.array(runs, pa.list_(pa.int64()))})
 
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", shard_files).load(path)
              .select(F.regexp_extract("path", r"part-(\d+)", 1).cast("int").alias("shard"), "content")
              .join(places.select("shard").distinct(), "shard", "left_semi"))
     return places.groupBy("shard").cogroup(files.groupBy("shard")).applyInArrow(cut, "doc_id long, copy long, ids array<long>")
 
 
+def read_document(spark: SparkSession, path: str, index_path: str, doc_id: int | None, width: int, copy: int = 0) -> DataFrame:
+    """(doc_id, copy, ids) of one document, or no row. Reads one bucket of the index and one shard, however many there are."""
+    key = spark.createDataFrame([(doc_id, copy)], "doc_id long, copy long")
+    buckets = spark.read.parquet(index_path).select("buckets").first()
+    bucket = with_key(key, buckets[0]).first()["bucket"] if buckets else None
+    place = locate(spark, index_path, key, bucket).collect()
+    shard = f"part-{place[0]['shard']:05d}-*" if place else "part-none"
+    return read_ids(spark, path, spark.createDataFrame(place, _PLACE), width, shard)
+
+
 def store_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Write all documents' ids, index them, and look every document up: its place, length and checksum."""
     definition = read_tokenizer(tokenizer)

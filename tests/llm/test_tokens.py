@@ -86,6 +86,10 @@ def test_stored_ids_are_found_by_key(spark, docs, definition, tmp_path):
     want = [(r["doc_id"], library_ids(definition, r["text"]) + [2]) for r in docs.collect()]
     order = lambda x: (x[0] is not None, x[0] or 0, x[1])
     assert sorted(((key[0], ids) for key, ids in stored.items()), key=order) == sorted(want, key=order)
+    for key in ((None, 0), (3, 0), (999, 0)):
+        one = token_store.read_document(spark, path, index, key[0], 2, key[1])
+        assert [r["ids"] for r in one.collect()] == ([stored[key]] if key in stored else [])
+        assert len(one.inputFiles()) == (key in stored)
     start = 0
     for r in sorted(places.collect(), key=lambda r: r["start"]):
         ids = stored[r["doc_id"], r["copy"]]
