@@ -16,7 +16,7 @@ def rating_shifts(rated: DataFrame, min_ratings: int = 5) -> DataFrame:
     days = rated.groupBy("place_id", F.to_date("review_date").alias("day")).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
     place = Window.partitionBy("place_id")
     earlier = place.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    later = place.orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    later = place.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)  # running sums from the last day back
     parted = (days.select("place_id", "day", F.sum("n").over(earlier).alias("rated_before"), F.sum("n").over(later).alias("rated_after"),
                           F.sum("stars").over(earlier).alias("_before"), F.sum("stars").over(later).alias("_after"))
               .where((F.col("rated_before") >= min_ratings) & (F.col("rated_after") >= min_ratings))
