@@ -46,9 +46,10 @@ def _shortest_runs(ranked: DataFrame, min_words: int) -> DataFrame:
     ``ranked`` holds the lines that occur elsewhere too; a run must not leave them.
     """
     stretch = Window.partitionBy(*_DOC, "stretch")
-    before = stretch.orderBy("words_before")
+    # Frames that start at a stretch's end and grow take one step a line; looking ahead to the end takes a pass for each.
+    before = stretch.orderBy(F.desc("words_before"))
     after = stretch.orderBy("words_through")
-    next_start = F.coalesce(F.min("pos").over(before.rangeBetween(min_words, Window.unboundedFollowing)),
+    next_start = F.coalesce(F.min("pos").over(before.rangeBetween(Window.unboundedPreceding, -min_words)),
                             F.max("pos").over(stretch) + 1)
     last_end = F.coalesce(F.max("pos").over(after.rangeBetween(Window.unboundedPreceding, -min_words)),
                           F.min("pos").over(stretch) - 1)
