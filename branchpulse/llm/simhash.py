@@ -23,6 +23,8 @@ MAX_BITS = 3
 SEED = 42
 # Fingerprints that share a half are compared in blocks of this many.
 BLOCK = 2_000
+# A task compares about this many looked-up fingerprints, and a small corpus is spread over this many tasks.
+TASK_ROWS, MIN_TASKS = 100_000, 1_024
 _CHUNK = 1 << 16
 
 
@@ -75,10 +77,11 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     visits = (held.select("half", F.explode(F.transform(free, lambda bit: F.col("value").bitwiseOR(bit))).alias("value"), "fingerprint")
               .join(held.select("half", "value").distinct(), ["half", "value"], "left_semi"))
     members = held.unionByName(visits)
-    sizes = members.groupBy("half", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    sizes = members.groupBy("half", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").withColumn("blocks", blocks).checkpoint()
+    tasks = max(MIN_TASKS, (sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) // TASK_ROWS)
     # Each pair of blocks of a group is compared in one place.
-    placed = (members.join(sizes, ["half", "value"]).withColumn("blocks", blocks)
+    placed = (members.join(sizes, ["half", "value"])
               .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("fingerprint", F.xxhash64("half", "value", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
@@ -92,7 +95,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
     # Many small groups share a task; a group's place stays whole.
-    return (placed.withColumn("task", F.shiftright("place", 54)).groupBy("task").applyInArrow(link, "a long, b long").distinct())
+    return (placed.withColumn("task", F.pmod("place", F.lit(tasks))).groupBy("task").applyInArrow(link, "a long, b long").distinct())
 
 
 def spanning_forest(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
