@@ -24,7 +24,9 @@ TREES, DEPTH = 20, 4
 # A URL's suffix statistics come from the other folds, so that they don't hold the URL's own label.
 FOLDS = 5
 LEXICAL = ("length", "host_length", "host_labels", "depth", "digit_ratio", "entropy", "parameters", "hyphens")
-SUFFIX = ("suffix_urls", "suffix_blocked")
+# Statistics of the host's suffix with the path's first folder, and of the suffix alone. Trees take the
+# first of the features that split alike, so the most exact evidence stands first.
+SUFFIX = ("section_blocked", "suffix_blocked", "section_urls", "suffix_urls")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -69,18 +71,27 @@ def _read_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...], url_col: st
             .withColumn("label", F.when(F.col("match").isNotNull(), (F.col("match.verdict") == "block").cast("double"))))
 
 
+def group_statistics(rows: DataFrame, group: str) -> DataFrame:
+    """By ``group`` and fold: how common the group is, and how often rules block its URLs of other folds.
+
+    The share of blocked URLs is drawn to zero where few are decided, as blocking needs evidence.
+    """
+    counts = rows.groupBy(group, "fold").agg(F.count(F.lit(1)).alias("urls"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked"),
+                                             F.count("label").alias("decided"))
+    whole = Window.partitionBy(group)
+    others = lambda c: F.sum(c).over(whole) - F.col(c)
+    return counts.select(group, "fold", F.log1p(F.sum("urls").over(whole)).alias(f"{group}_urls"),
+                         (others("blocked") / (others("decided") + 2)).alias(f"{group}_blocked"))
+
+
 def learn_verdicts(rows: DataFrame) -> DataFrame:
     """Add what the model makes of each URL as ``learned`` (allow or block), trained on the rows that have a ``label``."""
     rows = rows.withColumns({"suffix": F.substring_index("host", ".", -1), "fold": F.pmod(F.xxhash64("url"), F.lit(FOLDS))})
-    # How common a suffix is, and how often rules block its other URLs (drawn to one half where few are decided).
-    counts = rows.groupBy("suffix", "fold").agg(F.count(F.lit(1)).alias("urls"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked"),
-                                                F.count("label").alias("decided"))
-    of_suffix = Window.partitionBy("suffix")
-    others = lambda c: F.sum(c).over(of_suffix) - F.col(c)
-    suffixes = counts.select("suffix", "fold", F.log1p(F.sum("urls").over(of_suffix)).alias("suffix_urls"),
-                             ((others("blocked") + 1) / (others("decided") + 2)).alias("suffix_blocked"))
-    rows = rows.join(suffixes, ["suffix", "fold"]).withColumns(lexical_features(F.col("url"), F.col("host"), F.col("path")))
-    rows = VectorAssembler(inputCols=[*LEXICAL, *SUFFIX], outputCol="features").transform(rows)
+    rows = rows.withColumn("section", F.concat_ws("/", "suffix", F.get(F.split("path", "/"), F.lit(1))))
+    for group in ("suffix", "section"):
+        rows = rows.join(group_statistics(rows, group), [group, "fold"])
+    rows = rows.withColumns(lexical_features(F.col("url"), F.col("host"), F.col("path")))
+    rows = VectorAssembler(inputCols=[*SUFFIX, *LEXICAL], outputCol="features").transform(rows)
     training = (rows.where("label is not null").select("label", "features", "url")
                 .orderBy(F.xxhash64("url"), "url").limit(MAX_TRAINING).select("label", "features").checkpoint())
     classes = [row["label"] for row in training.select("label").distinct().collect()]
