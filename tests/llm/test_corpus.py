@@ -91,6 +91,19 @@ def test_components_of_a_long_chain(spark):
     assert {(r["node"], r["root"]) for r in rows} == {(i, 0) for i in range(201)} | {(400, 400), (500, 400)} and len(rows) == 203
 
 
+def test_near_fingerprints_are_linked_in_any_number_of_tasks(spark, monkeypatch):
+    rng = random.Random(13)
+    values = [rng.getrandbits(63) for _ in range(200)]
+    values += [v ^ (1 << rng.randrange(30) | 1 << rng.randrange(30, 63)) for v in values[:100]]
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    near = {(min(a, b), max(a, b)) for a in values for b in values if a != b and (a ^ b).bit_count() <= 3}
+    for size, tasks in ((100_000, 1), (3, 1)):
+        monkeypatch.setattr(simhash, "TASK_ROWS", size)
+        monkeypatch.setattr(simhash, "MIN_TASKS", tasks)
+        links = simhash.near_fingerprints(prints).collect()
+        assert {(min(r), max(r)) for r in links} == near
+
+
 # --- benchmark
 
 def test_planted_items_are_found_and_others_not(spark):
@@ -120,6 +133,15 @@ def test_copies_are_found_if_items_outnumber_dimensions(spark, monkeypatch):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(i, i) for i in range(300)}
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
+    rng = random.Random(12)
+    items = spark.createDataFrame([(i, words(rng, 30)) for i in range(12)], "item_id long, text string")
+    docs = items.select((F.col("item_id") + 100).alias("doc_id"), F.concat(F.lit(words(rng, 60) + " "), "text").alias("text"))
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 800)
+    found = decontamination.find_benchmark_items(docs, items).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(i + 100, i) for i in range(12)]
+
+
 def test_copies_of_long_items_are_found(spark):
     rng = random.Random(9)
     items = [(i, words(rng, 600)) for i in range(4)]
@@ -182,6 +204,14 @@ def test_model_judges_held_back_urls_like_the_rules(spark):
     assert right >= 0.95 * sum(counts.values())
 
 
+def test_sections_without_rules_are_allowed(spark):
+    """Made-up URLs: one suffix is blocked in one language and undecided in another."""
+    urls = [f"http://{'abcdefghij'[i % 10]}.{suffix}/{folder}/{i}" for i in range(60) for suffix, folder in (("net", "es"), ("net", "de"), ("com", "es"), ("com", "de"))]
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    judged = url_filter.judge_urls(pages, (("allow", "com/"), ("block", "net/es/"))).where("rule is null")
+    assert [tuple(row) for row in judged.groupBy("verdict").count().collect()] == [("allow", 60)]
+
+
 # --- pages
 
 PAGE = """<html><head><title>T</title><script>"<p>no</p>"</script></head><body><div class="site-menu">M</div><main><article>
