@@ -27,16 +27,18 @@ def word_list(words: DataFrame, lang: str | None = "en", column: str = "word",
     return sorted(r[0] for r in rows)
 
 
-def _clean_by_join(df: DataFrame, text_col: str, key: str, stop_words: DataFrame, lang: str | None) -> DataFrame:
-    """Cleaning for a stop-word table too large to inline: explode words, anti-join,
-    and re-assemble each text in word order."""
+def _clean_by_join(df: DataFrame, text_col: str, stop_words: DataFrame, lang: str | None) -> DataFrame:
+    """Cleaning for a stop-word table too large to inline: explode each distinct text's
+    words, anti-join, and re-assemble the texts in word order."""
     stop = (stop_words if lang is None else stop_words.filter(F.col("lang") == lang)).select(
         F.col("word").alias("_w")).distinct()
-    words = df.select(key, F.posexplode(split_words(strip_punctuation(F.lower(text_col)))).alias("_p", "_w"))
+    hashed = df.withColumn("_text", F.sha2(text_col, 256))
+    texts = hashed.where("_text is not null").groupBy("_text").agg(F.first(text_col).alias("_whole"))
+    words = texts.select("_text", F.posexplode(split_words(strip_punctuation(F.lower("_whole")))).alias("_p", "_w"))
     kept = words.join(stop, "_w", "left_anti")
-    rebuilt = kept.groupBy(key).agg(F.array_join(F.transform(
+    rebuilt = kept.groupBy("_text").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("_p", "_w"))), lambda x: x["_w"]), " ").alias("_cleaned"))
-    joined = df.join(rebuilt, key, "left")
+    joined = hashed.join(rebuilt, "_text", "left")
     src = F.col(text_col)
     cleaned = (F.when(src.isNull() | (src == ""), F.lit(PLACEHOLDER_TEXT))
                .otherwise(F.coalesce(F.col("_cleaned"), F.lit(""))))
@@ -44,16 +46,13 @@ def _clean_by_join(df: DataFrame, text_col: str, key: str, stop_words: DataFrame
 
 
 def clean_text_column(df: DataFrame, stop_words: DataFrame, text_col: str = "review_text",
-                      key: str = "id", lang: str | None = "en", out_col: str | None = None) -> DataFrame:
+                      lang: str | None = "en", out_col: str | None = None) -> DataFrame:
     """Replace (or add as ``out_col``) the cleaned form of ``text_col``."""
     out_col = out_col or text_col
     inline = word_list(stop_words, lang)
     if inline is not None:
         return df.withColumn(out_col, clean_text(text_col, inline))
-    if out_col != text_col:
-        cleaned = _clean_by_join(df.select(key, text_col), text_col, key, stop_words, lang)
-        return df.join(cleaned.withColumnRenamed(text_col, out_col), key, "left")
-    return _clean_by_join(df, text_col, key, stop_words, lang)
+    return _clean_by_join(df.withColumn(out_col, F.col(text_col)), out_col, stop_words, lang)
 
 
 def mean_rating(df: DataFrame, rating: str = "rating") -> float | None:

@@ -55,7 +55,7 @@ class DailyStar:
         landed = normalise_landed(landing.where(F.to_date("landed_at").cast("string").isin(pending)).select(*REVIEW_KEY, "landed_at"))
         reviews = (landed.groupBy(*REVIEW_KEY).agg(F.min(F.to_date("landed_at")).alias("landing_day"))
                    .withColumn("fingerprint", fingerprint()).join(self.store.read("fingerprints"), "fingerprint", "left_anti"))
-        cleaned = clean_text_column(reviews, stop, key="fingerprint", out_col="cleaned").checkpoint()
+        cleaned = clean_text_column(reviews, stop, out_col="cleaned").checkpoint()
         labelled = score_sentiment(cleaned, lexicon, key="fingerprint").withColumnRenamed("label", "sentiment").drop("cleaned", "polarity").checkpoint()
         dimensions = self.store.read("dimensions")
         added = new_labels(dimensions, labelled).checkpoint()

@@ -56,10 +56,10 @@ def test_long_stop_word_lists_clean_alike(spark):
     """A list too long to inline is joined; the words added here are made up and occur in no text."""
     from branchpulse.operators.cleaning import MAX_INLINE_WORDS, clean_text_column
     texts = ["The bank, and THE queue!", "the and", "", None, "  spaced\nout the  words ", "the the bank bank", "...", "été the"]
-    reviews = spark.createDataFrame(list(enumerate(texts)), "id long, review_text string")
+    reviews = spark.createDataFrame([*enumerate(texts), (0, "another text of the same id"), (8, texts[0])], "id long, review_text string")
     words = spark.createDataFrame([("the", "en"), ("and", "en"), ("bank", "fr")], "word string, lang string")
     more = spark.range(MAX_INLINE_WORDS).selectExpr("concat('zz', id) AS word", "'en' AS lang")
     for out in (None, "cleaned"):
-        short, long = (sorted(clean_text_column(reviews, w, out_col=out).collect(), key=lambda r: r["id"]) for w in (words, words.unionByName(more)))
+        short, long = (sorted(clean_text_column(reviews, w, out_col=out).collect(), key=lambda r: (r["id"], r["review_text"] or "")) for w in (words, words.unionByName(more)))
         assert short == long
-    assert short[0]["cleaned"] == "bank queue"
+    assert {r["cleaned"] for r in short if r["id"] in (0, 8)} == {"bank queue", "another text of same id"}
