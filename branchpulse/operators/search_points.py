@@ -54,7 +54,8 @@ def places_found(searches: DataFrame, spots: DataFrame, max_radius_m: float) ->
         met = met.withColumn(axis, F.explode(F.sequence(F.floor((F.col(axis) - F.col("radius_m") - 1) / side),
                                                         F.floor((F.col(axis) + F.col("radius_m") + 1) / side))))
     near = haversine_m(F.col("lat"), F.col("lng"), F.col("_lat"), F.col("_lng")) <= F.col("radius_m")
-    return met.join(held, ["size", *_AXES]).where(near).groupBy(*searches.columns).agg(F.sum("n").alias("found"))
+    # Every place stands there once per size, more than the planner expects: too much to send to each worker.
+    return met.join(held.hint("merge"), ["size", *_AXES]).where(near).groupBy(*searches.columns).agg(F.sum("n").alias("found"))
 
 
 def plan_searches(places: DataFrame, page_size: int, max_radius_m: float) -> DataFrame:
@@ -79,6 +80,6 @@ def plan_searches(places: DataFrame, page_size: int, max_radius_m: float) -> Dat
     served = places_found(searches, spots, max_radius_m).where(last | (F.col("found") <= page_size))
     search = F.struct("splits", F.col("_served.lat").alias("lat"), F.col("_served.lng").alias("lng"), "_served.radius_m", "_served.banks", "_served.found")
     chosen = (in_cells.select("lat", "lng", *_CELL)
-              .join(served.select(*_CELL, F.struct("lat", "lng", "radius_m", "banks", "found").alias("_served")), _CELL)
+              .hint("merge").join(served.select(*_CELL, F.struct("lat", "lng", "radius_m", "banks", "found").alias("_served")), _CELL)
               .groupBy("lat", "lng").agg(F.min(search).alias("search")).select("search").distinct())
     return chosen.select("search.lat", "search.lng", "search.splits", "search.radius_m", "search.banks", F.col("search.found").alias("banks_found"))

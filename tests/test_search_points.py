@@ -46,3 +46,8 @@ def test_catalog_matches_splitting_by_hand(spark, data_root, folder):
     rows = spark.read.parquet(f"{data_root}/{folder}/places.parquet").where("array_contains(types, 'bank')").select("lat", "lng").collect()
     got = sorted(tuple(r) for r in collection.plan_search_points(spark, f"{data_root}/{folder}").collect())
     assert got == sorted(split_by_hand([tuple(r) for r in rows], 20, 70_000))
+
+
+def test_places_in_all_sizes_of_cell_are_never_sent_to_each_worker(spark):
+    plan = plan_searches(spark.range(1).selectExpr("33.5D AS lat", "-7.6D AS lng"), 5, 70_000.0)
+    assert "BroadcastExchange" not in plan._jdf.queryExecution().executedPlan().toString()
