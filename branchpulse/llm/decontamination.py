@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchpulse.llm.word_ids import byte_slices, split_words
+from branchpulse.llm.word_ids import byte_slices, size_slices, split_words
 from branchpulse.sources.tables import read_table
 
 PASSAGE_WORDS, STEP_WORDS = 32, 16
@@ -30,8 +30,10 @@ PART_PASSAGES = 240
 MIN_LENGTH = 0.8
 # Workers hold the spaces of about this many item passages at a time.
 SEARCH_PASSAGES = 16 * PART_PASSAGES
-# The latent spaces are fitted to the benchmark and to passages of this many documents.
-FIT_DOCUMENTS = 2_000
+# Workers add up products of pairs of terms for latent spaces with about this many pairs at a time, in 8 bytes each.
+FIT_PAIRS = 12_000_000
+# Rows of these products that travel together.
+BAND = 64
 # Each worker holds the benchmark's words; a larger one is searched for in parts of about this size.
 MAX_BENCHMARK_BYTES = 64 << 20
 MIN_COSINE = 0.4
@@ -87,6 +89,34 @@ class Benchmark:
         limits, word, distinct = split_words(texts)
         return limits, self.numbers(distinct)[word]
 
+    def pack(self, texts: pa.Array) -> pa.Array:
+        """The term numbers of each text as bytes."""
+        limits, term = self.read(texts)
+        numbers = term.astype(self.packed_type())
+        return pa.array([numbers[start:stop].tobytes() for start, stop in zip(limits, limits[1:])], pa.binary())
+
+    def unpack(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What ``read`` gives, from packed term numbers."""
+        term = np.frombuffer(b"".join(terms.to_pylist()), self.packed_type())
+        sizes = pc.binary_length(terms).to_numpy(zero_copy_only=False).astype(np.int64) // term.itemsize
+        return np.concatenate([[0], np.cumsum(sizes)]), term
+
+    def packed_type(self) -> type:
+        return np.int16 if len(self.vocabulary) < 1 << 15 else np.int32
+
+
+def number_terms(docs: DataFrame, benchmark) -> DataFrame:
+    """(doc_id, terms): whole texts as packed numbers of the benchmark's terms, so that each text is split into words once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).fill_null("")
+            for start, stop in byte_slices(texts, 4 << 20):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), benchmark.value.pack(texts.slice(start, stop - start))],
+                                                 names=["doc_id", "terms"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, terms binary")
+
 
 def inverse_frequencies(docs: DataFrame, benchmark, size: int) -> np.ndarray:
     """Logarithm of the number of documents over the number that hold each term."""
@@ -94,9 +124,9 @@ def inverse_frequencies(docs: DataFrame, benchmark, size: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, seen = np.zeros(size, np.int64), 0
         for batch in batches:
-            texts = batch.column(0).fill_null("")
-            for start, stop in byte_slices(texts, 4 << 20):
-                limits, term = benchmark.value.read(texts.slice(start, stop - start))
+            terms = batch.column(0)
+            for start, stop in byte_slices(terms, 1 << 20):
+                limits, term = benchmark.value.unpack(terms.slice(start, stop - start))
                 for low in range(0, stop - start, 500):
                     part = limits[low:low + 501]
                     own = term[part[0]:part[-1]]
@@ -108,23 +138,76 @@ def inverse_frequencies(docs: DataFrame, benchmark, size: int) -> np.ndarray:
         terms = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(terms, -1)), pa.array(np.append(held[terms], seen))], names=["term", "n"])
 
-    counts = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select("terms").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     held = np.zeros(size + 1)
     held[counts["term"]] = counts["n"]
     return np.log((held[-1] + 1) / (held[:-1] + 0.5)).clip(min=0.01)
 
 
-def passage_matrix(limits: np.ndarray, term: np.ndarray, weight: np.ndarray) -> Iterator[np.ndarray]:
-    """TF-IDF rows of length 1 of all passages, some hundreds at a time."""
-    starts = np.concatenate([np.arange(a, max(a + 1, b - STEP_WORDS), STEP_WORDS) for a, b in zip(limits, limits[1:]) if b > a] or [np.zeros(0, int)])
-    ends = np.minimum(starts + PASSAGE_WORDS, limits[np.searchsorted(limits, starts, side="right")] if len(starts) else starts)
-    for low in range(0, len(starts), 500):
-        part = np.zeros((len(starts[low:low + 500]), len(weight) + 1), np.float32)
-        for row, a, b in zip(part, starts[low:low + 500], ends[low:low + 500]):
-            np.add.at(row, term[a:b], 1)
-        part = part[:, :-1] * weight
-        norm = np.linalg.norm(part, axis=1)
-        yield part[norm > 0] / norm[norm > 0, None]
+def add_products(total: np.ndarray, limits: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
+    """Add the products of each two terms' values in every passage, as TF-IDF rows of length 1 but for the terms' weights.
+
+    Only pairs with the smaller term first are kept, and a term's product with itself counts half, so the whole is
+    ``total`` plus its transpose. A passage is two neighbouring blocks of STEP_WORDS words, so words a block or less
+    apart meet in it, and words of the same block in two passages.
+    """
+    lengths = np.diff(limits)
+    # A short text's passage has an empty second block. No passage starts at a text's last block.
+    blocks = np.maximum(2, -(-lengths // STEP_WORDS))
+    ends = np.cumsum(blocks)
+    block = np.repeat(ends - blocks, lengths) + (np.arange(len(term)) - np.repeat(limits[:-1], lengths)) // STEP_WORDS
+    own = term >= 0
+    term, block = term[own].astype(np.int64), block[own]
+    size = 2 * int(blocks.sum()) + 2
+    # How many words from each one on stand in its block or the next.
+    reach = np.searchsorted(block, block + 1, side="right") - np.arange(len(block))
+    # Two blocks' numbers add up to an even number if they are the same, to an odd one if they are neighbours.
+    squares = np.zeros(size)
+    pairs = []
+    for shift in range(2 * STEP_WORDS):
+        near = np.flatnonzero(reach > shift)
+        one, other, place = term[near], term[near + shift], block[near] + block[near + shift]
+        pairs.append((np.minimum(one, other) * len(weight) + np.maximum(one, other), place))
+        same = np.flatnonzero(one == other)
+        squares += np.bincount(place[same], weight[one[same]].astype(np.float64) ** 2 * (2 if shift else 1), size)
+    # A passage holds its two blocks and what they have in common.
+    length = squares[:-2:2] + squares[1:-2:2] + squares[2::2]
+    scale = np.divide(1, length, out=np.zeros(len(length)), where=length > 0)
+    scale[ends - 1] = 0
+    factor = np.zeros(size)
+    factor[1:-2:2] = scale
+    factor[:-2:2] = scale
+    factor[2:-2:2] += scale[:-1]
+    for shift, (pair, place) in enumerate(pairs):
+        np.add.at(total.reshape(-1), pair, factor[place] if shift else factor[place] / 2)
+
+
+def term_products(docs: DataFrame, benchmark, parts: list[Part]) -> DataFrame:
+    """(part, start, cells): for each part, the products of its terms' values over all documents' passages, in bands of rows."""
+    sent = docs.sparkSession.sparkContext.broadcast([(part.number, part.weight) for part in parts])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((len(weight), len(weight))) for _, weight in sent.value]
+        for batch in batches:
+            terms = batch.column(0)
+            for start, stop in byte_slices(terms, 1 << 18):
+                limits, term = benchmark.value.unpack(terms.slice(start, stop - start))
+                for total, (number, weight) in zip(totals, sent.value):
+                    add_products(total, limits, number[term], weight)
+        for part, (total, (_, weight)) in enumerate(zip(totals, sent.value)):
+            for start in range(0, len(weight), BAND):
+                cells = (total[start:start + BAND] + total[:, start:start + BAND].T) * weight[start:start + BAND, None] * weight
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([start]), pa.array([cells.astype(np.float32).tobytes()], pa.binary())],
+                                                 names=["part", "start", "cells"])
+
+    def add(bands: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(cells.as_buffer(), np.float32).astype(np.float64) for cells in bands["cells"])
+        return bands.slice(0, 1).set_column(2, "cells", pa.array([total.astype(np.float32).tobytes()], pa.binary()))
+
+    schema = "part long, start long, cells binary"
+    # One task per core, as each of them sends all pairs.
+    return (docs.select("terms").coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, schema)
+            .groupBy("part", "start").applyInArrow(add, schema))
 
 
 class Part:
@@ -146,10 +229,10 @@ class Part:
         rows *= self.weight
         return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
-    def fit(self, sample: DataFrame, benchmark) -> Part:
+    def fit(self, products: DataFrame) -> Part:
         """Work out how close each term brings a document's passage to each of the items'."""
         items = self.vectors()
-        space = latent_space(sample, benchmark, self.number, self.weight, items)
+        space = latent_space(products, items)
         latent = items @ space
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         closeness = (space * self.weight[:, None]) @ latent.T
@@ -160,32 +243,32 @@ class Part:
         return self
 
 
-def latent_space(sample: DataFrame, benchmark, number: np.ndarray, weight: np.ndarray, items: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Singular vectors (terms x rank or more) of the documents' and the items' passages.
+def latent_space(products: DataFrame, items: np.ndarray, rank: int = RANK) -> np.ndarray:
+    """Singular vectors (terms x rank or more) of all documents' and the items' passages.
 
-    Both collections count alike, whatever their sizes. Tasks multiply their passages with
-    a thin matrix, so only thin matrices travel; two such rounds give the vectors. What
-    they lack of an item's passage is added, so that its own text is always close to it.
+    Both collections count alike, whatever their sizes. Tasks multiply bands of the ``products`` of
+    the documents' terms with a thin matrix, so only thin matrices travel; two such rounds give the
+    vectors. What they lack of an item's passage is added, so that its own text is always close to it.
     """
 
     def times_covariance(thin: np.ndarray) -> np.ndarray:
-        sent = sample.sparkSession.sparkContext.broadcast(thin)
+        sent = products.sparkSession.sparkContext.broadcast(thin)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, rows = np.zeros(sent.value.shape, np.float32), 0
             for batch in batches:
-                limits, term = benchmark.value.read(batch.column(0).fill_null(""))
-                for passages in passage_matrix(limits, number[term], weight):
-                    total += passages.T @ (passages @ sent.value)
-                    rows += len(passages)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([rows], pa.int64())], names=["total", "n"])
-
-        parts = sample.select("text").mapInArrow(run, "total binary, n long").collect()
-        documents = sum(np.frombuffer(part["total"], np.float32).reshape(thin.shape) for part in parts)
-        return documents / max(1, sum(part["n"] for part in parts)) + items.T @ (items @ thin) / len(items)
-
-    width = min(len(weight), rank + EXTRA)
-    start = np.random.default_rng(5).normal(size=(len(weight), width)).astype(np.float32)
+                for start, cells in zip(batch.column(0), batch.column(1)):
+                    band = np.frombuffer(cells.as_buffer(), np.float32).reshape(-1, len(sent.value))
+                    # Passages have length 1, so the whole diagonal adds up to their number.
+                    passages = float(np.trace(band, start.as_py(), dtype=np.float64))
+                    yield pa.RecordBatch.from_arrays([pa.array([start.as_py()]), pa.array([(band @ sent.value).tobytes()], pa.binary()), pa.array([passages])],
+                                                     names=["start", "total", "n"])
+
+        bands = sorted(products.select("start", "cells").mapInArrow(run, "start long, total binary, n double").collect())
+        documents = np.frombuffer(b"".join(band["total"] for band in bands), np.float32).reshape(thin.shape)
+        return documents / max(1, sum(band["n"] for band in bands)) + items.T @ (items @ thin) / len(items)
+
+    terms = items.shape[1]
+    start = np.random.default_rng(5).normal(size=(terms, min(terms, rank + EXTRA))).astype(np.float32)
     basis = np.linalg.qr(times_covariance(start))[0].astype(np.float32)
     values, vectors = np.linalg.eigh(basis.T @ times_covariance(basis))
     space = (basis @ vectors[:, np.argsort(-values)[:rank]]).astype(np.float32)
@@ -210,11 +293,10 @@ def holds_in_order(terms: list[int], wanted: list[int]) -> bool:
     return size > 0 and any(terms[i:i + size] == wanted for i in range(len(terms) - size + 1))
 
 
-def search(benchmark: Benchmark, parts: list[Part], texts: pa.Array) -> Iterator[tuple[int, int, float, float, bool]]:
+def search(parts: list[Part], limits: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, int, float, float, bool]]:
     """(row, item, cosine, share of the item's words in order, answer present) for every item found."""
-    limits, term = benchmark.read(texts)
     counts = np.maximum(1, -(-(np.diff(limits) - STEP_WORDS) // STEP_WORDS)) * (np.diff(limits) > 0)
-    row = np.repeat(np.arange(len(texts)), counts)
+    row = np.repeat(np.arange(len(counts)), counts)
     starts = limits[row] + STEP_WORDS * (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts))
     ends = np.minimum(starts + PASSAGE_WORDS, limits[row + 1])
     # The best passage of those that are enough to report the item.
@@ -281,27 +363,30 @@ def _find_in_memory(docs: DataFrame, items: DataFrame) -> DataFrame:
     if not held.items:
         return spark.createDataFrame([], schema)
     benchmark = spark.sparkContext.broadcast(held)
+    docs = number_terms(docs, benchmark).checkpoint()
     weight = inverse_frequencies(docs, benchmark, len(held.vocabulary)).astype(np.float32)
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(FIT_DOCUMENTS)
-    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").repartition(8).checkpoint()
 
     def found_of(group: list[Item]) -> DataFrame:
         passages = [(item, terms) for item in group for terms in item.passages()]
-        parts = spark.sparkContext.broadcast([Part(passages[low:low + PART_PASSAGES], weight).fit(sample, benchmark)
-                                              for low in range(0, len(passages), PART_PASSAGES)])
+        unfitted = [Part(passages[low:low + PART_PASSAGES], weight) for low in range(0, len(passages), PART_PASSAGES)]
+        fitted = []
+        for low, high in size_slices(pa.array([len(part.weight) ** 2 for part in unfitted]), FIT_PAIRS):
+            products = term_products(docs, benchmark, unfitted[low:high]).checkpoint()
+            fitted += [part.fit(products.where(F.col("part") == i)) for i, part in enumerate(unfitted[low:high])]
+        parts = spark.sparkContext.broadcast(fitted)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = batch.column(1).fill_null("")
-                for start, stop in byte_slices(texts, 4 << 20):
-                    found = list(search(benchmark.value, parts.value, texts.slice(start, stop - start)))
+                terms = batch.column(1)
+                for start, stop in byte_slices(terms, 1 << 20):
+                    found = list(search(parts.value, *benchmark.value.unpack(terms.slice(start, stop - start))))
                     row, item, cosine, share, answer = zip(*found) if found else ([],) * 5
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(start, stop - start).take(pa.array(row, pa.int64())), pa.array(item, pa.int64()),
                          pa.array(cosine, pa.float64()), pa.array(share, pa.float64()), pa.array(answer, pa.bool_())],
                         names=["doc_id", "item_id", "cosine", "word_share", "answer_found"])
 
-        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
+        return docs.mapInArrow(run, schema)
 
     return reduce(DataFrame.unionAll, [found_of(group) for group in search_groups(held.items)])
 

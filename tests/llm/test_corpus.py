@@ -133,6 +133,25 @@ def test_copies_are_found_if_items_outnumber_dimensions(spark, monkeypatch):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(i, i) for i in range(300)}
 
 
+def test_latent_spaces_are_fitted_to_the_passages_of_all_documents(spark):
+    rng = np.random.default_rng(3)
+    # Made-up texts, most of them words that the items don't have.
+    texts = [" ".join(rng.choice(list("abcdefuvwxyz"), size)) for size in rng.integers(0, 60, 2500)]
+    benchmark = decontamination.Benchmark([(1, "a b c d e f")])
+    part = decontamination.Part([(item, terms) for item in benchmark.items for terms in item.passages()], np.array([.5, 1, 1.5, 2, 2.5, 3], np.float32))
+    expected = np.zeros((6, 6))
+    for words_of_text in map(str.split, texts):
+        for start in range(0, max(1, len(words_of_text) - 16), 16):
+            row = np.array([words_of_text[start:start + 32].count(c) for c in "abcdef"]) * part.weight
+            if row.any():
+                expected += np.outer(row, row) / (row @ row)
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)] + [(-1, None)], "doc_id long, text string")
+    sent = spark.sparkContext.broadcast(benchmark)
+    bands = decontamination.term_products(decontamination.number_terms(docs, sent), sent, [part]).collect()
+    assert [(band["part"], band["start"]) for band in bands] == [(0, 0)]
+    np.testing.assert_allclose(np.frombuffer(bands[0]["cells"], np.float32).reshape(6, 6), expected, rtol=1e-4)
+
+
 def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
     rng = random.Random(12)
     items = spark.createDataFrame([(i, words(rng, 30)) for i in range(12)], "item_id long, text string")
