@@ -307,9 +307,12 @@ def search(parts: list[Part], limits: np.ndarray, term: np.ndarray) -> Iterator[
         squares, most = total(part.squares), total(part.most)
         norm = np.sqrt(np.maximum(squares[ends] - squares[starts], 1e-9))
         near = np.flatnonzero(most[ends] - most[starts] >= MIN_COSINE * norm)
+        # Words that the part's items don't have add nothing.
+        known = np.concatenate([[0], np.cumsum(own >= 0)])
+        firsts, lasts, own = known[starts], known[ends], own[own >= 0]
         for low in range(0, len(near), 1000):
             chosen = near[low:low + 1000]
-            cosine = np.array([part.closeness[own[a:b]].sum(0) for a, b in zip(starts[chosen], ends[chosen])]) / norm[chosen, None]
+            cosine = np.array([part.closeness[own[a:b]].sum(0) for a, b in zip(firsts[chosen], lasts[chosen])]) / norm[chosen, None]
             for i, j in zip(*np.nonzero(cosine >= MIN_COSINE)):
                 item, doc = part.items[j], int(row[chosen[i]])
                 size = len(item.terms)
