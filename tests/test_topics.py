@@ -1,8 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from branchpulse.operators import topics
+from branchpulse.operators import topic_passes, topics
 from branchpulse.plans import topic_jobs as tj
 
 
@@ -83,3 +84,33 @@ def test_three_planted_topics_are_counted(spark):
     assert len({r["held_out_words"] for r in got}) == 1 and got[0]["held_out_words"] > 400
     empty = topics.compare_topic_counts(spark.createDataFrame([(1, [])], "id long, tokens array<string>"), [2, 3], passes=1).collect()
     assert [tuple(r) for r in empty] == [(2, 0, None, None, False), (3, 0, None, None, False)]
+
+
+def _made_up_reviews(spark):
+    """Made-up reviews of random words, some of them copies, some empty."""
+    rng = random.Random(7)
+    rows = [rng.choices([f"word{i}" for i in range(40)], weights=range(40, 0, -1), k=rng.randrange(12)) for _ in range(150)]
+    return spark.createDataFrame(list(enumerate(rows + rows[:30])), "id long, tokens array<string>")
+
+
+def test_models_are_the_same_with_weights_in_memory_and_in_tables(spark, monkeypatch):
+    reviews = _made_up_reviews(spark)
+    found = []
+    for most in (topic_passes.MAX_WEIGHTS, 0):
+        monkeypatch.setattr(topic_passes, "MAX_WEIGHTS", most)
+        terms = topics.fit_topic_model(reviews, passes=7).terms.orderBy("term").collect()
+        counts = topics.compare_topic_counts(reviews, [2, 3], passes=6).collect()
+        found.append(([r["term"] for r in terms], [x for r in terms for x in r[1:]], [tuple(r) for r in counts]))
+    (names, weights, counts), (other_names, other_weights, other_counts) = found
+    assert names == other_names and weights == pytest.approx(other_weights, rel=1e-9)
+    assert [x for r in counts for x in r] == pytest.approx([x for r in other_counts for x in r], rel=1e-9)
+
+
+def test_few_terms_are_fitted_without_joining_words(spark, monkeypatch):
+    """Joining words to weights in every pass moves all of them; it is left to vocabularies too large for memory."""
+    def joined(*_):
+        raise AssertionError("words were joined")
+
+    monkeypatch.setattr(topics, "fit_bag", joined)
+    reviews = _made_up_reviews(spark)
+    assert len(topics.compare_topic_counts(reviews, [2, 3], passes=1).collect()) == 2
