@@ -161,7 +161,9 @@ def _with_shares(bag: DataFrame, terms: DataFrame, k: int) -> DataFrame:
 
 def fit_topic_model(tokenized: DataFrame, k: int = TOPICS, passes: int = PASSES, seed: int = SEED) -> TopicModel:
     """Fit ``k`` topics to (id, tokens) rows in ``passes`` passes over all of them."""
-    terms = fit_bag(word_counts(distinct_texts(tokenized)).checkpoint(), [k], passes, seed).terms
+    texts = distinct_texts(tokenized).checkpoint()
+    packed = fit_packed(texts, [k], passes, seed)
+    terms = fit_bag(word_counts(texts).checkpoint(), [k], passes, seed).terms if packed is None else packed.term_table()
     return TopicModel(terms.select("term", *(F.col(f"p{k}_{i}").alias(f"w{i}") for i in range(k))), k)
 
 

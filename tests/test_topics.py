@@ -113,4 +113,5 @@ def test_few_terms_are_fitted_without_joining_words(spark, monkeypatch):
 
     monkeypatch.setattr(topics, "fit_bag", joined)
     reviews = _made_up_reviews(spark)
+    assert topics.fit_topic_model(reviews, passes=1).terms.count() == len({t for r in reviews.collect() for t in r["tokens"]})
     assert len(topics.compare_topic_counts(reviews, [2, 3], passes=1).collect()) == 2
