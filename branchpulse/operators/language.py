@@ -3,17 +3,26 @@
 Profiles are fitted in Spark from labelled text: grams are counted per language
 with a partial aggregate, smoothed (add-one) and stored as integer log weights
 (thousandths), so scores are exact sums and the same text always gets the same
-label. A gram outside a profile scores that language's unseen weight. Detection
-explodes the grams of each text, joins them to the profiles, sums per (text, language)
-and takes the best score, ties to the smallest language code. Text without a letter is
-'unknown'.
+label. A gram outside a profile scores that language's unseen weight. Detection sums
+the weights of each text's grams and takes the language with the best score, ties to the
+smallest language code. Text without a letter is 'unknown'.
+
+Nearly all grams lie within one word, so tasks weigh each different word once and add up
+words, not grams. For this they get the weights of all grams, whose number is bounded by
+the alphabets, not by the texts.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +62,13 @@ class LanguageModel:
             "lang", "gram", (F.col("delta") + F.col("unseen_weight")).alias("weight"), "unseen_weight",
             "prior_weight", "gram_count")
 
+    @cached_property
+    def sent_weights(self) -> Broadcast:
+        """{gram: weight deltas in language order}, as tasks get it."""
+        found = gram_weights(self).toArrow()
+        deltas = zip(*(found.column(f"d{i}").to_pylist() for i in range(len(self.languages))), strict=True)
+        return self.profiles.sparkSession.sparkContext.broadcast(dict(zip(found.column("gram").to_pylist(), deltas, strict=True)))
+
 
 def fit_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Fit per-language gram profiles from labelled text."""
@@ -78,7 +94,7 @@ def fit_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "te
                                          (F.element_at(total_by_lang, F.col("lang")) + F.lit(vocab + 1))))
     profiles = counts.select("lang", "gram", "gram_count",
                            (logp.cast("long") - F.element_at(unseen_by_lang, F.col("lang"))).alias("delta"))
-    # Written out, the table has a known size, by which Spark picks the join in ``detect``.
+    # Written out, the table outlives the cached counts.
     path = scratch_path(samples.sparkSession, "language-profiles")
     profiles.write.parquet(path)
     counts.unpersist()
@@ -94,32 +110,58 @@ def gram_weights(model: LanguageModel) -> DataFrame:
         for i, lang in enumerate(langs)])
 
 
-def detect(df: DataFrame, model: LanguageModel, text_col: str, key: str = "id",
-           out_col: str = "detected", only: Column | None = None) -> DataFrame:
+def _weigh(piece: str, deltas: dict[str, tuple[int, ...]], unseen: np.ndarray, sizes: tuple[int, ...] = (1, 2, 3)) -> np.ndarray:
+    """Each language's weight of all grams in ``piece``."""
+    found = [piece[i:i + n] for n in sizes for i in range(len(piece) - n + 1)]
+    found = [gram for gram in found if gram != " "]
+    return len(found) * unseen + np.sum([deltas[gram] for gram in found if gram in deltas] or [0 * unseen], axis=0)
+
+
+def _best_language(model: LanguageModel):
+    """A function of ``normalised`` text that gives its most likely language; NULL stays NULL."""
+    sent, languages = model.sent_weights, model.languages
+
+    @F.arrow_udf("string")
+    def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        deltas, unseen = sent.value, np.array([u for _, _, u in languages])
+        names = pa.array([lang for lang, _, _ in languages])
+        known: dict[str, np.ndarray] = {}
+
+        def weights(pieces: list[str], sizes: tuple[int, ...]) -> np.ndarray:
+            for piece in pieces:
+                if piece not in known:
+                    known[piece] = _weigh(piece, deltas, unseen, sizes)
+            return np.array([known[piece] for piece in pieces]).reshape(-1, len(languages)).T
+
+        for texts in batches:
+            words = pc.split_pattern(pc.utf8_trim(pc.fill_null(texts, ""), " "), " ")
+            ends = words.offsets.to_numpy()
+            coded = words.flatten().dictionary_encode()
+            ids, different = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+            within = weights([f" {word} " for word in different], (1, 2, 3))
+            # The only grams of two words: the last letter of one, a space and the first letter of the next.
+            first, last = (np.array([ord(word[i]) if word else 0 for word in different], np.int64) for i in (0, -1))
+            met, pair = np.unique(last[ids[:-1]] << 32 | first[ids[1:]], return_inverse=True)
+            between = weights([f"{chr(code >> 32)} {chr(code & 0xFFFFFFFF)}" for code in met.tolist()], (3,))
+            scores = []
+            for i, (_, prior, _) in enumerate(languages):
+                word_sums = np.concatenate([[0], np.cumsum(within[i][ids])])
+                pair_sums = np.concatenate([[0, 0], np.cumsum(between[i][pair])])
+                scores.append(prior + word_sums[ends[1:]] - word_sums[ends[:-1]] + pair_sums[ends[1:]] - pair_sums[ends[:-1] + 1])
+            found = names.take(pa.array(np.argmax(scores, axis=0)))
+            yield pc.if_else(texts.is_valid(), found, pa.scalar(None, pa.string()))
+
+    return best
+
+
+def detect(df: DataFrame, model: LanguageModel, text_col: str, out_col: str = "detected", only: Column | None = None) -> DataFrame:
     """Add ``out_col``: the most likely language of ``text_col``, 'unknown' when the
-    text has no letter (or no language is known). With ``only``, grams are
-    exploded and a label computed just for the rows it selects (others get NULL).
-
-    Each gram occurrence meets one profile row carrying all languages' weights, and
-    the per-language sums are one partial aggregate by ``key``.
+    text has no letter (or no language is known). With ``only``, a label is computed
+    just for the rows it selects (others get NULL).
     """
     if not model.languages:
         return df.withColumn(out_col, F.lit(UNKNOWN))
-    n_langs = len(model.languages)
-    padded = normalised(F.col(text_col))
-    todo = df if only is None else df.filter(only)
-    docs = todo.select(key, F.explode(grams(padded)).alias("gram"))
-    weights = gram_weights(model)
-    sums = (docs.join(weights, "gram")
-            .groupBy(key).agg(*[F.sum(f"d{i}").alias(f"_s{i}") for i in range(n_langs)]))
-    joined = df.join(sums, key, "left")
-    n_grams = F.size(grams(padded))
-    candidates = F.array(*[
-        F.struct((-(F.lit(prior) + n_grams * F.lit(unseen) + F.coalesce(F.col(f"_s{i}"), F.lit(0)))).alias("neg"),
-                 F.lit(lang).alias("lang"))
-        for i, (lang, prior, unseen) in enumerate(model.languages)])
-    best = F.array_min(candidates)["lang"]
-    label = F.when(F.col(text_col).isNull() | ~F.col(text_col).rlike(LETTER), F.lit(UNKNOWN)).otherwise(best)
-    if only is not None:
-        label = F.when(only, label)
-    return joined.withColumn(out_col, label).drop(*[f"_s{i}" for i in range(n_langs)])
+    text = F.col(text_col)
+    todo = text.rlike(LETTER) if only is None else only & text.rlike(LETTER)
+    label = F.coalesce(_best_language(model)(F.when(todo, normalised(text))), F.lit(UNKNOWN))
+    return df.withColumn(out_col, label if only is None else F.when(only, label))

@@ -41,7 +41,8 @@ class DailyResult:
 def enrich(reviews: DataFrame, stop_words: DataFrame, lexicon: DataFrame, model: lang.LanguageModel) -> DataFrame:
     """Deduplicate, clean and impute, then fill missing language and sentiment
     from the cleaned text and relabel every topic."""
-    cleaned = clean_reviews(dedup_reviews(reviews), stop_words)
+    # Cleaning reads its input twice, first for the mean rating: look for copies only once.
+    cleaned = clean_reviews(dedup_reviews(reviews).checkpoint(), stop_words)
     pending = F.col("language").isNull()
     with_lang = (lang.detect(cleaned, model, "review_text", only=pending)
                  .withColumn("language", F.coalesce("language", "detected")).drop("detected"))

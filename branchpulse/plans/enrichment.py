@@ -63,7 +63,7 @@ def language_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     seen = samples.filter(~held).select(F.col("text").alias("_t")).distinct()
     test = (samples.filter(held & (F.col("text") != ""))
             .join(seen, F.col("text") == F.col("_t"), "left_anti"))
-    detected = lang.detect(test, model, "text", key="sample_id")
+    detected = lang.detect(test, model, "text")
     return (detected.groupBy("lang").agg(F.count(F.lit(1)).alias("samples"),
                                          F.count_if(F.col("detected") == F.col("lang")).alias("correct"))
             .withColumn("accuracy", (F.col("correct") / F.col("samples")).cast("double")))

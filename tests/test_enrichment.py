@@ -68,6 +68,22 @@ def test_detection_on_cleaned_holdout_meets_bar(spark, data_root):
     assert correct >= 0.95 * n
 
 
+def test_detection_adds_up_all_grams_without_a_row_for_each(spark, capsys):
+    """The samples and texts are made up."""
+    from branchpulse.operators import language as lang
+    samples = [(0, "aa", "ab a cab b"), (1, "bb", "ba bb 𝒳 éa b"), (2, "cc", "c ca é cc a")]
+    model = lang.fit_profiles(spark.createDataFrame(samples, "sample_id long, lang string, text string"))
+    texts = ["ab", "b a b a", "É, é 𝒳a", "c", "cab ba éa 𝒳 𝒳", "zz z", "12 !", "", None]
+    found = lang.detect(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), model, "text")
+    deltas = {(r["lang"], r["gram"]): r["delta"] for r in model.profiles.collect()}
+    for row in found.withColumn("grams", lang.grams(lang.normalised(F.col("text")))).collect():
+        scores = {name: prior + sum(unseen + deltas.get((name, g), 0) for g in row["grams"] or []) for name, prior, unseen in model.languages}
+        assert row["detected"] == (max(sorted(scores), key=scores.get) if row["grams"] else "unknown"), row
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "Generate" not in plan and "Exchange" not in plan
+
+
 def test_update_keeps_stored_labels(spark, odd):
     out = en.update_review_labels(spark, odd)
     stored = {r["id"]: (r["language"], r["sentiment"]) for r in spark.read.parquet(f"{odd}/raw_reviews.parquet").collect()}
