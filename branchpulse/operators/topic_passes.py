@@ -28,21 +28,22 @@ SHARES_STORED_EVERY = 5
 _AT_ONCE = 400_000
 
 
+def _counted(words: pa.ListArray, known: pa.Array) -> list[pa.ListArray]:
+    """Each list's different words as positions in ``known``, and their counts."""
+    row = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
+    number = pc.fill_null(pc.index_in(words.flatten(), value_set=known), -1).to_numpy()
+    found, n = np.unique(row[number >= 0] * len(known) + number[number >= 0], return_counts=True)
+    offsets = pa.array(np.searchsorted(found, np.arange(len(words) + 1) * len(known)), pa.int32())
+    return [pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())) for values in (found % max(1, len(known)), n)]
+
+
 def _number_words(texts: DataFrame, columns: list[str], terms: pa.Array) -> DataFrame:
     """(text, copies, <column>, <column>_n, ...): each column's different words as positions in ``terms``, and their counts."""
     sent = texts.sparkSession.sparkContext.broadcast(terms)
 
-    def count(words: pa.ListArray) -> list[pa.ListArray]:
-        known = sent.value
-        row = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
-        number = pc.fill_null(pc.index_in(words.flatten(), value_set=known), -1).to_numpy()
-        found, n = np.unique(row[number >= 0] * len(known) + number[number >= 0], return_counts=True)
-        offsets = pa.array(np.searchsorted(found, np.arange(len(words) + 1) * len(known)), pa.int32())
-        return [pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())) for values in (found % len(known), n)]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = [values for c in columns for values in count(batch.column(c))]
+            counted = [values for c in columns for values in _counted(batch.column(c), sent.value)]
             yield pa.RecordBatch.from_arrays([batch.column("copies"), *counted], names)
 
     names = ["copies", *(f"{c}{end}" for c in columns for end in ("", "_n"))]
@@ -123,6 +124,25 @@ class PackedFit:
         return self.texts.mapInArrow(run, ", ".join(["weight long", *(f"{c} double" for c in names[1:])]))
 
 
+def text_shares(tokenized: DataFrame, fit: PackedFit, steps: int) -> DataFrame:
+    """(id, topic_probs): topic shares of each row's ``tokens``, settled in ``steps`` from equal shares on; zero without known tokens."""
+    context = tokenized.sparkSession.sparkContext
+    known, sent, models = context.broadcast(fit.terms), context.broadcast(fit.weights), _slices(fit.ks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, n = _counted(batch.column("tokens"), known.value)
+            filled = np.flatnonzero(np.diff(words.offsets.to_numpy()))
+            texts = pa.RecordBatch.from_arrays([words, n], ["words", "words_n"]).take(pa.array(filled))
+            found = np.zeros((batch.num_rows, models[-1].stop))
+            for rows, _, shares in _settled(texts, [sent] * steps, models):
+                found[filled[rows]] = shares.T
+            offsets = pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))], ["id", "topic_probs"])
+
+    return tokenized.select("id", "tokens").mapInArrow(run, f"id {tokenized.schema['id'].dataType.simpleString()}, topic_probs array<double>")
+
+
 def _store_shares(texts: DataFrame, earlier: list[Broadcast], models: list[slice]) -> DataFrame:
     """``texts`` with their current topic shares."""
     kept = [c for c in texts.columns if c != "shares"]

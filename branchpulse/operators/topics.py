@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchpulse.operators.topic_passes import SHARE_PRIOR, TERM_PRIOR, fit_packed
+from branchpulse.operators.topic_passes import SHARE_PRIOR, TERM_PRIOR, PackedFit, fit_packed, text_shares
 
 TOPICS = 3
 PASSES = 10
@@ -32,10 +32,14 @@ HELD_BACK = 5
 
 @dataclass
 class TopicModel:
-    """``terms`` holds (term, w0, w1, ...): each topic's probability of the term."""
+    """``terms`` holds (term, w0, w1, ...): each topic's probability of the term.
+
+    ``packed`` has the same weights in memory, unless there are too many.
+    """
 
     terms: DataFrame
     k: int
+    packed: PackedFit | None = None
 
     def weights(self) -> list[str]:
         return [f"w{i}" for i in range(self.k)]
@@ -164,7 +168,7 @@ def fit_topic_model(tokenized: DataFrame, k: int = TOPICS, passes: int = PASSES,
     texts = distinct_texts(tokenized).checkpoint()
     packed = fit_packed(texts, [k], passes, seed)
     terms = fit_bag(word_counts(texts).checkpoint(), [k], passes, seed).terms if packed is None else packed.term_table()
-    return TopicModel(terms.select("term", *(F.col(f"p{k}_{i}").alias(f"w{i}") for i in range(k))), k)
+    return TopicModel(terms.select("term", *(F.col(f"p{k}_{i}").alias(f"w{i}") for i in range(k))), k, packed)
 
 
 def _held_words(tokenized: DataFrame, ks: list[int], passes: int, seed: int) -> DataFrame:
@@ -203,6 +207,8 @@ def compare_topic_counts(tokenized: DataFrame, ks: list[int], passes: int = PASS
 
 def topic_distribution(tm: TopicModel, tokenized: DataFrame) -> DataFrame:
     """(id, topic_probs): k probabilities per review; all zero without known tokens."""
+    if tm.packed is not None:
+        return text_shares(tokenized, tm.packed, SHARE_STEPS)
     texts = tokenized.select("id", F.array_sort("tokens").alias("words")).checkpoint()
     first = texts.groupBy("words").agg(F.min("id").alias("text"))
     shares = _with_shares(word_counts(distinct_texts(tokenized)), tm.terms, tm.k).select("text", "shares")

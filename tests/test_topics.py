@@ -115,3 +115,15 @@ def test_few_terms_are_fitted_without_joining_words(spark, monkeypatch):
     reviews = _made_up_reviews(spark)
     assert topics.fit_topic_model(reviews, passes=1).terms.count() == len({t for r in reviews.collect() for t in r["tokens"]})
     assert len(topics.compare_topic_counts(reviews, [2, 3], passes=1).collect()) == 2
+
+
+def test_topic_shares_are_found_without_joining_words(spark, monkeypatch):
+    reviews = _made_up_reviews(spark)
+    found = []
+    for most in (0, topic_passes.MAX_WEIGHTS):
+        monkeypatch.setattr(topic_passes, "MAX_WEIGHTS", most)
+        model = topics.fit_topic_model(reviews, passes=3)
+        if most:
+            monkeypatch.delattr(topics, "_with_shares")
+        found.append([x for r in topics.topic_distribution(model, reviews).orderBy("id").collect() for x in (r["id"], *r["topic_probs"])])
+    assert len(found[0]) == 4 * reviews.count() and found[0] == pytest.approx(found[1], rel=1e-9)
